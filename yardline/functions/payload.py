@@ -66,12 +66,14 @@ def parse_record(text: Column, fields: list[tuple[str, str]]) -> Column:
     return F.from_json(text, struct_of(fields))
 
 
-def typed_fields(parsed: Column, text: Column, fields: list[tuple[str, str]]) -> list[Column]:
+def typed_fields(parsed: Column, text: Column, fields: list[tuple[str, str]], braced: Column | None = None
+                 ) -> list[Column]:
     """The decoded fields, one aliased column each, following the fit rules.
 
-    ``parsed`` must be ``parse_record(text, fields)`` (or a column holding it).
+    ``parsed`` must be ``parse_record(text, fields)`` (or a column holding it);
+    ``braced`` may hold ``looks_like_object(text)`` already computed.
     """
-    valid = looks_like_object(text)
+    valid = braced if braced is not None else looks_like_object(text)
     out = []
     for name, kind in fields:
         if kind == "string":

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .plans import analytics, dimensions, facts, features, matchups, silver
 from .sources.landing import decode_lines
 from .sources.messages import decode_records
-from .sources.tables import read_table
+from .sources.tables import read_table, spread_small_input
 
 MESSAGES = "tracking_messages"
 LANDING = "landing_lines"
@@ -31,12 +31,16 @@ ROSTER = "player_roster"
 
 # -- inputs and layers ----------------------------------------------------------
 
+def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return spread_small_input(read_table(spark, base, name))
+
+
 def bronze_messages(spark: SparkSession, base: str) -> DataFrame:
-    return decode_records(read_table(spark, base, MESSAGES))
+    return decode_records(_feed(spark, base, MESSAGES))
 
 
 def bronze_files(spark: SparkSession, base: str) -> DataFrame:
-    return decode_lines(read_table(spark, base, LANDING))
+    return decode_lines(_feed(spark, base, LANDING))
 
 
 def silver_tracking(spark: SparkSession, base: str) -> DataFrame:

@@ -15,8 +15,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     keys with a per-partition sort, and inserts a map-side group limit before
     the shuffle.  Keys include high-cardinality columns (player, millisecond),
     so even a game holding a large share of the rows spreads over all tasks.
+
+    The window is partitioned by a struct of the keys (same groups, nulls
+    still equal).  Partitioning by plain key columns would let later filters
+    on a key be pushed below the window into whatever computes the keys; when
+    that is JSON decoding, each pushed filter would parse every message again.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w = Window.partitionBy(F.struct(*keys)).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return df.withColumn("_survivor", F.row_number().over(w)).where("_survivor = 1").drop("_survivor")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.payload import parse_record, typed_fields
+from ..functions.payload import looks_like_object, parse_record, typed_fields
 from ..schemas import PAYLOAD_FIELDS
 
 BRONZE_LINEAGE = ["kafka_timestamp", "topic", "partition", "offset"]
@@ -22,12 +22,15 @@ def decode_records(records: DataFrame) -> DataFrame:
     staged = records.select(
         text.alias("_text"),
         parse_record(text, PAYLOAD_FIELDS).alias("_p"),
+        looks_like_object(text).alias("_braced"),
         F.col("timestamp").alias("kafka_timestamp"),
         "topic",
         "partition",
         "offset",
     )
-    return staged.select(*typed_fields(F.col("_p"), F.col("_text"), PAYLOAD_FIELDS), *BRONZE_LINEAGE)
+    return staged.select(
+        *typed_fields(F.col("_p"), F.col("_text"), PAYLOAD_FIELDS, F.col("_braced")), *BRONZE_LINEAGE
+    )
 
 
 def read_kafka_stream(

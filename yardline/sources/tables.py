@@ -13,3 +13,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     """A spreadsheet export with a header row, every cell kept as text."""
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a raw feed over all cores when it arrives in fewer splits than that.
+
+    Decoding JSON is the costliest step before the first shuffle and runs in
+    the scan's tasks.  A feed stored as a few unsplittable files would decode
+    on a few cores; a round-robin repartition fixes that for the price of
+    moving the raw bytes once.  A large feed already has more splits than
+    cores and is left as it is (the check is made at planning time).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
