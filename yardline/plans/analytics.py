@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.text import md5_key
 from ..operators.proximity import planar_distance
 from ..operators.ranking import broadcast_if_small, top_k_per_group
+from .dimensions import DIM_GAME_SQL, DIM_PLAY_SQL, DIM_PLAYER_SQL
+from .facts import FACT_CTE
+from .silver import SILVER_CTE, sql_round_half_up
 
 LIVE = "ACTIVO"
 HUDDLE = "HUDDLE"
@@ -332,3 +335,100 @@ def game_conditions_speed(silver: DataFrame, games: DataFrame) -> DataFrame:
             F.max("max_speed").alias("max_speed_mph"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports SQL can state exactly.
+_AVG2 = sql_round_half_up("avg(separation_yards)", 2)
+_SPEED2 = sql_round_half_up("avg(speed_mph)", 2)
+_MS = "epoch_ms"
+
+RECEIVER_SEPARATION_PROFILE_SQL = (
+    SILVER_CTE + FACT_CTE + " SELECT offensive_player_sk, game_id, count(*) AS frames, count(DISTINCT play_id) "
+    "AS plays, " + _AVG2 + " AS avg_separation_yards, min(separation_yards) AS min_separation_yards, "
+    "max(separation_yards) AS max_separation_yards FROM fact GROUP BY ALL"
+)
+DEFENDER_COVERAGE_PROFILE_SQL = (
+    SILVER_CTE + FACT_CTE + " SELECT defensive_player_sk, count(*) AS frames, count(DISTINCT offensive_player_sk) "
+    "AS receivers, count(DISTINCT play_sk) AS plays, count(DISTINCT game_id) AS games, " + _AVG2
+    + " AS avg_separation_yards FROM fact GROUP BY ALL"
+)
+CLOSEST_APPROACH_PER_PLAY_SQL = (
+    SILVER_CTE + FACT_CTE + " SELECT game_id, play_id, offensive_player_sk, separation_yards AS "
+    "min_separation_yards, \"timestamp\" AS at_time, defensive_player_sk FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY game_id, play_id, offensive_player_sk ORDER BY separation_yards, \"timestamp\", "
+    "defensive_player_sk) AS rn FROM fact WHERE separation_yards IS NOT NULL) WHERE rn = 1"
+)
+TOP_SPEED_LEADERBOARD_SQL = (
+    SILVER_CTE + " SELECT position, rank, player_id, max_speed_mph FROM (SELECT *, CAST(row_number() OVER "
+    "(PARTITION BY position ORDER BY max_speed_mph DESC NULLS LAST, player_id) AS INTEGER) AS rank FROM "
+    "(SELECT position, player_id, max(speed_mph) AS max_speed_mph FROM silver WHERE play_status = 'ACTIVO' "
+    "AND player_id IS NOT NULL GROUP BY ALL)) WHERE rank <= 10"
+)
+TEAM_SPEED_PROFILE_SQL = (
+    SILVER_CTE + " SELECT team, position, count(*) AS samples, count(DISTINCT player_id) AS players, " + _SPEED2
+    + " AS avg_speed_mph, max(speed_mph) AS max_speed_mph FROM silver WHERE play_status = 'ACTIVO' GROUP BY ALL"
+)
+LIVE_VS_HUDDLE_WORKLOAD_SQL = (
+    SILVER_CTE + " SELECT player_id, game_id, play_status, count(*) AS samples, " + _SPEED2
+    + " AS avg_speed_mph, " + sql_round_half_up("avg(heart_rate_bpm)", 0) + " AS avg_heart_rate, "
+    "max(heart_rate_bpm) AS peak_heart_rate FROM silver GROUP BY ALL"
+)
+PLAY_DURATION_SUMMARY_SQL = (
+    SILVER_CTE + " SELECT game_id, play_id, CASE WHEN min(play_status) = max(play_status) THEN min(play_status) END "
+    "AS play_status, min(\"timestamp\") AS first_time, max(\"timestamp\") AS last_time, "
+    "epoch_ms(max(\"timestamp\")) - epoch_ms(min(\"timestamp\")) AS duration_ms, "
+    "count(DISTINCT \"timestamp\") AS frames, count(*) AS samples, count(DISTINCT player_id) AS players "
+    "FROM silver GROUP BY ALL"
+)
+FRAME_PLAYER_COUNTS_SQL = (
+    SILVER_CTE + " SELECT game_id, play_id, \"timestamp\", count(DISTINCT player_id) AS players FROM silver "
+    "GROUP BY ALL HAVING count(DISTINCT player_id) <> 22"
+)
+SENSOR_GAPS_SQL = (
+    SILVER_CTE + " SELECT game_id, play_id, player_id, gap_start, gap_end, epoch_ms(gap_end) - epoch_ms(gap_start) "
+    "AS gap_ms FROM (SELECT game_id, play_id, player_id, lag(\"timestamp\") OVER (PARTITION BY game_id, play_id, "
+    "player_id ORDER BY \"timestamp\") AS gap_start, \"timestamp\" AS gap_end FROM silver) "
+    "WHERE epoch_ms(gap_end) - epoch_ms(gap_start) > 1500"
+)
+PLAYER_DISTANCE_COVERED_SQL = (
+    SILVER_CTE + ", steps AS (SELECT game_id, player_id, sqrt(pow(x_coord - lag(x_coord) OVER w, 2) + "
+    "pow(y_coord - lag(y_coord) OVER w, 2)) AS step, play_status = 'ACTIVO' AND lag(play_status) OVER w = 'ACTIVO' "
+    "AS live FROM silver WHERE x_coord IS NOT NULL AND y_coord IS NOT NULL WINDOW w AS (PARTITION BY game_id, "
+    "play_id, player_id ORDER BY \"timestamp\")) SELECT player_id, game_id, count(*) AS samples, "
+    "coalesce(sum(step), 0.0) AS distance_yards, coalesce(sum(CASE WHEN live THEN step END), 0.0) AS "
+    "live_distance_yards FROM steps GROUP BY ALL"
+)
+ORPHAN_TRACKING_PLAYS_SQL = (
+    SILVER_CTE + ", dim_play AS (" + DIM_PLAY_SQL + ") SELECT game_id, play_id, CASE WHEN min(play_status) = "
+    "max(play_status) AND count(play_status) = count(*) THEN min(play_status) END AS play_status, count(*) AS "
+    "samples FROM silver s WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_play "
+    "d WHERE d.game_id = s.game_id AND d.play_id = s.play_id) GROUP BY ALL"
+)
+UNKNOWN_TRACKED_PLAYERS_SQL = (
+    SILVER_CTE + ", dim_player AS (" + DIM_PLAYER_SQL + ") SELECT player_id, count(*) AS samples, "
+    "count(DISTINCT game_id) AS games FROM silver WHERE player_id IS NOT NULL AND md5(player_id) NOT IN "
+    "(SELECT player_sk FROM dim_player) GROUP BY ALL"
+)
+PLAY_COVERAGE_REPORT_SQL = (
+    SILVER_CTE + ", dim_play AS (" + DIM_PLAY_SQL + "), listed AS (SELECT DISTINCT game_id, play_id FROM dim_play), "
+    "tracked AS (SELECT DISTINCT game_id, play_id FROM silver WHERE play_status = 'ACTIVO' AND game_id IS NOT NULL "
+    "AND play_id IS NOT NULL), alls AS (SELECT game_id, play_id FROM listed UNION SELECT game_id, play_id FROM "
+    "tracked) SELECT a.game_id, count(l.play_id) AS plays_listed, count(t.play_id) AS plays_tracked, "
+    "count(CASE WHEN l.play_id IS NOT NULL AND t.play_id IS NOT NULL THEN 1 END) AS plays_both FROM alls a "
+    "LEFT JOIN listed l ON a.game_id IS NOT DISTINCT FROM l.game_id AND a.play_id = l.play_id "
+    "LEFT JOIN tracked t ON a.game_id IS NOT DISTINCT FROM t.game_id AND a.play_id = t.play_id GROUP BY a.game_id"
+)
+GAME_SUMMARY_SQL = (
+    SILVER_CTE + ", dim_game AS (" + DIM_GAME_SQL + ") SELECT s.*, g.home_team, g.away_team FROM (SELECT game_id, "
+    "count(*) AS samples, count(DISTINCT CASE WHEN play_status = 'ACTIVO' THEN play_id END) AS live_plays, "
+    "count(DISTINCT CASE WHEN play_status = 'HUDDLE' THEN play_id END) AS huddles, count(DISTINCT player_id) AS "
+    "players, min(\"timestamp\") AS first_time, max(\"timestamp\") AS last_time FROM silver WHERE game_id IS "
+    "NOT NULL GROUP BY game_id) s LEFT JOIN (SELECT game_id, min(home_team) AS home_team, min(away_team) AS "
+    "away_team FROM dim_game GROUP BY game_id) g ON s.game_id = g.game_id"
+)
+GAME_CONDITIONS_SPEED_SQL = (
+    SILVER_CTE + ", dim_game AS (" + DIM_GAME_SQL + ") SELECT c.turf_type, c.weather_conditions, "
+    "count(DISTINCT s.game_id) AS games, count(*) AS samples, " + _SPEED2 + " AS avg_speed_mph, max(speed_mph) "
+    "AS max_speed_mph FROM silver s JOIN (SELECT DISTINCT game_id, turf_type, weather_conditions FROM dim_game) c "
+    "ON s.game_id = c.game_id WHERE s.play_status = 'ACTIVO' GROUP BY ALL"
+)

@@ -148,3 +148,19 @@ def rescued_field_counts(bronze_files: DataFrame) -> DataFrame:
     return keys.groupBy("field").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file").alias("files")
     )
+
+
+# Reference SQL (DuckDB) for the broker audits.
+KAFKA_OFFSET_AUDIT_SQL = (
+    "SELECT topic, \"partition\", count(*) AS records, min(\"offset\") AS min_offset, max(\"offset\") AS "
+    "max_offset, count(CASE WHEN step > 1 THEN 1 END) AS gaps, max(\"offset\") - min(\"offset\") + 1 - count(*) "
+    "AS missing_offsets, min(\"timestamp\") AS first_time, max(\"timestamp\") AS last_time FROM (SELECT *, "
+    "\"offset\" - lag(\"offset\") OVER (PARTITION BY topic, \"partition\" ORDER BY \"offset\") AS step "
+    "FROM tracking_messages) GROUP BY topic, \"partition\""
+)
+DUPLICATE_MESSAGES_SQL = (
+    "SELECT arg_min(\"partition\", (\"timestamp\", \"partition\", \"offset\")) AS \"partition\", "
+    "arg_min(\"offset\", (\"timestamp\", \"partition\", \"offset\")) AS first_offset, count(*) AS copies, "
+    "min(\"timestamp\") AS first_time, max(\"timestamp\") AS last_time FROM tracking_messages "
+    "WHERE value IS NOT NULL GROUP BY key, value HAVING count(*) > 1"
+)

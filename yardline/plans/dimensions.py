@@ -103,3 +103,49 @@ def key_conflicts(games: DataFrame, plays: DataFrame, players: DataFrame) -> Dat
         .unionByName(conflicts(plays, "play", F.concat(F.col("game_id"), F.lit("||"), F.col("play_id"))))
         .unionByName(conflicts(players, "player", F.col("player_sk")))
     )
+
+
+# Reference SQL (DuckDB) over the sheets.
+
+
+def _sql_int(col: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({col}, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS INTEGER)"
+
+
+TYPED_GAMES_SQL = (
+    "SELECT game_id, " + _sql_int("season") + " AS season, " + _sql_int("week") + " AS week, home_team, away_team, "
+    "stadium, turf_type, weather_conditions, " + _sql_int("temperature_f") + " AS temperature_f FROM game_schedule"
+)
+TYPED_PLAYS_SQL = (
+    "SELECT play_id, game_id, " + _sql_int("quarter") + " AS quarter, " + _sql_int("down") + " AS down, "
+    + _sql_int("distance_to_first") + " AS distance_to_first, expected_coverage, play_result FROM play_calls"
+)
+TYPED_PLAYERS_SQL = (
+    "SELECT player_sk, full_name, team, position, " + _sql_int("height_in") + " AS height_in, "
+    + _sql_int("weight_lbs") + " AS weight_lbs, college, " + _sql_int("draft_year") + " AS draft_year FROM player_roster"
+)
+
+DIM_GAME_SQL = (
+    "SELECT md5(game_id) AS game_sk, * FROM (" + TYPED_GAMES_SQL + ") "
+    "WHERE game_id IS NOT NULL AND game_id <> '' AND home_team IS NOT NULL AND away_team IS NOT NULL"
+)
+DIM_PLAY_SQL = (
+    "SELECT md5(game_id || '||' || play_id) AS play_sk, * FROM (" + TYPED_PLAYS_SQL + ") "
+    "WHERE play_id IS NOT NULL AND game_id IS NOT NULL"
+)
+DIM_PLAYER_SQL = (
+    "SELECT md5(player_sk) AS player_sk, full_name, team, position, height_in, weight_lbs, college, draft_year "
+    "FROM (" + TYPED_PLAYERS_SQL + ") WHERE player_sk IS NOT NULL AND player_sk <> '' AND full_name IS NOT NULL"
+)
+
+DIMENSION_KEY_CONFLICTS_SQL = (
+    "SELECT 'game' AS sheet, game_id AS natural_key, count(*) AS rows, count(DISTINCT g) AS versions "
+    "FROM (SELECT game_id, to_json(s) AS g FROM game_schedule s) WHERE game_id IS NOT NULL GROUP BY game_id "
+    "HAVING count(*) > 1 "
+    "UNION ALL SELECT 'play', k, count(*), count(DISTINCT g) "
+    "FROM (SELECT game_id || '||' || play_id AS k, to_json(s) AS g FROM play_calls s) WHERE k IS NOT NULL "
+    "GROUP BY k HAVING count(*) > 1 "
+    "UNION ALL SELECT 'player', player_sk, count(*), count(DISTINCT g) "
+    "FROM (SELECT player_sk, to_json(s) AS g FROM player_roster s) WHERE player_sk IS NOT NULL "
+    "GROUP BY player_sk HAVING count(*) > 1"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import md5_key
 from ..operators.proximity import frame_pairs, nearest_in_frame
+from .silver import SILVER_CTE
 
 RECEIVER = "WR"
 DEFENDER = "CB"
@@ -91,3 +92,35 @@ def fact_separation_whole_seconds(silver: DataFrame) -> DataFrame:
 def receiver_defender_pairs(silver: DataFrame) -> DataFrame:
     """Every receiver-cornerback pair sharing a frame, with the distance."""
     return frame_pairs(silver, FRAME_KEYS, "position", RECEIVER, DEFENDER)
+
+
+# Reference SQL (DuckDB): every pair in a frame, then the nearest per receiver.
+PAIRS_CTE = (
+    ", pairs AS (SELECT r.game_id, r.play_id, r.\"timestamp\", r.player_id AS receiver_id, "
+    "d.player_id AS defender_id, sqrt(pow(r.x_coord - d.x_coord, 2) + pow(r.y_coord - d.y_coord, 2)) "
+    "AS distance_yards FROM silver r JOIN silver d ON r.game_id = d.game_id AND r.play_id = d.play_id "
+    "AND r.\"timestamp\" = d.\"timestamp\" WHERE r.position = 'WR' AND d.position = 'CB')"
+)
+FACT_CTE = (
+    PAIRS_CTE
+    + ", fact AS (SELECT game_id, play_id, \"timestamp\", distance_yards AS separation_yards, "
+    "md5(game_id) AS game_sk, md5(game_id || '||' || play_id) AS play_sk, md5(receiver_id) AS offensive_player_sk, "
+    "md5(defender_id) AS defensive_player_sk FROM (SELECT *, row_number() OVER (PARTITION BY game_id, play_id, "
+    "\"timestamp\", receiver_id ORDER BY distance_yards ASC NULLS LAST, defender_id ASC NULLS FIRST) AS rn "
+    "FROM pairs) WHERE rn = 1)"
+)
+FRAME_PAIRS_SQL = SILVER_CTE + PAIRS_CTE + " SELECT * FROM pairs"
+FACT_SEPARATION_SQL = SILVER_CTE + FACT_CTE + " SELECT * FROM fact"
+FACT_SEPARATION_REFERENCE_SQL = (
+    SILVER_CTE
+    + ", secs AS (SELECT *, date_trunc('second', \"timestamp\") AS sec FROM silver), "
+    "rpairs AS (SELECT r.game_id, r.play_id, r.sec, r.player_id AS receiver_id, d.player_id AS defender_id, "
+    "d.game_id AS defender_game, sqrt(pow(r.x_coord - d.x_coord, 2) + pow(r.y_coord - d.y_coord, 2)) AS dist "
+    "FROM secs r JOIN secs d ON r.play_id = d.play_id AND r.sec = d.sec "
+    "WHERE r.position = 'WR' AND d.position = 'CB') "
+    "SELECT game_id, play_id, sec AS \"timestamp\", dist AS separation_yards, md5(game_id) AS game_sk, "
+    "md5(game_id || '||' || play_id) AS play_sk, md5(receiver_id) AS offensive_player_sk, "
+    "md5(defender_id) AS defensive_player_sk FROM (SELECT *, row_number() OVER (PARTITION BY game_id, play_id, "
+    "sec, receiver_id ORDER BY dist ASC NULLS LAST, defender_id ASC NULLS FIRST, defender_game ASC NULLS FIRST) "
+    "AS rn FROM rpairs) WHERE rn = 1"
+)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ranking import broadcast_if_small, global_row_number, top_k_per_group
+from .dimensions import DIM_PLAY_SQL, DIM_PLAYER_SQL
+from .facts import FACT_CTE
+from .silver import SILVER_CTE, sql_round_half_up
 
 # The player dimension holds one league roster (about 1,700 rows); the play
 # dimension grows with the season, so both go through the size check.
@@ -107,3 +110,50 @@ def separation_by_play_attribute(fact: DataFrame, plays: DataFrame, attribute, n
             _avg2("separation_yards").alias("avg_separation_yards"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the matchup products.
+_STAR_CTE = (
+    SILVER_CTE + FACT_CTE
+    + ", dim_player AS (" + DIM_PLAYER_SQL + "), dim_play AS (" + DIM_PLAY_SQL + "), "
+    "joined AS (SELECT po.full_name AS receiver, po.team AS team, pd.full_name AS defender, f.separation_yards, "
+    "f.play_sk, pl.down FROM fact f JOIN dim_player po ON f.offensive_player_sk = po.player_sk "
+    "JOIN dim_player pd ON f.defensive_player_sk = pd.player_sk JOIN dim_play pl ON f.play_sk = pl.play_sk)"
+)
+_GROUPS = (
+    "SELECT receiver, team, defender, " + sql_round_half_up("avg(separation_yards)", 2)
+    + " AS avg_separation_yards, count(DISTINCT play_sk) AS plays_analyzed FROM joined "
+)
+_TOP10 = " ORDER BY avg_separation_yards DESC NULLS LAST, receiver, team, defender LIMIT 10"
+
+MATCHUP_LEADERBOARD_SQL = _STAR_CTE + " " + _GROUPS + "GROUP BY receiver, team, defender" + _TOP10
+MATCHUP_THIRD_DOWN_SQL = (
+    _STAR_CTE + " SELECT * FROM (" + _GROUPS + "WHERE down = 3 GROUP BY receiver, team, defender) "
+    "WHERE plays_analyzed >= 3" + _TOP10
+)
+TOP_MATCHUPS_PER_TEAM_SQL = (
+    _STAR_CTE + ", g AS (" + _GROUPS + "GROUP BY receiver, team, defender) "
+    "SELECT team, rank, receiver, defender, avg_separation_yards, plays_analyzed FROM (SELECT *, CAST(row_number() "
+    "OVER (PARTITION BY team ORDER BY avg_separation_yards DESC NULLS LAST, receiver, defender) AS INTEGER) AS rank "
+    "FROM g) WHERE rank <= 3"
+)
+MATCHUP_LEADERBOARD_BY_ID_SQL = (
+    SILVER_CTE + FACT_CTE + ", dim_play AS (" + DIM_PLAY_SQL + "), g AS (SELECT offensive_player_sk, "
+    "defensive_player_sk, count(*) AS frames, " + sql_round_half_up("avg(separation_yards)", 2)
+    + " AS avg_separation_yards, min(separation_yards) AS min_separation_yards, count(DISTINCT play_sk) AS "
+    "plays_analyzed FROM fact WHERE play_sk IN (SELECT play_sk FROM dim_play) GROUP BY ALL) "
+    "SELECT *, CAST(row_number() OVER (ORDER BY avg_separation_yards DESC NULLS LAST, offensive_player_sk, "
+    "defensive_player_sk) AS INTEGER) AS rank FROM g"
+)
+SEPARATION_BY_DOWN_SQL = (
+    SILVER_CTE + FACT_CTE + ", dim_play AS (" + DIM_PLAY_SQL + ") SELECT d.down, count(*) AS frames, "
+    "count(DISTINCT f.play_sk) AS plays, " + sql_round_half_up("avg(f.separation_yards)", 2)
+    + " AS avg_separation_yards FROM fact f JOIN (SELECT DISTINCT play_sk, down FROM dim_play) d "
+    "ON f.play_sk = d.play_sk GROUP BY d.down"
+)
+SEPARATION_BY_COVERAGE_SQL = (
+    SILVER_CTE + FACT_CTE + ", dim_play AS (" + DIM_PLAY_SQL + ") SELECT d.coverage, count(*) AS frames, "
+    "count(DISTINCT f.play_sk) AS plays, " + sql_round_half_up("avg(f.separation_yards)", 2)
+    + " AS avg_separation_yards FROM fact f JOIN (SELECT DISTINCT play_sk, lower(trim(expected_coverage)) AS "
+    "coverage FROM dim_play) d ON f.play_sk = d.play_sk GROUP BY d.coverage"
+)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import copies_report, keep_first
 from ..operators.quality import TRACKING_RULES, apply_drop_rules, failed_rules, rule_failures
-from ..schemas import PAYLOAD_COLUMNS, SAMPLE_KEY
+from ..schemas import PAYLOAD_COLUMNS, PAYLOAD_FIELDS, SAMPLE_KEY
 
 MESSAGE_ORDER = ["kafka_timestamp", "partition", "offset"]
 FILE_ORDER = ["arrived_at", "source_file"]
@@ -95,3 +95,86 @@ def duplicate_samples(bronze: DataFrame) -> DataFrame:
     """Every natural key held by more than one bronze row, with the kept copy."""
     compared = [c for c in PAYLOAD_COLUMNS if c not in SAMPLE_KEY]
     return copies_report(bronze, SAMPLE_KEY, compared, MESSAGE_ORDER, ["partition", "offset"])
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the silver jobs
+# return.  The decoding follows the same typing rules as the Spark decoder;
+# bare NaN tokens, which DuckDB's JSON reader rejects, are first rewritten to
+# a marker string.
+
+
+def _sql_string(field: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN json_extract_string(j, '$.{field}') END AS {field}"
+
+
+def _sql_double(field: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{field}') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT') "
+        f"THEN CAST(json_extract(j, '$.{field}') AS DOUBLE) "
+        f"WHEN json_extract_string(j, '$.{field}') = '__bare_nan__' THEN CAST('NaN' AS DOUBLE) END AS {field}"
+    )
+
+
+def _sql_integral(field: str, kind: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{field}') IN ('UBIGINT', 'BIGINT') "
+        f"THEN TRY_CAST(json_extract(j, '$.{field}') AS {kind}) END AS {field}"
+    )
+
+
+def _sql_field(field: str, kind: str) -> str:
+    if kind == "string":
+        return _sql_string(field)
+    if kind == "double":
+        return _sql_double(field)
+    return _sql_integral(field, "INTEGER" if kind == "int" else "BIGINT")
+
+
+def sql_round_half_up(expr: str, places: int) -> str:
+    """Half-up rounding on the shortest decimal form of a double, as Spark's round does."""
+    return (
+        f"CASE WHEN isnan({expr}) OR isinf({expr}) THEN {expr} "
+        f"ELSE CAST(round(TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 12)), {places}) AS DOUBLE) END"
+    )
+
+
+# Common table expressions: msg (raw text), bronze (decoded), deduped (one
+# converted sample per key, before the rules) and silver (after the rules).
+SILVER_CTE = (
+    "WITH msg AS (SELECT \"partition\", \"offset\", \"timestamp\" AS kafka_timestamp, \"topic\", "
+    "regexp_replace(decode(value), ':\\s*NaN\\s*([,}])', ':\"__bare_nan__\"\\1', 'g') AS raw "
+    "FROM tracking_messages), "
+    "msg_json AS (SELECT *, CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS j FROM msg), "
+    "bronze AS (SELECT "
+    + ", ".join(_sql_field(n, k) for n, k in PAYLOAD_FIELDS)
+    + ", kafka_timestamp, \"topic\", \"partition\", \"offset\" FROM msg_json), "
+    "first_copy AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id, play_id, player_id, "
+    "\"timestamp\" ORDER BY kafka_timestamp, \"partition\", \"offset\") AS rn FROM bronze) WHERE rn = 1), "
+    "deduped AS (SELECT game_id, play_id, play_status, player_id, player_name, position, team, x_coord, y_coord, "
+    "speed_mph, " + sql_round_half_up("acceleration_m_s2", 2) + " AS acceleration_m_s2, heart_rate_bpm, "
+    "stamina_pct, make_timestamp(\"timestamp\" * 1000) AS \"timestamp\" FROM first_copy), "
+    "silver AS (SELECT * FROM deduped WHERE speed_mph >= 0.0 AND speed_mph <= 30.0 AND NOT isnan(speed_mph) "
+    "AND heart_rate_bpm IS NOT NULL)"
+)
+
+SILVER_TRACKING_SQL = SILVER_CTE + " SELECT * FROM silver"
+
+QUARANTINE_TRACKING_SQL = (
+    SILVER_CTE
+    + ", flagged AS (SELECT *, list_sort(list_filter(["
+    "CASE WHEN speed_mph >= 0.0 AND speed_mph <= 30.0 AND NOT isnan(speed_mph) THEN NULL "
+    "ELSE 'velocidad_valida' END, "
+    "CASE WHEN heart_rate_bpm IS NOT NULL THEN NULL ELSE 'ritmo_cardiaco_valido' END], lambda x: x IS NOT NULL)) "
+    "AS failed_rules FROM deduped) SELECT * FROM flagged WHERE len(failed_rules) > 0"
+)
+
+DEDUP_TRACKING_SQL = (
+    SILVER_CTE
+    + " SELECT game_id, play_id, player_id, \"timestamp\", count(*) AS copies, "
+    "count(DISTINCT [CAST(play_status AS VARCHAR), player_name, position, team, CAST(x_coord AS VARCHAR), "
+    "CAST(y_coord AS VARCHAR), CAST(speed_mph AS VARCHAR), CAST(acceleration_m_s2 AS VARCHAR), "
+    "CAST(heart_rate_bpm AS VARCHAR), CAST(stamina_pct AS VARCHAR)]) AS variants, "
+    "arg_min(\"partition\", (kafka_timestamp, \"partition\", \"offset\")) AS kept_partition, "
+    "arg_min(\"offset\", (kafka_timestamp, \"partition\", \"offset\")) AS kept_offset "
+    "FROM bronze GROUP BY ALL HAVING count(*) > 1"
+)
