@@ -36,3 +36,19 @@ def md5_key(*parts: Column, sep: str = "||") -> Column:
 def round_half_up(value: Column, places: int) -> Column:
     """Round half away from zero on the value's shortest decimal form."""
     return F.round(value, places)
+
+
+# Decimal type used to average values given as short JSON decimals: the cast
+# keeps each value's decimal digits exactly (Spark converts a double through
+# its shortest decimal form), so the mean is exact and half-up rounding is
+# decided on the true mean, not on a binary approximation of it.
+EXACT_DECIMAL = "decimal(38,12)"
+
+
+def exact_value(value: Column) -> Column:
+    return value.try_cast(EXACT_DECIMAL)
+
+
+def mean_rounded(value: Column, places: int) -> Column:
+    """Aggregate: the exact mean of the values, rounded half up, as a double."""
+    return F.round(F.avg(exact_value(value)), places).cast("double")

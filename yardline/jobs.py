@@ -390,7 +390,9 @@ def clustered_rewrite(spark: SparkSession, base: str) -> DataFrame:
     rewrite(dim_player(spark, base), run + "/dim_player_by_player", "player_sk")
     from .schemas import SILVER_COLUMNS
 
-    return rewrite(silver_rows, run + "/silver_by_player", "player_id").select(*SILVER_COLUMNS)
+    return rewrite(silver_rows, run + "/silver_by_player", "player_id", ["game_id", "timestamp"]).select(
+        *SILVER_COLUMNS
+    )
 
 
 def table_statistics(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import md5_key
+from ..functions.text import exact_value, md5_key, mean_rounded
 from ..operators.proximity import planar_distance
 from ..operators.ranking import broadcast_if_small, top_k_per_group
 from .dimensions import DIM_GAME_SQL, DIM_PLAY_SQL, DIM_PLAYER_SQL
@@ -107,7 +107,7 @@ def team_speed_profile(silver: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("samples"),
             F.count_distinct("player_id").alias("players"),
-            _avg2("speed_mph").alias("avg_speed_mph"),
+            mean_rounded(F.col("speed_mph"), 2).alias("avg_speed_mph"),
             F.max("speed_mph").alias("max_speed_mph"),
         )
     )
@@ -116,7 +116,7 @@ def team_speed_profile(silver: DataFrame) -> DataFrame:
 def live_vs_huddle_workload(silver: DataFrame) -> DataFrame:
     return silver.groupBy("player_id", "game_id", "play_status").agg(
         F.count(F.lit(1)).alias("samples"),
-        _avg2("speed_mph").alias("avg_speed_mph"),
+        mean_rounded(F.col("speed_mph"), 2).alias("avg_speed_mph"),
         F.round(F.avg("heart_rate_bpm"), 0).alias("avg_heart_rate"),
         F.max("heart_rate_bpm").alias("peak_heart_rate"),
     )
@@ -321,7 +321,7 @@ def game_conditions_speed(silver: DataFrame, games: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count("speed_mph").alias("n_speed"),
-            F.sum("speed_mph").alias("sum_speed"),
+            F.sum(exact_value(F.col("speed_mph"))).alias("sum_speed"),
             F.max("speed_mph").alias("max_speed"),
         )
     )
@@ -331,7 +331,7 @@ def game_conditions_speed(silver: DataFrame, games: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("game_id").alias("games"),
             F.sum("n").alias("samples"),
-            F.round(F.sum("sum_speed") / F.sum("n_speed"), 2).alias("avg_speed_mph"),
+            F.round(F.sum("sum_speed") / F.sum("n_speed"), 2).cast("double").alias("avg_speed_mph"),
             F.max("max_speed").alias("max_speed_mph"),
         )
     )

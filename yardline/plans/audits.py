@@ -26,25 +26,28 @@ def malformed_messages(records: DataFrame) -> DataFrame:
 def kafka_offset_audit(records: DataFrame) -> DataFrame:
     """Per topic partition: counts, offset range, holes and broker time range.
 
-    Holes are counted with ``lag`` over each partition ordered by offset.  A
-    broker partition is itself the unit of ordering, so the window runs one
-    partition per task; records are narrowed to two columns first.
+    A hole is a place where two consecutive present offsets differ by more
+    than one, so the holes of a partition are its runs of consecutive offsets
+    minus one.  A run starts at every offset whose predecessor is absent: an
+    anti join of the offsets against ``offset + 1`` on the full record key.
+    That join spreads evenly over all tasks, where a window ordered by offset
+    would sort a whole broker partition (a twelfth of the topic) in one task.
     """
-    w = Window.partitionBy("topic", "partition").orderBy("offset")
-    steps = records.select(
-        "topic", "partition", "offset", "timestamp",
-        (F.col("offset") - F.lag("offset").over(w) > 1).alias("hole"),
+    ids = records.select("topic", "partition", "offset")
+    successors = ids.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
+    starts = ids.join(successors, ["topic", "partition", "offset"], "left_anti").groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("_runs")
     )
-    g = steps.groupBy("topic", "partition").agg(
+    g = records.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
-        F.count_if("hole").alias("gaps"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
     )
-    return g.select(
-        "topic", "partition", "records", "min_offset", "max_offset", "gaps",
+    return g.join(starts, ["topic", "partition"], "left").select(
+        "topic", "partition", "records", "min_offset", "max_offset",
+        (F.coalesce(F.col("_runs"), F.lit(1)) - 1).alias("gaps"),
         (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("missing_offsets"),
         "first_time", "last_time",
     )

@@ -58,10 +58,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def write_silver(silver_rows: DataFrame, path: str) -> None:
     """Silver tracking partitioned by game, so one game's refresh or study prunes the rest.
 
-    Rows are clustered by game before writing so each task writes few files.
+    Rows are hashed on (game, play) before writing: each task writes into few
+    game folders, and a game holding a large share of the samples still
+    spreads over many tasks (and files) instead of one.
     """
     stamped = silver_rows.withColumn("silver_processed_at", F.current_timestamp())
-    write_table(stamped.repartition("game_id"), path, ["game_id"])
+    write_table(stamped.repartition("game_id", "play_id"), path, ["game_id"])
 
 
 # Read-back schemas of the partitioned tables: partition folder names are
@@ -133,16 +135,20 @@ def full_refresh(spark: SparkSession, records: DataFrame, games: DataFrame, play
     )
 
 
-def clustered_rewrite(df: DataFrame, path: str, cluster_by: str, files_hint: int | None = None) -> DataFrame:
+def clustered_rewrite(df: DataFrame, path: str, cluster_by: str, then_by: Sequence[str] = (),
+                      files_hint: int | None = None) -> DataFrame:
     """Rewrite rows to ``path`` range-partitioned and sorted by ``cluster_by``.
 
     Each output file then covers a narrow key range, so Parquet min/max
     statistics let a filter or join on that column skip most files.  The
-    original table is left untouched; returns the rewritten rows.
+    ``then_by`` columns extend the range key so that one very frequent value
+    is split over several files instead of one task.  The original table is
+    left untouched; returns the rewritten rows.
     """
     spark = df.sparkSession
     n = files_hint or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_table(df.repartitionByRange(n, cluster_by).sortWithinPartitions(cluster_by), path)
+    keys = [cluster_by, *then_by]
+    write_table(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys), path)
     return spark.read.parquet(path)
 
 
