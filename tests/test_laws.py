@@ -274,3 +274,20 @@ def test_plans_have_no_cartesian_product_or_python(spark, small, name):
     plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan
+
+
+def _feature_rows(spark, rows):
+    return spark.createDataFrame(rows, "game_id string, play_id string, mean_vel double, max_vel double, "
+                                       "min_vel double, mean_acc double, max_acc double, min_acc double")
+
+
+def test_forest_trained_on_one_class_scores_zero(spark):
+    feats = _feature_rows(spark, [("g", f"p{i}", float(i), 1.0, 0.0, 0.0, 1.0, -1.0) for i in range(5)])
+    model = scoring.train(feats.withColumn("label", F.lit(0)), seed=1)
+    assert {r["ml_win_probability_pct"] for r in scoring.score(model, feats).collect()} == {0.0}
+
+
+def test_fewer_plays_than_clusters(spark):
+    feats = _feature_rows(spark, [("g", f"p{i}", float(i), 1.0, 0.0, 0.0, 1.0, -1.0) for i in range(3)])
+    out = scoring.play_clusters(feats).collect()
+    assert len(out) == 3 and all(r["distance"] == 0.0 for r in out)

@@ -17,10 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, dimensions, facts, features, matchups, silver
+import hashlib
+import uuid
+
+from .plans import analytics, audits, dimensions, facts, features, matchups, scoring, silver, tables
+from .schemas import PAYLOAD_COLUMNS, SILVER_COLUMNS
+from .session import checkpoint_dir
 from .sources.landing import decode_lines
 from .sources.messages import decode_records
 from .sources.tables import read_table, spread_small_input
+from .streaming import incremental, ingest, monitors
 
 MESSAGES = "tracking_messages"
 LANDING = "landing_lines"
@@ -256,16 +262,10 @@ def play_features(spark: SparkSession, base: str) -> DataFrame:
 
 def _run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables and checkpoints, under the shared checkpoint dir."""
-    import uuid
-
-    from .session import checkpoint_dir
-
     return f"{checkpoint_dir(spark)}/yardline-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def _input_tag(base: str) -> str:
-    import hashlib
-
     return hashlib.md5(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
@@ -275,11 +275,9 @@ def _stream_of_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     A table stored as one file is streamed from its folder with a file-name
     filter; a table stored as a folder is streamed directly.
     """
-    from .streaming.incremental import is_directory
-
     path = f"{base.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(read_table(spark, base, name).schema)
-    if is_directory(spark, path):
+    if incremental.is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
@@ -288,8 +286,6 @@ def _stream_of_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
     """Undecodable records; the raw records are also written to a quarantine table."""
-    from .plans import audits
-
     records = read_table(spark, base, MESSAGES)
     listed = audits.malformed_messages(records)
     quarantine = _run_folder(spark, "quarantine_messages")
@@ -299,32 +295,22 @@ def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kafka_offset_audit(spark: SparkSession, base: str) -> DataFrame:
-    from .plans import audits
-
     return audits.kafka_offset_audit(read_table(spark, base, MESSAGES))
 
 
 def late_arrivals(spark: SparkSession, base: str, lag_seconds: int = 300) -> DataFrame:
-    from .plans import audits
-
     return audits.late_arrivals(read_table(spark, base, MESSAGES), lag_seconds)
 
 
 def duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
-    from .plans import audits
-
     return audits.duplicate_messages(read_table(spark, base, MESSAGES))
 
 
 def landing_file_audit(spark: SparkSession, base: str) -> DataFrame:
-    from .plans import audits
-
     return audits.landing_file_audit(read_table(spark, base, LANDING))
 
 
 def rescued_fields(spark: SparkSession, base: str) -> DataFrame:
-    from .plans import audits
-
     return audits.rescued_field_counts(bronze_files(spark, base))
 
 
@@ -332,10 +318,8 @@ def rescued_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def bronze_from_messages(spark: SparkSession, base: str) -> DataFrame:
     """Stream the topic into the bronze table (checkpointed append) and return its rows."""
-    from .streaming.ingest import append_to_table
-
     run = _run_folder(spark, "bronze_messages")
-    q = append_to_table(decode_records(_stream_of_table(spark, base, MESSAGES)), run + "/table", run + "/_checkpoint")
+    q = ingest.append_to_table(decode_records(_stream_of_table(spark, base, MESSAGES)), run + "/table", run + "/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(run + "/table").drop("ingested_at")
 
@@ -347,22 +331,17 @@ def bronze_from_files(spark: SparkSession, base: str) -> DataFrame:
 
 def archive_replay(spark: SparkSession, base: str) -> DataFrame:
     """Archive payloads as text files from the stream, then reload them through the file route."""
-    from .schemas import PAYLOAD_COLUMNS
-    from .streaming.ingest import archive_payloads, read_archive
-
     run = _run_folder(spark, "archive")
-    q = archive_payloads(_stream_of_table(spark, base, MESSAGES), run + "/archive", run + "/_checkpoint")
+    q = ingest.archive_payloads(_stream_of_table(spark, base, MESSAGES), run + "/archive", run + "/_checkpoint")
     q.awaitTermination()
-    return decode_lines(read_archive(spark, run + "/archive")).select(*PAYLOAD_COLUMNS)
+    return decode_lines(ingest.read_archive(spark, run + "/archive")).select(*PAYLOAD_COLUMNS)
 
 
 def publish_json(spark: SparkSession, base: str, topic: str = "tracking.clean") -> DataFrame:
     """Encode silver samples as wire messages and write them in the broker layout."""
-    from .streaming.ingest import publish, to_wire_messages
-
-    messages = to_wire_messages(silver_tracking(spark, base))
+    messages = ingest.to_wire_messages(silver_tracking(spark, base))
     run = _run_folder(spark, "publish")
-    publish(messages, topic, table_path=run + "/outbox")
+    ingest.publish(messages, topic, table_path=run + "/outbox")
     return spark.read.parquet(run + "/outbox").select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
@@ -371,10 +350,8 @@ def publish_json(spark: SparkSession, base: str, topic: str = "tracking.clean")
 # -- refresh and maintenance ----------------------------------------------------------------
 
 def full_refresh(spark: SparkSession, base: str) -> DataFrame:
-    from .plans.tables import TableLayout, full_refresh as refresh
-
-    layout = TableLayout(_run_folder(spark, "refresh"))
-    return refresh(
+    layout = tables.TableLayout(_run_folder(spark, "refresh"))
+    return tables.full_refresh(
         spark, read_table(spark, base, MESSAGES), read_table(spark, base, GAMES), read_table(spark, base, PLAYS),
         read_table(spark, base, ROSTER), layout,
     )
@@ -382,98 +359,72 @@ def full_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def clustered_rewrite(spark: SparkSession, base: str) -> DataFrame:
     """Silver rewritten clustered by player (the player dimension likewise, by player_sk)."""
-    from .plans.tables import SILVER_SCHEMA, clustered_rewrite as rewrite, write_silver
-
     run = _run_folder(spark, "clustered")
-    write_silver(silver_tracking(spark, base), run + "/silver")
-    silver_rows = spark.read.schema(SILVER_SCHEMA).parquet(run + "/silver")
-    rewrite(dim_player(spark, base), run + "/dim_player_by_player", "player_sk")
-    from .schemas import SILVER_COLUMNS
-
-    return rewrite(silver_rows, run + "/silver_by_player", "player_id", ["game_id", "timestamp"]).select(
-        *SILVER_COLUMNS
-    )
+    tables.write_silver(silver_tracking(spark, base), run + "/silver")
+    silver_rows = spark.read.schema(tables.SILVER_SCHEMA).parquet(run + "/silver")
+    tables.clustered_rewrite(dim_player(spark, base), run + "/dim_player_by_player", "player_sk")
+    rewritten = tables.clustered_rewrite(silver_rows, run + "/silver_by_player", "player_id", ["game_id", "timestamp"])
+    return rewritten.select(*SILVER_COLUMNS)
 
 
 def table_statistics(spark: SparkSession, base: str) -> DataFrame:
-    from .plans.tables import analyze_table, write_table
-
     run = _run_folder(spark, "stats")
-    write_table(silver_tracking(spark, base), run + "/silver_tracking")
-    return analyze_table(spark, run + "/silver_tracking", "silver_tracking",
+    tables.write_table(silver_tracking(spark, base), run + "/silver_tracking")
+    return tables.analyze_table(spark, run + "/silver_tracking", "silver_tracking",
                          database="yardline_" + _input_tag(run))
 
 
 # -- incremental ------------------------------------------------------------------------------
 
 def silver_tracking_incremental(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
-    from .schemas import SILVER_COLUMNS
-    from .streaming.incremental import IncrementalSilver, time_ordered_batches
-
-    merger = IncrementalSilver(spark, _run_folder(spark, "silver_incremental"))
-    for batch_id, batch in enumerate(time_ordered_batches(bronze_messages(spark, base), batches)):
+    merger = incremental.IncrementalSilver(spark, _run_folder(spark, "silver_incremental"))
+    for batch_id, batch in enumerate(incremental.time_ordered_batches(bronze_messages(spark, base), batches)):
         merger.merge_batch(batch, batch_id)
     return merger.table().select(*SILVER_COLUMNS)
 
 
 def player_features_incremental(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
-    from .streaming.incremental import read_player_features, run_backfill
-
     root = _run_folder(spark, "features_incremental")
-    run_backfill(spark, bronze_messages(spark, base), root, batches)
-    return read_player_features(spark, root + "/player_features")
+    incremental.run_backfill(spark, bronze_messages(spark, base), root, batches)
+    return incremental.read_player_features(spark, root + "/player_features")
 
 
 def fact_separation_by_game_refresh(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
-    from .streaming.incremental import read_fact_table, run_backfill
-
     root = _run_folder(spark, "fact_incremental")
-    run_backfill(spark, bronze_messages(spark, base), root, batches)
-    return read_fact_table(spark, root + "/fact")
+    incremental.run_backfill(spark, bronze_messages(spark, base), root, batches)
+    return incremental.read_fact_table(spark, root + "/fact")
 
 
 # -- streaming monitors -------------------------------------------------------------------------
 
 def stream_ingest_rate(spark: SparkSession, base: str) -> DataFrame:
-    from .streaming.monitors import ingest_rate, publish_complete
-
     run = _run_folder(spark, "ingest_rate")
-    publish_complete(ingest_rate(_stream_of_table(spark, base, MESSAGES)), run + "/out",
+    monitors.publish_complete(monitors.ingest_rate(_stream_of_table(spark, base, MESSAGES)), run + "/out",
                      run + "/_checkpoint").awaitTermination()
     return spark.read.parquet(run + "/out")
 
 
 def stream_player_load_windows(spark: SparkSession, base: str) -> DataFrame:
     """Silver is written partitioned by game, then read back as a stream of files."""
-    from .plans.tables import SILVER_SCHEMA, write_silver
-    from .streaming.monitors import player_load_windows, publish_complete
-
     run = _run_folder(spark, "load_windows")
-    write_silver(silver_tracking(spark, base), run + "/silver")
-    stream = spark.readStream.schema(SILVER_SCHEMA).parquet(run + "/silver")
-    publish_complete(player_load_windows(stream), run + "/out", run + "/_checkpoint").awaitTermination()
+    tables.write_silver(silver_tracking(spark, base), run + "/silver")
+    stream = spark.readStream.schema(tables.SILVER_SCHEMA).parquet(run + "/silver")
+    monitors.publish_complete(monitors.player_load_windows(stream), run + "/out", run + "/_checkpoint").awaitTermination()
     return spark.read.parquet(run + "/out")
 
 
 def stream_live_separation(spark: SparkSession, base: str) -> DataFrame:
-    from .streaming.ingest import append_to_table
-    from .streaming.monitors import live_separation
-
     run = _run_folder(spark, "live_separation")
-    q = append_to_table(live_separation(_stream_of_table(spark, base, MESSAGES)), run + "/out", run + "/_checkpoint")
+    q = ingest.append_to_table(monitors.live_separation(_stream_of_table(spark, base, MESSAGES)), run + "/out", run + "/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(run + "/out").drop("ingested_at")
 
 
 def stream_play_close_features(spark: SparkSession, base: str) -> DataFrame:
-    from .plans.tables import SILVER_SCHEMA, write_silver
-    from .streaming.ingest import append_to_table
-    from .streaming.monitors import play_close_features
-
     run = _run_folder(spark, "play_close")
-    write_silver(silver_tracking(spark, base), run + "/silver")
-    stream = spark.readStream.schema(SILVER_SCHEMA).parquet(run + "/silver")
-    q = append_to_table(play_close_features(stream), run + "/out", run + "/_checkpoint")
+    tables.write_silver(silver_tracking(spark, base), run + "/silver")
+    stream = spark.readStream.schema(tables.SILVER_SCHEMA).parquet(run + "/silver")
+    q = ingest.append_to_table(monitors.play_close_features(stream), run + "/out", run + "/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(run + "/out").drop("ingested_at")
 
@@ -481,21 +432,15 @@ def stream_play_close_features(spark: SparkSession, base: str) -> DataFrame:
 # -- play success model ------------------------------------------------------------------------
 
 def _training_rows(spark: SparkSession, base: str) -> DataFrame:
-    from .plans import scoring
-
     return scoring.labelled_features(play_features(spark, base), scoring.play_labels(read_table(spark, base, PLAYS)))
 
 
 def _model_path(spark: SparkSession, base: str, seed: int) -> str:
-    from .session import checkpoint_dir
-
     return f"{checkpoint_dir(spark)}/yardline-models/play_success-{_input_tag(base)}-{seed}"
 
 
 def play_model_training(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Train the forest on labelled plays, save it, and report the training set size."""
-    from .plans import scoring
-
     training = _training_rows(spark, base)
     model = scoring.train(training, seed)
     model.write().overwrite().save(_model_path(spark, base, seed))
@@ -503,14 +448,10 @@ def play_model_training(spark: SparkSession, base: str, seed: int = 42) -> DataF
 
 
 def _model(spark: SparkSession, base: str, seed: int):
-    from .plans import scoring
-
     return scoring.load_or_train(_model_path(spark, base, seed), _training_rows(spark, base), seed)
 
 
 def play_scores(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    from .plans import scoring
-
     return scoring.score(_model(spark, base, seed), play_features(spark, base))
 
 
@@ -519,33 +460,23 @@ def play_scores_preview(spark: SparkSession, base: str, seed: int = 42) -> DataF
 
 
 def confidence_bands(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    from .plans import scoring
-
     return scoring.band_summary(play_scores(spark, base, seed))
 
 
 def play_scores_reference(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
     """Scores from a forest trained on seeded random placeholder labels, as first published."""
-    from .plans import scoring
-
     feats = play_features(spark, base)
     model = scoring.train(scoring.placeholder_labels(feats, seed), seed)
     return scoring.score(model, feats)
 
 
 def play_model_evaluation(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    from .plans import scoring
-
     return scoring.evaluate_by_game(_training_rows(spark, base), seed)
 
 
 def feature_importance(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    from .plans import scoring
-
     return scoring.feature_importance(spark, _model(spark, base, seed))
 
 
 def play_clusters(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    from .plans import scoring
-
     return scoring.play_clusters(play_features(spark, base), seed=seed)

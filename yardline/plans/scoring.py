@@ -83,7 +83,9 @@ def confidence_band(pct: F.Column) -> F.Column:
 def score(model: PipelineModel, play_features: DataFrame) -> DataFrame:
     """Success probability (percent, 2 places) and confidence band per play."""
     scored = model.transform(play_features)
-    pct = F.round(vector_to_array("probability")[1] * 100.0, 2)
+    # A forest trained on label 0 alone has a one-class probability vector:
+    # its probability of label 1 is then 0.
+    pct = F.round(F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)) * 100.0, 2)
     return scored.select("game_id", "play_id", pct.alias("ml_win_probability_pct")).select(
         "game_id", "play_id", "ml_win_probability_pct",
         confidence_band(F.col("ml_win_probability_pct")).alias("confidence"),
@@ -134,7 +136,8 @@ def evaluate_by_game(training: DataFrame, seed: int = 42) -> DataFrame:
         if counts["train_plays"] > 0 and counts["_pos"] > 0 and counts["_neg"] > 0:
             model = train(train_rows, seed)
             scored = model.transform(test_rows).select(
-                vector_to_array("probability")[1].alias("p"), F.col("label").cast("double").alias("label")
+                F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)).alias("p"),
+                F.col("label").cast("double").alias("label"),
             )
             auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label",
                                                 metricName="areaUnderROC").evaluate(scored)
@@ -203,8 +206,11 @@ def play_clusters(play_features: DataFrame, k: int = 6, seed: int = 42, max_roun
     """
     points = standardized(play_features).persist()
     try:
+        n = points.count()
+        if n == 0:
+            return points.select("game_id", "play_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
         assembled = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(points)
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(assembled)
+        model = KMeans(k=min(k, n), seed=seed, maxIter=100, tol=0.0).fit(assembled)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
         for _ in range(max_rounds):
             means = (
