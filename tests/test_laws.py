@@ -222,8 +222,8 @@ def test_scores_and_bands(spark, medium):
     preview = jobs.play_scores_preview(spark, medium).collect()
     assert len(preview) == min(10, len(scores))
     assert set(map(tuple, preview)) <= set(map(tuple, scores))
-    reference = jobs.play_scores_reference(spark, medium).collect()
-    assert len(reference) == plays
+    placeholder = jobs.play_scores_placeholder_labels(spark, medium).collect()
+    assert len(placeholder) == plays
 
 
 def test_a_learnable_label_beats_chance(spark):

@@ -53,9 +53,9 @@ def test_frames_keep_milliseconds_and_games_apart(spark):
             ("B", "p", "cb2", "CB", 1.0, 0.0, 0)]
     out = sorted(r["separation_yards"] for r in _fact(spark, rows))
     assert out == [10.0, 10.0]
-    reference = fact_separation_whole_seconds(_silver(spark, rows)).collect()
+    whole_seconds = fact_separation_whole_seconds(_silver(spark, rows)).collect()
     # Whole seconds and no game in the key: the closest pair over the second, any game.
-    assert [r["separation_yards"] for r in reference] == [1.0]
+    assert [r["separation_yards"] for r in whole_seconds] == [1.0]
 
 
 def test_unknown_distance_ranks_last_and_ties_go_to_smaller_id(spark):

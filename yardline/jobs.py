@@ -108,7 +108,7 @@ def fact_separation_one_game(spark: SparkSession, base: str, game_id: str | None
     return facts.fact_separation(silver_tracking(spark, base), chosen)
 
 
-def fact_separation_reference(spark: SparkSession, base: str) -> DataFrame:
+def fact_separation_whole_seconds(spark: SparkSession, base: str) -> DataFrame:
     return facts.fact_separation_whole_seconds(silver_tracking(spark, base))
 
 
@@ -122,9 +122,9 @@ def matchup_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def matchup_leaderboard_reference(spark: SparkSession, base: str) -> DataFrame:
+def matchup_leaderboard_whole_seconds(spark: SparkSession, base: str) -> DataFrame:
     return matchups.matchup_leaderboard(
-        fact_separation_reference(spark, base), dim_player(spark, base), dim_play(spark, base)
+        fact_separation_whole_seconds(spark, base), dim_player(spark, base), dim_play(spark, base)
     )
 
 
@@ -463,7 +463,7 @@ def confidence_bands(spark: SparkSession, base: str, seed: int = 42) -> DataFram
     return scoring.band_summary(play_scores(spark, base, seed))
 
 
-def play_scores_reference(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
+def play_scores_placeholder_labels(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
     """Scores from a forest trained on seeded random placeholder labels, as first published."""
     feats = play_features(spark, base)
     model = scoring.train(scoring.placeholder_labels(feats, seed), seed)

@@ -337,7 +337,7 @@ def game_conditions_speed(silver: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports SQL can state exactly.
+# Equivalent SQL (DuckDB) for the reports SQL can state exactly.
 _AVG2 = sql_round_half_up("avg(separation_yards)", 2)
 _SPEED2 = sql_round_half_up("avg(speed_mph)", 2)
 _MS = "epoch_ms"

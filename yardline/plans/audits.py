@@ -153,7 +153,7 @@ def rescued_field_counts(bronze_files: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the broker audits.
+# Equivalent SQL (DuckDB) for the broker audits.
 KAFKA_OFFSET_AUDIT_SQL = (
     "SELECT topic, \"partition\", count(*) AS records, min(\"offset\") AS min_offset, max(\"offset\") AS "
     "max_offset, count(CASE WHEN step > 1 THEN 1 END) AS gaps, max(\"offset\") - min(\"offset\") + 1 - count(*) "

@@ -105,7 +105,7 @@ def key_conflicts(games: DataFrame, plays: DataFrame, players: DataFrame) -> Dat
     )
 
 
-# Reference SQL (DuckDB) over the sheets.
+# Equivalent SQL (DuckDB) over the sheets.
 
 
 def _sql_int(col: str) -> str:

@@ -94,7 +94,7 @@ def receiver_defender_pairs(silver: DataFrame) -> DataFrame:
     return frame_pairs(silver, FRAME_KEYS, "position", RECEIVER, DEFENDER)
 
 
-# Reference SQL (DuckDB): every pair in a frame, then the nearest per receiver.
+# Equivalent SQL (DuckDB): every pair in a frame, then the nearest per receiver.
 PAIRS_CTE = (
     ", pairs AS (SELECT r.game_id, r.play_id, r.\"timestamp\", r.player_id AS receiver_id, "
     "d.player_id AS defender_id, sqrt(pow(r.x_coord - d.x_coord, 2) + pow(r.y_coord - d.y_coord, 2)) "
@@ -111,7 +111,7 @@ FACT_CTE = (
 )
 FRAME_PAIRS_SQL = SILVER_CTE + PAIRS_CTE + " SELECT * FROM pairs"
 FACT_SEPARATION_SQL = SILVER_CTE + FACT_CTE + " SELECT * FROM fact"
-FACT_SEPARATION_REFERENCE_SQL = (
+FACT_SEPARATION_WHOLE_SECONDS_SQL = (
     SILVER_CTE
     + ", secs AS (SELECT *, date_trunc('second', \"timestamp\") AS sec FROM silver), "
     "rpairs AS (SELECT r.game_id, r.play_id, r.sec, r.player_id AS receiver_id, d.player_id AS defender_id, "

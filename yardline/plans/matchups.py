@@ -112,7 +112,7 @@ def separation_by_play_attribute(fact: DataFrame, plays: DataFrame, attribute, n
     )
 
 
-# Reference SQL (DuckDB) for the matchup products.
+# Equivalent SQL (DuckDB) for the matchup products.
 _STAR_CTE = (
     SILVER_CTE + FACT_CTE
     + ", dim_player AS (" + DIM_PLAYER_SQL + "), dim_play AS (" + DIM_PLAY_SQL + "), "

@@ -97,7 +97,7 @@ def duplicate_samples(bronze: DataFrame) -> DataFrame:
     return copies_report(bronze, SAMPLE_KEY, compared, MESSAGE_ORDER, ["partition", "offset"])
 
 
-# Reference SQL (DuckDB) over the raw tables, stating what the silver jobs
+# Equivalent SQL (DuckDB) over the raw tables, stating what the silver jobs
 # return.  The decoding follows the same typing rules as the Spark decoder;
 # bare NaN tokens, which DuckDB's JSON reader rejects, are first rewritten to
 # a marker string.
