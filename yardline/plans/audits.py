@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.payload import is_json_object, parse_record, typed_fields
@@ -101,9 +101,11 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
     """Per landed file: line counts, blank, corrupt and distinct lines, and re-deliveries.
 
     A file re-delivers another when their multisets of lines are equal.  Each
-    file gets a content fingerprint (sorted line hashes with counts, hashed
-    again); files are then grouped by fingerprint, a small table of one row per
-    file, and compared with the earliest file of the group.
+    file's content is fingerprinted by two sums of independent 64-bit line
+    hashes (one term per line copy): equal multisets give equal sums, and the
+    sums are plain aggregates, so a file of any size is combined map-side
+    without gathering its lines.  The earliest file of each fingerprint is a
+    minimum, joined back to the files.
     """
     blank = F.btrim(F.col("line"), F.lit(" \t\r\n")) == ""
     per_line = lines.select(
@@ -117,37 +119,33 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
         F.max(F.col("blank").cast("int")).alias("blank"),
         F.max(F.col("corrupt").cast("int")).alias("corrupt"),
     )
+    exact = "decimal(38,0)"
     files = counted.groupBy("source_file").agg(
         F.min("arrived_at").alias("arrived_at"),
-        F.sum("n").alias("lines"),
-        F.sum(F.col("n") * F.col("blank")).alias("blank_lines"),
-        F.sum(F.col("n") * F.col("corrupt")).alias("corrupt_lines"),
+        F.sum("n").cast("bigint").alias("lines"),
+        F.sum(F.col("n") * F.col("blank")).cast("bigint").alias("blank_lines"),
+        F.sum(F.col("n") * F.col("corrupt")).cast("bigint").alias("corrupt_lines"),
         F.count(F.lit(1)).alias("distinct_lines"),
-        F.sha2(
-            F.concat_ws(",", F.array_sort(F.collect_list(F.concat_ws(":", F.sha2(F.col("line"), 256),
-                                                                   F.col("n").cast("string"))))),
-            256,
-        ).alias("_content"),
+        F.sum(F.xxhash64(F.lit("a"), "line").cast(exact) * F.col("n")).alias("_h1"),
+        F.sum(F.xxhash64(F.lit("b"), "line").cast(exact) * F.col("n")).alias("_h2"),
     )
-    w = Window.partitionBy("_content").orderBy("arrived_at", "source_file")
-    first = files.withColumn("_first_file", F.first("source_file").over(w)).withColumn(
-        "_first_at", F.first("arrived_at").over(w)
+    firsts = files.groupBy("_h1", "_h2", "lines").agg(
+        F.min(F.struct("arrived_at", "source_file")).alias("_first")
     )
-    return first.select(
-        "source_file", "arrived_at",
-        F.col("lines").cast("bigint").alias("lines"),
-        F.col("blank_lines").cast("bigint").alias("blank_lines"),
-        F.col("corrupt_lines").cast("bigint").alias("corrupt_lines"),
-        "distinct_lines",
-        F.when(F.col("_first_at") < F.col("arrived_at"), F.col("_first_file")).alias("duplicate_of"),
+    return files.join(firsts, ["_h1", "_h2", "lines"]).select(
+        "source_file", "arrived_at", "lines", "blank_lines", "corrupt_lines", "distinct_lines",
+        F.when(F.col("_first.arrived_at") < F.col("arrived_at"), F.col("_first.source_file")).alias("duplicate_of"),
     )
 
 
 def rescued_field_counts(bronze_files: DataFrame) -> DataFrame:
-    """How often each field name was rescued, in how many lines and files."""
-    keys = bronze_files.where(F.col("_rescued_data").isNotNull()).select(
-        "source_file", F.explode(F.json_object_keys("_rescued_data")).alias("field")
-    )
+    """How often each field name was rescued, in how many lines and files.
+
+    Lines with nothing rescued have a null object and explode to no rows.  (A
+    filter on the column would be pushed below the decoding and inline one JSON
+    parse per field into it.)
+    """
+    keys = bronze_files.select("source_file", F.explode(F.json_object_keys("_rescued_data")).alias("field"))
     return keys.groupBy("field").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file").alias("files")
     )
