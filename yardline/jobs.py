@@ -54,15 +54,20 @@ def silver_tracking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silver_tracking_files(spark: SparkSession, base: str) -> DataFrame:
-    return silver.silver_from_files(bronze_files(spark, base))
+    """The file route's silver table, written partitioned by game in its own folder."""
+    return _written(spark, "files_silver_tracking", silver.silver_from_files(bronze_files(spark, base)),
+                    ["game_id"], stamp="silver_processed_at")
 
 
 def silver_tracking_merged(spark: SparkSession, base: str) -> DataFrame:
-    return silver.silver_merged(bronze_messages(spark, base), bronze_files(spark, base))
+    """One silver table from both routes, written partitioned by game."""
+    merged = silver.silver_merged(bronze_messages(spark, base), bronze_files(spark, base))
+    return _written(spark, "merged_silver_tracking", merged, ["game_id"], stamp="silver_processed_at")
 
 
 def quarantine_tracking(spark: SparkSession, base: str) -> DataFrame:
-    return silver.quarantine(bronze_messages(spark, base))
+    """Samples removed by the drop rules, written as a table beside silver."""
+    return _written(spark, "quarantine_tracking", silver.quarantine(bronze_messages(spark, base)), ["game_id"])
 
 
 def dedup_tracking(spark: SparkSession, base: str) -> DataFrame:
@@ -247,11 +252,13 @@ def play_trajectory(spark: SparkSession, base: str) -> DataFrame:
 
 
 def player_features_files(spark: SparkSession, base: str) -> DataFrame:
-    return features.player_features(silver_tracking_files(spark, base))
+    """Player features of the file route, written to that route's own gold folder."""
+    return _written(spark, "files_gold_player_features", features.player_features(silver_tracking_files(spark, base)))
 
 
 def play_trajectory_files(spark: SparkSession, base: str) -> DataFrame:
-    return features.play_trajectory(silver_tracking_files(spark, base))
+    """Play trajectories of the file route, written to that route's own gold folder."""
+    return _written(spark, "files_gold_play_trajectory", features.play_trajectory(silver_tracking_files(spark, base)))
 
 
 def play_features(spark: SparkSession, base: str) -> DataFrame:
@@ -265,6 +272,22 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/yardline-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None,
+             stamp: str | None = None) -> DataFrame:
+    """Write a product as a table under the shared folder and return it read back.
+
+    ``stamp`` names an audit column stamped with the write time; it is kept in
+    the table and left out of the returned rows.  The read uses the written
+    schema, so partition folders keep their text values.
+    """
+    path = _run_folder(spark, name)
+    out = df.withColumn(stamp, F.current_timestamp()) if stamp else df
+    if partition_by:
+        out = out.repartition(*partition_by, *[c for c in ("play_id",) if c in df.columns and c not in partition_by])
+    tables.write_table(out, path, partition_by or ())
+    return spark.read.schema(out.schema).parquet(path).select(*df.columns)
+
+
 def _input_tag(base: str) -> str:
     return hashlib.md5(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
@@ -452,7 +475,8 @@ def _model(spark: SparkSession, base: str, seed: int):
 
 
 def play_scores(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    return scoring.score(_model(spark, base, seed), play_features(spark, base))
+    """Scores from the saved model (trained first if none is saved), written as the scored table."""
+    return _written(spark, "play_scores", scoring.score(_model(spark, base, seed), play_features(spark, base)))
 
 
 def play_scores_preview(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:

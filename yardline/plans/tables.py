@@ -28,6 +28,7 @@ TABLE_NAMES = {
     "dim_player": "gold_dim_player",
     "fact": "gold_fact_separation",
     "quality": "quality_rule_failures",
+    "quarantine": "quarantine_tracking",
     "silver_dim_game": "silver_dim_game",
     "silver_dim_play": "silver_dim_play",
     "silver_dim_player": "silver_dim_player",
@@ -104,6 +105,7 @@ def full_refresh(spark: SparkSession, records: DataFrame, games: DataFrame, play
     bronze = spark.read.parquet(layout.path("bronze")).drop("ingested_at")
 
     write_silver(silver.silver_from_messages(bronze).withColumn("ingested_at", now), layout.path("silver"))
+    write_table(silver.quarantine(bronze).repartition("game_id", "play_id"), layout.path("quarantine"), ["game_id"])
     silver_rows = read_silver(spark, layout.path("silver"))
 
     write_table(features.player_features(silver_rows), layout.path("player_features"))
