@@ -107,9 +107,16 @@ def fact_separation(spark: SparkSession, base: str) -> DataFrame:
     return facts.fact_separation(silver_tracking(spark, base), spark.conf.get("yardline.game_id", None))
 
 
+STUDY_GAME_SETTING = "yardline.study.game_id"
+
+
 def fact_separation_one_game(spark: SparkSession, base: str, game_id: str | None = None) -> DataFrame:
-    """One game's facts; the game comes from the argument or ``yardline.game_id``."""
-    chosen = game_id or spark.conf.get("yardline.game_id", facts.ALL_GAMES)
+    """One game's facts, to refresh or study a single game.
+
+    The game comes from the argument, else from the session setting
+    ``yardline.study.game_id``; ``'TODOS'`` (or neither) keeps all games.
+    """
+    chosen = game_id or spark.conf.get(STUDY_GAME_SETTING, facts.ALL_GAMES)
     return facts.fact_separation(silver_tracking(spark, base), chosen)
 
 
