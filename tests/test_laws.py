@@ -291,3 +291,42 @@ def test_fewer_plays_than_clusters(spark):
     feats = _feature_rows(spark, [("g", f"p{i}", float(i), 1.0, 0.0, 0.0, 1.0, -1.0) for i in range(3)])
     out = scoring.play_clusters(feats).collect()
     assert len(out) == 3 and all(r["distance"] == 0.0 for r in out)
+
+
+def test_one_game_fact_prunes_silver_partitions(spark, small, scratch):
+    from yardline.plans import facts, tables
+
+    path = scratch + "/silver"
+    tables.write_silver(jobs.silver_tracking(spark, small), path)
+    silver_table = tables.read_silver(spark, path)
+    game = silver_table.select("game_id").where("game_id IS NOT NULL").first()[0]
+    df = facts.fact_separation(silver_table, game)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(game_id" in plan and game in plan
+    assert {r["game_id"] for r in df.collect()} <= {game}
+
+
+def test_player_speed_bands_match_brute_force(spark, small):
+    from yardline.plans.analytics import SPEED_BANDS
+
+    rows = jobs.silver_tracking(spark, small).where("timestamp IS NOT NULL").collect()
+    by_play = {}
+    for r in rows:
+        by_play.setdefault((r["game_id"], r["play_id"], r["player_id"]), []).append(r)
+    expected = {}
+    for (game, _play, player), samples in by_play.items():
+        samples.sort(key=lambda r: r["timestamp"])
+        acc = expected.setdefault((player, game), {"samples": 0, **{b: [0, 0] for b, _ in SPEED_BANDS}})
+        for i, r in enumerate(samples):
+            band = [b for b, low in SPEED_BANDS if r["speed_mph"] >= low][-1]
+            acc["samples"] += 1
+            acc[band][0] += 1
+            if i + 1 < len(samples):
+                acc[band][1] += round((samples[i + 1]["timestamp"] - r["timestamp"]).total_seconds() * 1000)
+    got = {(r["player_id"], r["game_id"]): r for r in jobs.player_speed_bands(spark, small).collect()}
+    assert set(got) == set(expected)
+    for key, acc in expected.items():
+        row = got[key]
+        assert row["samples"] == acc["samples"]
+        for b, _ in SPEED_BANDS:
+            assert (row[f"{b}_samples"], row[f"{b}_ms"]) == tuple(acc[b])

@@ -212,6 +212,10 @@ def player_distance_covered(spark: SparkSession, base: str) -> DataFrame:
     return analytics.player_distance_covered(silver_tracking(spark, base))
 
 
+def player_speed_bands(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.player_speed_bands(silver_tracking(spark, base))
+
+
 def play_duration_summary(spark: SparkSession, base: str) -> DataFrame:
     return analytics.play_duration_summary(silver_tracking(spark, base))
 

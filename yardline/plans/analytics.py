@@ -432,3 +432,32 @@ GAME_CONDITIONS_SPEED_SQL = (
     "AS max_speed_mph FROM silver s JOIN (SELECT DISTINCT game_id, turf_type, weather_conditions FROM dim_game) c "
     "ON s.game_id = c.game_id WHERE s.play_status = 'ACTIVO' GROUP BY ALL"
 )
+
+
+# Speed bands in miles per hour (lower bounds): walking, jogging, running, sprinting.
+SPEED_BANDS = [("walk", 0.0), ("jog", 4.0), ("run", 10.0), ("sprint", 16.0)]
+
+
+def player_speed_bands(silver: DataFrame) -> DataFrame:
+    """Time and samples per speed band for each player and game.
+
+    Each step between consecutive samples of a player within a play lasts
+    until the next sample and is credited to the band of its starting speed
+    (``lead`` over (game, play, player) ordered by time, then one grouped
+    aggregation).  The last sample of a play adds no time.
+    """
+    w = Window.partitionBy("game_id", "play_id", "player_id").orderBy("timestamp")
+    band = None
+    for name, low in reversed(SPEED_BANDS):
+        cond = F.col("speed_mph") >= low
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    steps = silver.where(F.col("timestamp").isNotNull()).select(
+        "player_id", "game_id", band.alias("band"),
+        (_millis(F.lead("timestamp").over(w)) - _millis(F.col("timestamp"))).alias("step_ms"),
+    )
+    aggs = []
+    for name, _ in SPEED_BANDS:
+        aggs.append(F.count_if(F.col("band") == name).alias(f"{name}_samples"))
+        aggs.append(F.coalesce(F.sum(F.when(F.col("band") == name, F.col("step_ms"))), F.lit(0)).cast("bigint")
+                    .alias(f"{name}_ms"))
+    return steps.groupBy("player_id", "game_id").agg(F.count(F.lit(1)).alias("samples"), *aggs)
