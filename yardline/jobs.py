@@ -5,8 +5,11 @@ Each function takes a ``SparkSession`` and the folder holding the input tables
 ``player_roster``, one Parquet table each) and returns the product as a lazy
 DataFrame.  They compose the plan functions; nothing is computed until the
 caller acts on the result.  Products that are tables in the refresh (silver,
-features, dimensions, fact) are recomputed from the raw inputs here; the
-``refresh`` module writes them once and reads them back instead.
+features, dimensions, fact) are recomputed from the raw inputs here;
+``plans.tables.full_refresh`` writes them once and reads them back instead.
+Products whose job is to maintain a table (streams, incremental merges, the
+scored table, the file route's tables) write it under the shared
+``spark.checkpoint.dir`` and return what they wrote.
 
 Clock stamps (``feature_timestamp`` ...) are part of the written tables; the
 products returned here leave them out unless they are named columns.
@@ -14,12 +17,12 @@ products returned here leave them out unless they are named columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 import hashlib
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from .plans import analytics, audits, dimensions, facts, features, matchups, scoring, silver, tables
 from .schemas import PAYLOAD_COLUMNS, SILVER_COLUMNS
 from .session import checkpoint_dir
