@@ -70,3 +70,24 @@ def test_live_separation_matches_fact_for_closed_frames(spark, small):
     live = {tuple(r) for r in jobs.stream_live_separation(spark, small).collect()}
     fact = {tuple(r) for r in jobs.fact_separation(spark, small).collect()}
     assert live and len(live - fact) <= len(live) * 0.05
+
+
+def test_incremental_silver_stream_restarts_and_replays(spark, small, scratch):
+    from collections import Counter
+
+    from yardline.streaming.incremental import IncrementalSilver, start_stream, time_ordered_batches
+
+    bronze = jobs.bronze_messages(spark, small)
+    feed = os.path.join(scratch, "bronze")
+    root = os.path.join(scratch, "tables")
+    chk = os.path.join(scratch, "chk")
+    for part in time_ordered_batches(bronze, 2):
+        part.write.mode("append").parquet(feed)  # a new bronze append
+        stream = spark.readStream.schema(bronze.schema).parquet(feed)
+        start_stream(stream, root, chk).awaitTermination()  # restarts from the checkpoint
+    merger = IncrementalSilver(spark, root)
+    first = Counter(map(tuple, merger.table().collect()))
+    # Replaying the first batch changes nothing.
+    merger.merge_batch(time_ordered_batches(bronze, 2)[0], 0)
+    assert Counter(map(tuple, merger.table().collect())) == first
+    assert first == Counter(map(tuple, jobs.silver_tracking(spark, small).collect()))
