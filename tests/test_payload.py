@@ -94,3 +94,11 @@ def test_clean_line_rescues_nothing(spark):
     lines = spark.createDataFrame([("f", json.dumps(BASE))], "source_file string, line string").withColumn(
         "arrived_at", F.current_timestamp())
     assert decode_lines(lines).first()["_rescued_data"] is None
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    # A made-up line repeating two keys.
+    lines = spark.createDataFrame([("f", '{"game_id": "a", "game_id": "b", "fw": 1, "fw": 2}')],
+                                  "source_file string, line string").withColumn("arrived_at", F.current_timestamp())
+    row = decode_lines(lines).first()
+    assert row["game_id"] == "b" and json.loads(row["_rescued_data"]) == {"fw": 2}

@@ -86,6 +86,16 @@ def typed_fields(parsed: Column, text: Column, fields: list[tuple[str, str]], br
     return out
 
 
+def allow_repeated_keys(spark) -> None:
+    """Let a repeated JSON key keep its last value when members are parsed into a map.
+
+    Typed parsing already keeps the last value; without this setting a single
+    payload with a repeated key would fail the whole job when parsed into a
+    map.  Functions that parse members call it on their session.
+    """
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+
+
 def parse_members(text: Column) -> Column:
     """Every member of a JSON object with its original value (null if not an object).
 

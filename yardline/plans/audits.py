@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payload import is_json_object, parse_record, typed_fields
+from ..functions.payload import allow_repeated_keys, is_json_object, parse_record, typed_fields
 from ..schemas import PAYLOAD_FIELDS
 
 
 def malformed_messages(records: DataFrame) -> DataFrame:
     """Records whose payload cannot be decoded: null, empty, or not one JSON object."""
+    allow_repeated_keys(records.sparkSession)
     text = F.col("value").cast("string")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
@@ -107,6 +108,7 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
     without gathering its lines.  The earliest file of each fingerprint is a
     minimum, joined back to the files.
     """
+    allow_repeated_keys(lines.sparkSession)
     blank = F.btrim(F.col("line"), F.lit(" \t\r\n")) == ""
     per_line = lines.select(
         "source_file", "arrived_at", "line",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.payload import (
+    allow_repeated_keys,
     is_json_object,
     misfit_names,
     parse_members,
@@ -29,6 +30,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     the fields outside the schema and those whose value did not fit its type.
     ``corrupt_line`` holds a line that is not one complete JSON object.
     """
+    allow_repeated_keys(lines.sparkSession)
     text = F.col("line")
     # Two parses per line, each selected once: the typed record, and the map of
     # all members with their original JSON values (for rescue and validity).
