@@ -18,7 +18,10 @@ from ..operators.quality import TRACKING_RULES, apply_drop_rules, failed_rules,
 from ..schemas import PAYLOAD_COLUMNS, PAYLOAD_FIELDS, SAMPLE_KEY
 
 MESSAGE_ORDER = ["kafka_timestamp", "partition", "offset"]
-FILE_ORDER = ["arrived_at", "source_file"]
+# Landed copies are ordered by arrival and file; copies inside one file are
+# then ordered by their values, so a rerun keeps the same copy.
+FILE_ORDER = ["arrived_at", "source_file", "play_status", "player_name", "position", "team", "x_coord", "y_coord",
+              "speed_mph", "acceleration_m_s2", "heart_rate_bpm", "stamina_pct"]
 
 
 def convert(samples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +79,7 @@ def silver_merged(bronze: DataFrame, bronze_files: DataFrame) -> DataFrame:
         F.lit("files").alias("route"),
     )
     union = msgs.unionByName(files)
-    chosen = keep_first(union, SAMPLE_KEY, ["_route_rank", "_t", "_p", "_o", "_f"])
+    chosen = keep_first(union, SAMPLE_KEY, ["_route_rank", "_t", "_p", "_o", "_f", *FILE_ORDER[2:]])
     return apply_drop_rules(convert(chosen, keep=["route"]), TRACKING_RULES)
 
 
@@ -130,6 +133,13 @@ def _sql_field(field: str, kind: str) -> str:
     return _sql_integral(field, "INTEGER" if kind == "int" else "BIGINT")
 
 
+def sql_exact_mean_rounded(expr: str, places: int) -> str:
+    """Mean over exact decimals (one division), rounded half up, as the Spark jobs compute it."""
+    return sql_round_half_up(
+        f"CAST(sum(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 12))) / count({expr}) AS DOUBLE)", places
+    )
+
+
 def sql_round_half_up(expr: str, places: int) -> str:
     """Half-up rounding on the shortest decimal form of a double, as Spark's round does."""
     return (
@@ -159,6 +169,34 @@ SILVER_CTE = (
 
 SILVER_TRACKING_SQL = SILVER_CTE + " SELECT * FROM silver"
 
+_FILE_FIELDS_SQL = ", ".join(_sql_field(n, k) for n, k in PAYLOAD_FIELDS)
+_FILE_TIES_SQL = ", ".join(c + " NULLS FIRST" for c in FILE_ORDER[2:])
+_CONVERT_SQL = (
+    "game_id, play_id, play_status, player_id, player_name, position, team, x_coord, y_coord, speed_mph, "
+    + sql_round_half_up("acceleration_m_s2", 2) + " AS acceleration_m_s2, heart_rate_bpm, stamina_pct, "
+    "make_timestamp(\"timestamp\" * 1000) AS \"timestamp\""
+)
+_VALID_SQL = "speed_mph >= 0.0 AND speed_mph <= 30.0 AND NOT isnan(speed_mph) AND heart_rate_bpm IS NOT NULL"
+FILES_BRONZE_CTE = (
+    "lines AS (SELECT source_file, arrived_at, regexp_replace(line, ':\\s*NaN\\s*([,}])', "
+    "':\"__bare_nan__\"\\1', 'g') AS raw FROM landing_lines WHERE trim(line, ' \t\r\n') <> ''), "
+    "lines_json AS (SELECT *, CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS j FROM lines), "
+    "bronze_files AS (SELECT " + _FILE_FIELDS_SQL + ", source_file, arrived_at FROM lines_json)"
+)
+SILVER_TRACKING_FILES_SQL = (
+    "WITH " + FILES_BRONZE_CTE + ", firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id, "
+    "play_id, player_id, \"timestamp\" ORDER BY arrived_at, source_file, " + _FILE_TIES_SQL + ") AS rn "
+    "FROM bronze_files) WHERE rn = 1) SELECT " + _CONVERT_SQL + ", source_file FROM firsts WHERE " + _VALID_SQL
+)
+SILVER_TRACKING_MERGED_SQL = (
+    SILVER_CTE + ", " + FILES_BRONZE_CTE + ", both_routes AS (SELECT " + ", ".join(PAYLOAD_COLUMNS)
+    + ", 0 AS route_rank, kafka_timestamp AS t, \"partition\" AS p, \"offset\" AS o, NULL AS f, 'messages' AS "
+    "route FROM bronze UNION ALL SELECT " + ", ".join(PAYLOAD_COLUMNS) + ", 1, arrived_at, NULL, NULL, "
+    "source_file, 'files' FROM bronze_files), firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "
+    "game_id, play_id, player_id, \"timestamp\" ORDER BY route_rank, t, p, o, f, " + _FILE_TIES_SQL
+    + ") AS rn FROM both_routes) WHERE rn = 1) SELECT " + _CONVERT_SQL + ", route FROM firsts WHERE " + _VALID_SQL
+)
+
 QUARANTINE_TRACKING_SQL = (
     SILVER_CTE
     + ", flagged AS (SELECT *, list_sort(list_filter(["
