@@ -17,7 +17,7 @@ from ..operators.proximity import planar_distance
 from ..operators.ranking import broadcast_if_small, top_k_per_group
 from .dimensions import DIM_GAME_SQL, DIM_PLAY_SQL, DIM_PLAYER_SQL
 from .facts import FACT_CTE
-from .silver import SILVER_CTE, sql_round_half_up
+from .silver import SILVER_CTE, sql_exact_mean_rounded, sql_round_half_up
 
 LIVE = "ACTIVO"
 HUDDLE = "HUDDLE"
@@ -339,7 +339,7 @@ def game_conditions_speed(silver: DataFrame, games: DataFrame) -> DataFrame:
 
 # Equivalent SQL (DuckDB) for the reports SQL can state exactly.
 _AVG2 = sql_round_half_up("avg(separation_yards)", 2)
-_SPEED2 = sql_round_half_up("avg(speed_mph)", 2)
+_SPEED2 = sql_exact_mean_rounded("speed_mph", 2)
 _MS = "epoch_ms"
 
 RECEIVER_SEPARATION_PROFILE_SQL = (
@@ -391,8 +391,8 @@ SENSOR_GAPS_SQL = (
     "WHERE epoch_ms(gap_end) - epoch_ms(gap_start) > 1500"
 )
 PLAYER_DISTANCE_COVERED_SQL = (
-    SILVER_CTE + ", steps AS (SELECT game_id, player_id, sqrt(pow(x_coord - lag(x_coord) OVER w, 2) + "
-    "pow(y_coord - lag(y_coord) OVER w, 2)) AS step, play_status = 'ACTIVO' AND lag(play_status) OVER w = 'ACTIVO' "
+    SILVER_CTE + ", steps AS (SELECT game_id, player_id, sqrt((x_coord - lag(x_coord) OVER w) * (x_coord - lag(x_coord) OVER w) + "
+    "(y_coord - lag(y_coord) OVER w) * (y_coord - lag(y_coord) OVER w)) AS step, play_status = 'ACTIVO' AND lag(play_status) OVER w = 'ACTIVO' "
     "AS live FROM silver WHERE x_coord IS NOT NULL AND y_coord IS NOT NULL WINDOW w AS (PARTITION BY game_id, "
     "play_id, player_id ORDER BY \"timestamp\")) SELECT player_id, game_id, count(*) AS samples, "
     "coalesce(sum(step), 0.0) AS distance_yards, coalesce(sum(CASE WHEN live THEN step END), 0.0) AS "

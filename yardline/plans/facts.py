@@ -97,7 +97,7 @@ def receiver_defender_pairs(silver: DataFrame) -> DataFrame:
 # Equivalent SQL (DuckDB): every pair in a frame, then the nearest per receiver.
 PAIRS_CTE = (
     ", pairs AS (SELECT r.game_id, r.play_id, r.\"timestamp\", r.player_id AS receiver_id, "
-    "d.player_id AS defender_id, sqrt(pow(r.x_coord - d.x_coord, 2) + pow(r.y_coord - d.y_coord, 2)) "
+    "d.player_id AS defender_id, sqrt((r.x_coord - d.x_coord) * (r.x_coord - d.x_coord) + (r.y_coord - d.y_coord) * (r.y_coord - d.y_coord)) "
     "AS distance_yards FROM silver r JOIN silver d ON r.game_id = d.game_id AND r.play_id = d.play_id "
     "AND r.\"timestamp\" = d.\"timestamp\" WHERE r.position = 'WR' AND d.position = 'CB')"
 )
@@ -115,7 +115,7 @@ FACT_SEPARATION_WHOLE_SECONDS_SQL = (
     SILVER_CTE
     + ", secs AS (SELECT *, date_trunc('second', \"timestamp\") AS sec FROM silver), "
     "rpairs AS (SELECT r.game_id, r.play_id, r.sec, r.player_id AS receiver_id, d.player_id AS defender_id, "
-    "d.game_id AS defender_game, sqrt(pow(r.x_coord - d.x_coord, 2) + pow(r.y_coord - d.y_coord, 2)) AS dist "
+    "d.game_id AS defender_game, sqrt((r.x_coord - d.x_coord) * (r.x_coord - d.x_coord) + (r.y_coord - d.y_coord) * (r.y_coord - d.y_coord)) AS dist "
     "FROM secs r JOIN secs d ON r.play_id = d.play_id AND r.sec = d.sec "
     "WHERE r.position = 'WR' AND d.position = 'CB') "
     "SELECT game_id, play_id, sec AS \"timestamp\", dist AS separation_yards, md5(game_id) AS game_sk, "
