@@ -461,3 +461,25 @@ def player_speed_bands(silver: DataFrame) -> DataFrame:
         aggs.append(F.coalesce(F.sum(F.when(F.col("band") == name, F.col("step_ms"))), F.lit(0)).cast("bigint")
                     .alias(f"{name}_ms"))
     return steps.groupBy("player_id", "game_id").agg(F.count(F.lit(1)).alias("samples"), *aggs)
+
+FRAME_ALIGNMENT_SQL = (
+    SILVER_CTE + ", per_ts AS (SELECT game_id, play_id, \"timestamp\", count(*) AS n, min(player_id) AS player_id "
+    "FROM silver GROUP BY ALL), around AS (SELECT *, epoch_ms(\"timestamp\") - epoch_ms(lag(\"timestamp\") OVER w) "
+    "AS before, epoch_ms(lead(\"timestamp\") OVER w) - epoch_ms(\"timestamp\") AS after FROM per_ts WINDOW w AS "
+    "(PARTITION BY game_id, play_id ORDER BY \"timestamp\" NULLS FIRST)) SELECT game_id, play_id, player_id, "
+    "\"timestamp\", CASE WHEN before IS NULL THEN after WHEN after IS NULL THEN before ELSE least(before, after) END "
+    "AS gap_ms FROM around WHERE n = 1"
+)
+PLAYER_SPEED_BANDS_SQL = (
+    SILVER_CTE + ", steps AS (SELECT player_id, game_id, CASE WHEN speed_mph >= 16.0 THEN 'sprint' WHEN "
+    "speed_mph >= 10.0 THEN 'run' WHEN speed_mph >= 4.0 THEN 'jog' WHEN speed_mph >= 0.0 THEN 'walk' END AS band, "
+    "epoch_ms(lead(\"timestamp\") OVER (PARTITION BY game_id, play_id, player_id ORDER BY \"timestamp\")) - "
+    "epoch_ms(\"timestamp\") AS step_ms FROM silver WHERE \"timestamp\" IS NOT NULL) SELECT player_id, game_id, "
+    "count(*) AS samples, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE band = '{b}') AS {b}_samples, "
+        f"CAST(coalesce(sum(step_ms) FILTER (WHERE band = '{b}'), 0) AS BIGINT) AS {b}_ms"
+        for b, _ in SPEED_BANDS
+    )
+    + " FROM steps GROUP BY ALL"
+)

@@ -167,3 +167,24 @@ DUPLICATE_MESSAGES_SQL = (
     "min(\"timestamp\") AS first_time, max(\"timestamp\") AS last_time FROM tracking_messages "
     "WHERE value IS NOT NULL GROUP BY key, value HAVING count(*) > 1"
 )
+
+_RAW_JSON_SQL = (
+    "regexp_replace(decode(value), ':\\s*NaN\\s*([,}])', ':\"__bare_nan__\"\\1', 'g')"
+)
+MALFORMED_MESSAGES_SQL = (
+    "SELECT \"partition\", \"offset\", CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 "
+    "THEN 'empty' ELSE 'not_json' END AS reason, \"timestamp\" AS broker_time, decode(key) AS key_text "
+    "FROM tracking_messages WHERE value IS NULL OR octet_length(value) = 0 OR NOT CASE WHEN json_valid("
+    + _RAW_JSON_SQL + ") THEN json_type(" + _RAW_JSON_SQL + ") = 'OBJECT' ELSE false END"
+)
+LATE_ARRIVALS_SQL = (
+    "WITH m AS (SELECT \"partition\", \"offset\", \"timestamp\" AS broker_time, CASE WHEN json_valid(raw) "
+    "THEN CASE WHEN json_type(raw) = 'OBJECT' THEN raw END END AS j FROM (SELECT *, " + _RAW_JSON_SQL + " AS raw FROM "
+    "tracking_messages)), d AS (SELECT \"partition\", \"offset\", broker_time, CASE WHEN json_type(j, "
+    "'$.game_id') = 'VARCHAR' THEN json_extract_string(j, '$.game_id') END AS game_id, CASE WHEN json_type(j, "
+    "'$.player_id') = 'VARCHAR' THEN json_extract_string(j, '$.player_id') END AS player_id, CASE WHEN "
+    "json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.timestamp') AS "
+    "BIGINT) END AS ts FROM m) SELECT \"partition\", \"offset\", game_id, player_id, make_timestamp(ts * 1000) "
+    "AS event_time, broker_time, epoch_ms(broker_time) - ts AS lag_ms FROM d WHERE ts IS NOT NULL AND "
+    "epoch_ms(broker_time) - ts > 300000"
+)

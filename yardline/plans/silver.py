@@ -154,7 +154,7 @@ SILVER_CTE = (
     "WITH msg AS (SELECT \"partition\", \"offset\", \"timestamp\" AS kafka_timestamp, \"topic\", "
     "regexp_replace(decode(value), ':\\s*NaN\\s*([,}])', ':\"__bare_nan__\"\\1', 'g') AS raw "
     "FROM tracking_messages), "
-    "msg_json AS (SELECT *, CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS j FROM msg), "
+    "msg_json AS (SELECT *, CASE WHEN json_valid(raw) THEN CASE WHEN json_type(raw) = 'OBJECT' THEN raw END END AS j FROM msg), "
     "bronze AS (SELECT "
     + ", ".join(_sql_field(n, k) for n, k in PAYLOAD_FIELDS)
     + ", kafka_timestamp, \"topic\", \"partition\", \"offset\" FROM msg_json), "
@@ -180,7 +180,7 @@ _VALID_SQL = "speed_mph >= 0.0 AND speed_mph <= 30.0 AND NOT isnan(speed_mph) AN
 FILES_BRONZE_CTE = (
     "lines AS (SELECT source_file, arrived_at, regexp_replace(line, ':\\s*NaN\\s*([,}])', "
     "':\"__bare_nan__\"\\1', 'g') AS raw FROM landing_lines WHERE trim(line, ' \t\r\n') <> ''), "
-    "lines_json AS (SELECT *, CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS j FROM lines), "
+    "lines_json AS (SELECT *, CASE WHEN json_valid(raw) THEN CASE WHEN json_type(raw) = 'OBJECT' THEN raw END END AS j FROM lines), "
     "bronze_files AS (SELECT " + _FILE_FIELDS_SQL + ", source_file, arrived_at FROM lines_json)"
 )
 SILVER_TRACKING_FILES_SQL = (
