@@ -330,3 +330,13 @@ def test_player_speed_bands_match_brute_force(spark, small):
         assert row["samples"] == acc["samples"]
         for b, _ in SPEED_BANDS:
             assert (row[f"{b}_samples"], row[f"{b}_ms"]) == tuple(acc[b])
+
+
+def test_full_refresh_registers_tables_with_layers(spark, small):
+    jobs.full_refresh(spark, small).collect()
+    fact = spark.table("yardline_refresh.gold_fact_separation")
+    assert dict(fact.dtypes)["game_id"] == "string"
+    assert fact.count() == jobs.fact_separation(spark, small).count()
+    props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES yardline_refresh.silver_tracking").collect()}
+    assert props.get("quality") == "silver"
+    assert spark.table("yardline_refresh.silver_tracking").count() == jobs.silver_tracking(spark, small).count()

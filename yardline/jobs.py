@@ -387,7 +387,7 @@ def publish_json(spark: SparkSession, base: str, topic: str = "tracking.clean")
 # -- refresh and maintenance ----------------------------------------------------------------
 
 def full_refresh(spark: SparkSession, base: str) -> DataFrame:
-    layout = tables.TableLayout(_run_folder(spark, "refresh"))
+    layout = tables.TableLayout(_run_folder(spark, "refresh"), database="yardline_refresh")
     return tables.full_refresh(
         spark, read_table(spark, base, MESSAGES), read_table(spark, base, GAMES), read_table(spark, base, PLAYS),
         read_table(spark, base, ROSTER), layout,

@@ -38,17 +38,87 @@ TABLE_NAMES = {
 }
 
 
+# Layer tag and description of each refreshed table, stored with the table
+# when the refresh registers it in the catalog.
+TABLE_NOTES = {
+    "bronze": ("bronze", "Decoded broker records with broker lineage"),
+    "silver": ("silver", "Tracking samples: deduplicated, typed, rounded and validated"),
+    "quarantine": ("silver", "Deduplicated samples removed by the drop rules, with the rules they failed"),
+    "player_features": ("gold", "Per player and game workload features"),
+    "play_trajectory": ("gold", "Per play ordered trajectory, top speed and players tracked"),
+    "dim_game": ("gold", "Game dimension"),
+    "dim_play": ("gold", "Play dimension"),
+    "dim_player": ("gold", "Player dimension"),
+    "fact": ("gold", "Nearest cornerback and separation per receiver and frame"),
+    "quality": ("silver", "Failures per data-quality rule"),
+    "silver_dim_game": ("silver", "Typed game sheet"),
+    "silver_dim_play": ("silver", "Typed play sheet"),
+    "silver_dim_player": ("silver", "Typed player sheet"),
+    "bronze_dim_game": ("bronze", "Game sheet as landed text"),
+    "bronze_dim_play": ("bronze", "Play sheet as landed text"),
+    "bronze_dim_player": ("bronze", "Player sheet as landed text"),
+}
+
+
 @dataclass
 class TableLayout:
-    """Where a refresh writes: a root folder and a table name per product."""
+    """Where a refresh writes: a root folder, a table name per product and, optionally, a catalog database.
+
+    With a database, every written table is also registered there as an
+    external table carrying its description and layer tag.
+    """
 
     root: str
     names: dict[str, str] = field(default_factory=lambda: dict(TABLE_NAMES))
+    database: str | None = None
 
     def path(self, key: str) -> str:
         return f"{self.root.rstrip('/')}/{self.names[key]}"
 
 
+def register_table(spark: SparkSession, database: str, name: str, path: str, schema, partition_by: Sequence[str] = (),
+                   comment: str = "", layer: str = "") -> None:
+    """Register a written Parquet folder as an external catalog table (replacing an earlier entry).
+
+    The schema is given explicitly so partition columns keep their types.
+    Dropping the earlier entry leaves the files alone: the table is external.
+    """
+    plain = [f for f in schema.fields if f.name not in partition_by]
+    parts = [f for f in schema.fields if f.name in partition_by]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain + parts)
+    qualified = f"`{database}`.`{name}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    partitioned = f" PARTITIONED BY ({', '.join('`%s`' % p for p in partition_by)})" if partition_by else ""
+    text = comment.replace("'", "")
+    spark.sql(
+        f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{path}' "
+        f"COMMENT '{text}' TBLPROPERTIES ('quality' = '{layer}')"
+    )
+    if partition_by:
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+
+
+def _register_all(spark: SparkSession, layout: TableLayout, partitioned: dict[str, list[str]]) -> None:
+    if not layout.database:
+        return
+    for key, (layer, comment) in TABLE_NOTES.items():
+        path = layout.path(key)
+        parts = partitioned.get(key, [])
+        written = spark.read.parquet(path) if not parts else None
+        schema = written.schema if written is not None else _partitioned_schema(spark, key, path)
+        register_table(spark, layout.database, layout.names[key], path, schema, parts, comment, layer)
+
+
+def _partitioned_schema(spark: SparkSession, key: str, path: str):
+    """Schema of a game-partitioned table: the files' columns plus ``game_id`` as text."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    files = spark.read.option("basePath", path).parquet(path).schema
+    fields = [f for f in files.fields if f.name != "game_id"]
+    return StructType(fields + [StructField("game_id", StringType(), True)])
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -131,6 +201,7 @@ def full_refresh(spark: SparkSession, records: DataFrame, games: DataFrame, play
     )
 
     write_table(facts.fact_separation(silver_rows), layout.path("fact"), ["game_id"])
+    _register_all(spark, layout, {"silver": ["game_id"], "quarantine": ["game_id"], "fact": ["game_id"]})
     fact = read_fact(spark, layout.path("fact"))
     return matchups.matchup_leaderboard(
         fact, spark.read.parquet(layout.path("dim_player")), spark.read.parquet(layout.path("dim_play"))
