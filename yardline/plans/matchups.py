@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import broadcast_if_small, global_row_number, top_k_per_group
 from .dimensions import DIM_PLAY_SQL, DIM_PLAYER_SQL
-from .facts import FACT_CTE
+from .facts import FACT_CTE, FACT_SEPARATION_WHOLE_SECONDS_SQL
 from .silver import SILVER_CTE, sql_round_half_up
 
 # The player dimension holds one league roster (about 1,700 rows); the play
@@ -127,6 +127,13 @@ _GROUPS = (
 _TOP10 = " ORDER BY avg_separation_yards DESC NULLS LAST, receiver, team, defender LIMIT 10"
 
 MATCHUP_LEADERBOARD_SQL = _STAR_CTE + " " + _GROUPS + "GROUP BY receiver, team, defender" + _TOP10
+MATCHUP_LEADERBOARD_WHOLE_SECONDS_SQL = (
+    "WITH fact AS (" + FACT_SEPARATION_WHOLE_SECONDS_SQL + "), dim_player AS (" + DIM_PLAYER_SQL + "), dim_play AS ("
+    + DIM_PLAY_SQL + "), joined AS (SELECT po.full_name AS receiver, po.team AS team, pd.full_name AS defender, "
+    "f.separation_yards, f.play_sk FROM fact f JOIN dim_player po ON f.offensive_player_sk = po.player_sk "
+    "JOIN dim_player pd ON f.defensive_player_sk = pd.player_sk JOIN dim_play pl ON f.play_sk = pl.play_sk) "
+    + _GROUPS + "GROUP BY receiver, team, defender" + _TOP10
+)
 MATCHUP_THIRD_DOWN_SQL = (
     _STAR_CTE + " SELECT * FROM (" + _GROUPS + "WHERE down = 3 GROUP BY receiver, team, defender) "
     "WHERE plays_analyzed >= 3" + _TOP10

@@ -168,6 +168,12 @@ SILVER_CTE = (
 )
 
 SILVER_TRACKING_SQL = SILVER_CTE + " SELECT * FROM silver"
+BRONZE_FROM_MESSAGES_SQL = SILVER_CTE + " SELECT * FROM bronze"
+# Archived payloads are the non-empty values, decoded as landed lines.
+ARCHIVE_REPLAY_SQL = (
+    SILVER_CTE + " SELECT " + ", ".join(_sql_field(n, k) for n, k in PAYLOAD_FIELDS)
+    + " FROM msg_json WHERE raw IS NOT NULL AND raw <> ''"
+)
 
 _FILE_FIELDS_SQL = ", ".join(_sql_field(n, k) for n, k in PAYLOAD_FIELDS)
 _FILE_TIES_SQL = ", ".join(c + " NULLS FIRST" for c in FILE_ORDER[2:])
