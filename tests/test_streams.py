@@ -91,3 +91,23 @@ def test_incremental_silver_stream_restarts_and_replays(spark, small, scratch):
     merger.merge_batch(time_ordered_batches(bronze, 2)[0], 0)
     assert Counter(map(tuple, merger.table().collect())) == first
     assert first == Counter(map(tuple, jobs.silver_tracking(spark, small).collect()))
+
+
+def test_closed_plays_carry_the_batch_trajectory(spark, small):
+    from yardline.plans.features import FEATURE_COLUMNS
+
+    emitted = jobs.stream_play_close_features(spark, small).collect()
+    assert emitted
+    sessions = {}
+    for r in emitted:
+        sessions.setdefault((r["game_id"], r["play_id"]), []).append(r)
+    batch = {(r["game_id"], r["play_id"]): r for r in jobs.play_trajectory(spark, small).collect()}
+    features = {(r["game_id"], r["play_id"]): r for r in jobs.play_features(spark, small).collect()}
+    single = [k for k, rows in sessions.items() if len(rows) == 1]
+    assert single
+    for key in single:
+        row = sessions[key][0]
+        assert [tuple(s) for s in row["telemetry_history_array"]] == \
+            [tuple(s) for s in batch[key]["telemetry_history_array"]]
+        assert row["players_tracked"] == batch[key]["players_tracked"]
+        assert all(abs(row[c] - features[key][c]) < 1e-9 for c in FEATURE_COLUMNS)
