@@ -340,3 +340,17 @@ def test_full_refresh_registers_tables_with_layers(spark, small):
     props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES yardline_refresh.silver_tracking").collect()}
     assert props.get("quality") == "silver"
     assert spark.table("yardline_refresh.silver_tracking").count() == jobs.silver_tracking(spark, small).count()
+
+
+def test_evaluation_split_and_importances(spark, medium):
+    import hashlib
+
+    training = scoring.labelled_features(jobs.play_features(spark, medium),
+                                         scoring.play_labels(read_table(spark, medium, "play_calls"))).collect()
+    held = sum(1 for r in training if hashlib.md5(r["game_id"].encode("utf-8")).hexdigest()[-1] in "0123")
+    ev = jobs.play_model_evaluation(spark, medium).first()
+    assert (ev["train_plays"], ev["test_plays"]) == (len(training) - held, held)
+    if ev["test_auc"] is not None:
+        assert 0.0 <= ev["test_auc"] <= 1.0
+    weights = [r["importance"] for r in jobs.feature_importance(spark, medium).collect()]
+    assert all(w >= 0 for w in weights) and (abs(sum(weights) - 1.0) < 1e-9 or sum(weights) == 0)
