@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, compression_bands, language_crf, suffix_tree, token_counts, toxicity, url_rules
+from . import byte_bpe, compression_bands, language_crf, mixture, suffix_tree, token_counts, toxicity, url_rules
 from .common import id_bucket
 
 URL_RULES = [
@@ -72,3 +72,8 @@ def byte_bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of what they decode to."""
     digests = byte_bpe.round_trip(F.col("text"), _tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return _table(spark, folder, "documents").select("doc_id", digests.alias("d")).select("doc_id", "d.*")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 1.5 times the corpus takes of every document, with sources weighted 5, 2, 1 in turn."""
+    return mixture.taken_words(_table(spark, folder, "documents"))
