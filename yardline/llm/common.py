@@ -71,6 +71,22 @@ class Remembered:
 _POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 
+def _joined(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code points of all words end to end, and each word's length and start."""
+    points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    length = np.array([len(w) for w in words], np.int64)
+    return points, length, np.cumsum(length) - length
+
+
+def text_hashes(words: list[str]) -> np.ndarray:
+    """64-bit hash of each non-empty word, equal in every process."""
+    points, length, start = _joined(words)
+    place = np.arange(len(points)) - np.repeat(start, length)
+    mixed = (points + np.uint64(1)) * _POWERS[place % 64] + (place // 64).astype(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), start)
+
+
 def subwords(words: list[str], buckets: int, sizes: tuple[int, ...] = (3, 4, 5)) -> tuple[np.ndarray, np.ndarray]:
     """(word number, bucket) of each word with end marks and of each of its character n-grams.
 
@@ -79,9 +95,7 @@ def subwords(words: list[str], buckets: int, sizes: tuple[int, ...] = (3, 4, 5))
     endless "word" costs no more than any other.
     """
     marked = [f"<{w}>" if len(w) <= 40 else f"<{w[:20]} {w[-20:]}>" for w in words]
-    points = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    length = np.array([len(w) for w in marked], np.int64)
-    start = np.cumsum(length) - length
+    points, length, start = _joined(marked)
     owner = np.repeat(np.arange(len(words)), length)
     place = np.arange(len(points)) - start[owner]
     hashes, owners = [np.add.reduceat(points * _POWERS[place], start)], [np.arange(len(words))]

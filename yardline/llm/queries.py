@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, compression_bands, language_crf, mixture, suffix_tree, token_counts, toxicity, url_rules
+from . import byte_bpe, compression_bands, language_crf, mixture, set_join, suffix_tree, token_counts, toxicity, url_rules
 from .common import id_bucket
 
 URL_RULES = [
@@ -77,3 +77,10 @@ def byte_bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes of every document, with sources weighted 5, 2, 1 in turn."""
     return mixture.taken_words(_table(spark, folder, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document's 4-word shingle set, and the smallest id that links of 85 % similarity reach."""
+    found = set_join.similar_sets(_table(spark, folder, "documents"))
+    least = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least, "root").select("doc_id", "n_shingles", "component_id")
