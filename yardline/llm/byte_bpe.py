@@ -289,15 +289,19 @@ def _shared_file(path: str) -> str:
 
 
 def encode(text: Column, rank_file: str) -> Column:
-    """Struct of token ``ids`` and of each token's byte ``offsets`` in the text; empty for null."""
+    """Struct of token ``ids``, each token's byte ``offsets`` in the text, and ``exact``: whether the ids decode to it.
+
+    Null and empty texts have no tokens.
+    """
     name = _shared_file(rank_file)
 
-    @F.pandas_udf("ids array<int>, offsets array<bigint>")
+    @F.pandas_udf("ids array<int>, offsets array<int>, exact boolean")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = ByteBpe(SparkFiles.get(name))
         for texts in batches:
-            ids = [np.frombuffer(b, "<u4").astype(np.int32) for b in bpe.encode(texts)]
-            yield pd.DataFrame({"ids": ids, "offsets": [bpe.offsets(i) for i in ids]})
+            ids = [np.frombuffer(b, "<i4") for b in bpe.encode(texts)]
+            exact = [bpe.decode(i.tolist()) == (t or "").encode() for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"ids": ids, "offsets": [bpe.offsets(i).astype(np.int32) for i in ids], "exact": exact})
 
     return encoded(text)
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, compression_bands, language_crf, mixture, set_join, suffix_tree, token_counts, toxicity, url_rules
+from . import byte_bpe, compression_bands, language_crf, mixture, nn_descent, set_join, suffix_tree, token_counts, toxicity, url_rules
 from .common import id_bucket
 
 URL_RULES = [
@@ -84,3 +84,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     found = set_join.similar_sets(_table(spark, folder, "documents"))
     least = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return found.join(least, "root").select("doc_id", "n_shingles", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nn_descent.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -61,7 +61,7 @@ def _common(documents: DataFrame, key: str, text: str, size: int) -> np.ndarray:
     return values[counts >= COMMON_TEXTS]
 
 
-def _indexed(documents: DataFrame, text: str, size: int, percent: int, common: np.ndarray) -> Column:
+def _indexed(size: int, percent: int, common: np.ndarray, text: Column) -> Column:
     shared = SparkSession.getActiveSession().sparkContext.broadcast(common)
 
     @F.pandas_udf("n int, digest binary, prefix array<bigint>")
@@ -77,7 +77,7 @@ def _indexed(documents: DataFrame, text: str, size: int, percent: int, common: n
                 out.append((len(s), blake2b(s.tobytes(), digest_size=16).digest(), first))
             yield pd.DataFrame(out, columns=["n", "digest", "prefix"])
 
-    return index(F.col(text))
+    return index(text)
 
 
 def _full_sets(size: int, text: Column) -> Column:
@@ -98,16 +98,11 @@ def _check(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def similar_sets(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
-    """Group texts whose sets of ``size``-word n-grams have a Jaccard similarity of ``percent`` or more.
-
-    Returns one row per document: ``row`` (a number given here), the key,
-    ``n_shingles`` and ``root``, the smallest ``row`` reachable by links.  Shorter
-    texts are one n-gram; texts without words have an empty set, linked with nothing.
-    """
+def _grouped(documents: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """Every row as ``document``, with ``row`` (a number given here), ``n`` n-grams and the ``root`` of its component."""
     common = _common(documents, key, text, size)
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    docs = write_out(rows.select("row", "key", _indexed(rows, "text", size, percent, common).alias("s"), "text").select("row", "key", "s.*", "text"), "texts")
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    docs = write_out(rows.select("row", _indexed(size, percent, common, F.col("document")[text]).alias("s"), "document").select("row", "s.*", "document"), "texts")
     classes = docs.where("n > 0").groupBy("digest").agg(F.min("row").alias("id"))
     named = docs.select("row", "n", "digest", "prefix").join(classes.select(F.col("id").alias("row")), "row")
     # Entries that share their n-gram with another set, beside the first entry of their list in reach.
@@ -117,7 +112,7 @@ def similar_sets(documents: DataFrame, *, key: str = "doc_id", text: str = "text
         entries.select("*", F.lag("id").over(by_size).alias("before"), F.lead("id").over(by_size).alias("after"), F.first("id").over(by_size).alias("head"))
         .where("before IS NOT NULL OR after IS NOT NULL"), "lists")
     ids = lists.select("id").distinct()
-    sets = write_out(docs.select(F.col("row").alias("id"), "text").join(ids, "id").select("id", _full_sets(size, F.col("text")).alias("grams")), "sets")
+    sets = write_out(docs.select(F.col("row").alias("id"), F.col("document")[text].alias("text")).join(ids, "id").select("id", _full_sets(size, F.col("text")).alias("grams")), "sets")
 
     heads = lists.where("before IS NOT NULL").select(F.explode(F.array("head", "before")).alias("a"), F.col("id").alias("b"))
     first = write_out(heads.groupBy("a", "b").agg(F.count("*").alias("votes")), "pairs")
@@ -138,5 +133,21 @@ def similar_sets(documents: DataFrame, *, key: str = "doc_id", text: str = "text
     more = _check(pairs, sets, percent)
     roots = components(links.union(more))
     of_class = classes.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
-    return docs.select("row", "key", "n", F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(of_class, "digest", "left").select(
-        "row", F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"), F.coalesce("root", "row").alias("root"))
+    unlinked = docs.where("n = 0").select("row", "n", "document", F.col("row").alias("root"))
+    return docs.where("n > 0").join(of_class, "digest").select("row", "n", "document", "root").union(unlinked)
+
+
+def similar_sets(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
+    """Group texts whose sets of ``size``-word n-grams have a Jaccard similarity of ``percent`` or more.
+
+    Returns one row per document: the key, ``n_shingles`` and ``root``, a number
+    that the documents of a component share.  Shorter texts are one n-gram; texts
+    without words have an empty set, linked with nothing.
+    """
+    found = _grouped(documents.select(key, text), key, text, size, percent)
+    return found.select(F.col("document")[key].alias(key), F.col("n").cast("long").alias("n_shingles"), "root")
+
+
+def distinct_texts(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each component of ``similar_sets``, with all its columns."""
+    return _grouped(documents, key, text, size, percent).where("row = root").select("document.*")
