@@ -7,8 +7,8 @@ every member of such a group keeps those that beat its worst neighbour so far.
 A few of these joins bring nearly every node its true neighbours.
 
 A query walks the graph greedily: it looks at the neighbours of the best nodes it
-knows and keeps the best of all.  Graph and walk compare vectors rounded to
-bytes, whose products are exact integers; the final order uses the original
+knows and keeps the best of all.  Graph and walk compare vectors rounded to 16
+bits, whose products are exact integers; the final order uses the original
 vectors in double precision.
 """
 
@@ -31,17 +31,17 @@ STARTS = 5  # random partitions that start the graph
 NEIGHBOURS = 40
 REVERSE = 20  # nodes that have a node as neighbour, beside its own neighbours
 ROUNDS = 3
-WALKS = 2
+WALKS = 4
 EXPANDED = 30  # nodes whose neighbours a query looks at in one step
 
 
 def _matrix(codes, width: int) -> np.ndarray:
-    """Rows of byte codes as floats; products of up to 1,000 bytes are exact in them."""
-    return np.frombuffer(b"".join(codes), np.int8).reshape(-1, width).astype(np.float32)
+    """Rows of codes as floats, in which sums of their products are exact."""
+    return np.frombuffer(b"".join(codes), np.int16).reshape(-1, width).astype(float)
 
 
 def _coded(nodes: DataFrame, width: int) -> DataFrame:
-    """Add each vector's byte ``code``, on one scale for all, and its ``sides`` of the random planes of each start."""
+    """Add each vector's ``code`` of 16-bit integers, on one scale for all, and its ``sides`` of the random planes of each start."""
     size = F.array_max(F.transform("vec", F.abs))
     scale = nodes.agg(F.coalesce(F.percentile_approx(size, 0.99), F.lit(1.0)).cast("double"), F.count("*")).first()
     bits = max(0, ceil(log2(max(1, scale[1]) / BLOCK)))
@@ -53,7 +53,7 @@ def _coded(nodes: DataFrame, width: int) -> DataFrame:
             return pd.DataFrame({"code": [], "sides": []})
         x = np.stack(vectors.to_numpy()).astype(float)
         sides = np.stack([((x @ p > 0) << np.arange(bits)).sum(axis=1) for p in planes], axis=1).astype(np.int32)
-        return pd.DataFrame({"code": [r.tobytes() for r in np.rint(np.clip(127 * x / scale[0], -127, 127)).astype(np.int8)], "sides": list(sides)})
+        return pd.DataFrame({"code": [r.tobytes() for r in np.rint(np.clip(32767 * x / scale[0], -32767, 32767)).astype(np.int16)], "sides": list(sides)})
 
     return write_out(nodes.select("node", "vec", code("vec").alias("c")).select("node", "vec", "c.*"), "nodes")
 
@@ -77,10 +77,10 @@ def _start(nodes: DataFrame, width: int) -> DataFrame:
             products = x[at : at + 500] @ x.T
             products[np.arange(len(products)), np.arange(at, at + len(products))] = -np.inf
             best = np.argpartition(-products, kept - 1, axis=1)[:, :kept] if kept else np.zeros((len(products), 0), int)
-            near += zip(ids[best], np.take_along_axis(products, best, 1).astype(np.int32))
+            near += zip(ids[best], np.take_along_axis(products, best, 1).astype(np.int64))
         return pd.DataFrame({"node": ids, "ids": [n[0] for n in near], "products": [n[1] for n in near]})
 
-    lists = placed.groupBy("start", "side", "part").applyInPandas(compare, "node bigint, ids array<bigint>, products array<int>")
+    lists = placed.groupBy("start", "side", "part").applyInPandas(compare, "node bigint, ids array<bigint>, products array<bigint>")
     near = F.transform(F.arrays_zip("products", "ids"), lambda p: F.struct(p["products"].alias("s"), p["ids"].alias("id")))
     return write_out(lists.groupBy("node").agg(_best(F.flatten(F.collect_list(near))).alias("near")), "graph")
 
@@ -108,7 +108,7 @@ def _introduce(width: int, kept: int = 10):
             if found:
                 node, other, value = map(np.concatenate, zip(*found))
                 first = np.unique(np.stack([node, other]), axis=1, return_index=True)[1]
-                yield pa.RecordBatch.from_arrays([pa.array(node[first]), pa.array(other[first]), pa.array(value[first].astype(np.int32))], ["node", "id", "s"])
+                yield pa.RecordBatch.from_arrays([pa.array(node[first]), pa.array(other[first]), pa.array(value[first].astype(np.int64))], ["node", "id", "s"])
 
     return compare
 
@@ -121,19 +121,19 @@ def build_graph(nodes: DataFrame, width: int) -> DataFrame:
         some = Window.partitionBy("center").orderBy(F.xxhash64("id", "center"))
         back = edges.select(F.col("id").alias("center"), F.col("node").alias("id")).withColumn("n", F.row_number().over(some)).where(F.col("n") <= REVERSE)
         groups = edges.select(F.col("node").alias("center"), "id").union(back.select("center", "id")).distinct()
-        worst = F.when(F.size("near") < NEIGHBOURS, F.lit(-(2**31) + 1)).otherwise(F.element_at("near", -1)["s"])
+        worst = F.when(F.size("near") < NEIGHBOURS, F.lit(-(2**62))).otherwise(F.element_at("near", -1)["s"])
         known = nodes.select(F.col("node").alias("id"), "code").join(graph.select(F.col("node").alias("id"), worst.alias("worst")), "id")
         together = groups.join(known, "id").groupBy("center").agg(F.collect_list(F.struct("id", "worst", "code")).alias("members"))
-        better = together.select("members").mapInArrow(_introduce(width), "node bigint, id bigint, s int")
+        better = together.select("members").mapInArrow(_introduce(width), "node bigint, id bigint, s bigint")
         more = better.groupBy("node").agg(F.collect_list(F.struct("s", "id")).alias("more"))
         graph = write_out(graph.join(more, "node", "left").select("node", _best(F.concat("near", F.coalesce("more", F.array_except("near", "near")))).alias("near")), "graph")
     return graph
 
 
 def _products(width: int):
-    @F.pandas_udf("int")
+    @F.pandas_udf("bigint")
     def product(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series((_matrix(a, width) * _matrix(b, width)).sum(axis=1).astype(np.int32))
+        return pd.Series((_matrix(a, width) * _matrix(b, width)).sum(axis=1).astype(np.int64))
 
     return product
 
@@ -178,7 +178,7 @@ def nearest(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector
     nodes = _coded(places, width)
     named = write_out(rows.join(nodes.select("vec", "node"), "vec").select("row", "key", "asks", "node"), "named")
     queries = named.where("asks")
-    pool = walk(queries.select("node").distinct(), nodes, build_graph(nodes, width), width, 4 * count)
+    pool = walk(queries.select("node").distinct(), nodes, build_graph(nodes, width), width, 8 * count)
     # A query's own place holds its equals.  Of the rows at one place, the first few by key are enough.
     reached = pool.select("node", F.explode(F.array_append("near.id", F.col("node"))).alias("place"))
     exact = nodes.select("node", "vec")
