@@ -26,6 +26,7 @@ from pyspark.sql import Window
 
 from .common import Remembered, find_words, id_bucket, lower_ascii, text_hashes, write_out
 from .components import components
+from .url_rules import BloomFilter
 
 # N-grams found in at least this many texts of the sample stand last in the global order.
 # This decides how long the index lists are, never what is found.
@@ -90,16 +91,39 @@ def _full_sets(size: int, text: Column) -> Column:
     return full(text)
 
 
-def _check(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sets are similar enough."""
-    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b")
+# A filter of row numbers is built for at most this many; with more rows it lets more through to the join behind it.
+FILTERED_ROWS = 2_000_000
+
+
+def _row_filter(rows: DataFrame) -> BloomFilter:
+    """A filter that passes every ``row`` of the table and few others, so that long texts needn't be shuffled to a join."""
+    return BloomFilter(rows.select(F.col("row").alias("key")), min(FILTERED_ROWS, rows.count()), 0.05, 1)
+
+
+def _check(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) whose sets are similar enough.
+
+    The prefixes come first.  All that two sets share beyond their common prefix
+    n-grams lies in the rest of one of them, which leaves few false pairs.  Only
+    for the others are the whole sets made.
+    """
+    brief = docs.select("row", "n", F.transform("prefix", lambda g: g.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("p"))
+    left = pairs.join(brief.withColumnsRenamed({"row": "a", "n": "na", "p": "pa"}), "a")
+    both = left.join(brief.withColumnsRenamed({"row": "b", "n": "nb", "p": "pb"}), "b")
+    # Shortened hashes can only make the common part look larger.
+    common = F.least(F.size("pa"), F.size("pb"), F.size(F.array_intersect("pa", "pb")) + F.size("pa") - F.size(F.array_distinct("pa")))
+    most = common + F.greatest(F.col("na") - F.size("pa"), F.col("nb") - F.size("pb"))
+    likely = write_out(both.where((100 + percent) * most >= percent * (F.col("na") + F.col("nb"))).select("a", "b"), "likely")
+    rows = write_out(likely.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "rows")
+    texts = docs.where(_row_filter(rows).passes(F.col("row"))).select("row", F.col("document")[text].alias("text"))
+    sets = write_out(texts.join(rows, "row").select("row", _full_sets(size, F.col("text")).alias("grams")), "sets")
+    full = likely.join(sets.select(F.col("row").alias("a"), F.col("grams").alias("x")), "a").join(sets.select(F.col("row").alias("b"), F.col("grams").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return write_out(full.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "found")
 
 
-def _grouped(documents: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Every row as ``document``, with ``row`` (a number given here), ``n`` n-grams and the ``root`` of its component."""
+def _grouped(documents: DataFrame, key: str, text: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables: every row as ``document``, with ``row`` (a number given here) and its ``n`` n-grams; and the ``root`` of each ``row``."""
     common = _common(documents, key, text, size)
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
     docs = write_out(rows.select("row", _indexed(size, percent, common, F.col("document")[text]).alias("s"), "document").select("row", "s.*", "document"), "texts")
@@ -111,12 +135,9 @@ def _grouped(documents: DataFrame, key: str, text: str, size: int, percent: int)
     lists = write_out(
         entries.select("*", F.lag("id").over(by_size).alias("before"), F.lead("id").over(by_size).alias("after"), F.first("id").over(by_size).alias("head"))
         .where("before IS NOT NULL OR after IS NOT NULL"), "lists")
-    ids = lists.select("id").distinct()
-    sets = write_out(docs.select(F.col("row").alias("id"), F.col("document")[text].alias("text")).join(ids, "id").select("id", _full_sets(size, F.col("text")).alias("grams")), "sets")
-
     heads = lists.where("before IS NOT NULL").select(F.explode(F.array("head", "before")).alias("a"), F.col("id").alias("b"))
-    first = write_out(heads.groupBy("a", "b").agg(F.count("*").alias("votes")), "pairs")
-    links = write_out(_check(first, sets, percent), "found")
+    first = write_out(heads.distinct(), "pairs")
+    links = _check(first, docs, text, size, percent)
     roots = write_out(components(links), "roots")
     # Pairs of one list that are still in different components, and could be similar by size and position.
     told = lists.select("gram", "id", "n", "at").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -130,11 +151,11 @@ def _grouped(documents: DataFrame, key: str, text: str, size: int, percent: int)
     pairs = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = write_out(pairs.join(known, ["a", "b"], "left_anti"), "rest")
-    more = _check(pairs, sets, percent)
+    more = _check(pairs, docs, text, size, percent)
     roots = components(links.union(more))
     of_class = classes.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
-    unlinked = docs.where("n = 0").select("row", "n", "document", F.col("row").alias("root"))
-    return docs.where("n > 0").join(of_class, "digest").select("row", "n", "document", "root").union(unlinked)
+    full = docs.where("n > 0").select("row", "digest").join(of_class, "digest").select("row", "root")
+    return docs, write_out(full.union(docs.where("n = 0").select("row", F.col("row").alias("root"))), "members")
 
 
 def similar_sets(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
@@ -144,10 +165,13 @@ def similar_sets(documents: DataFrame, *, key: str = "doc_id", text: str = "text
     that the documents of a component share.  Shorter texts are one n-gram; texts
     without words have an empty set, linked with nothing.
     """
-    found = _grouped(documents.select(key, text), key, text, size, percent)
-    return found.select(F.col("document")[key].alias(key), F.col("n").cast("long").alias("n_shingles"), "root")
+    docs, roots = _grouped(documents.select(key, text), key, text, size, percent)
+    return docs.select("row", F.col("document")[key].alias(key), F.col("n").cast("long").alias("n_shingles")).join(roots, "row").drop("row")
 
 
 def distinct_texts(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each component of ``similar_sets``, with all its columns."""
-    return _grouped(documents, key, text, size, percent).where("row = root").select("document.*")
+    docs, roots = _grouped(documents, key, text, size, percent)
+    dropped = roots.where("row != root").select("row")
+    doubtful = _row_filter(dropped).passes(F.col("row"))
+    return docs.where(~doubtful).select("document.*").union(docs.where(doubtful).join(dropped, "row", "left_anti").select("document.*"))
