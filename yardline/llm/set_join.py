@@ -113,7 +113,8 @@ def _check(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int
     # Shortened hashes can only make the common part look larger.
     common = F.least(F.size("pa"), F.size("pb"), F.size(F.array_intersect("pa", "pb")) + F.size("pa") - F.size(F.array_distinct("pa")))
     most = common + F.greatest(F.col("na") - F.size("pa"), F.col("nb") - F.size("pb"))
-    likely = write_out(both.where((100 + percent) * most >= percent * (F.col("na") + F.col("nb"))).select("a", "b"), "likely")
+    near_size = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+    likely = write_out(both.where(near_size & ((100 + percent) * most >= percent * (F.col("na") + F.col("nb")))).select("a", "b"), "likely")
     rows = write_out(likely.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "rows")
     texts = docs.where(_row_filter(rows).passes(F.col("row"))).select("row", F.col("document")[text].alias("text"))
     sets = write_out(texts.join(rows, "row").select("row", _full_sets(size, F.col("text")).alias("grams")), "sets")
