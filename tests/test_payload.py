@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from yardline.sources.landing import decode_lines
 from yardline.sources.messages import decode_records
+from yardline.functions.text import timestamp_of_millis
+from yardline.functions.payload import is_json_object, parse_record, typed_fields
 
 BASE = {
     "game_id": "g1", "play_id": "play_1", "play_status": "ACTIVO", "player_id": "07_Belson",
@@ -102,3 +104,22 @@ def test_repeated_keys_keep_the_last_value(spark):
                                   "source_file string, line string").withColumn("arrived_at", F.current_timestamp())
     row = decode_lines(lines).first()
     assert row["game_id"] == "b" and json.loads(row["_rescued_data"]) == {"fw": 2}
+
+
+def test_only_one_complete_object_is_a_payload(spark):
+    """Made-up broken payloads: each must count as no JSON object, with every field null."""
+    broken = ["{'game_id':'g1'}", '{"game_id":"g1"}{"game_id":"g2"}', '{"game_id":"g1"} x }', '{"game_id":"g1"}] x }', '{"game_id":"g1"}, "r":{}']
+    sound = ['{"game_id":"g1","diag":{"a":[1,{"b":2}]}}', ' {"game_id":"g1","note":"} x"} ']
+    fields = [("game_id", "string")]
+    rows = spark.createDataFrame([(t,) for t in broken + sound], "t string")
+    parsed = rows.select("t", parse_record(F.col("t"), fields).alias("p"), is_json_object(F.col("t")).alias("ok"))
+    out = parsed.select("ok", *typed_fields(F.col("p"), F.col("t"), fields)).collect()
+    assert [r["ok"] for r in out] == [False] * len(broken) + [True] * len(sound)
+    assert [r["game_id"] for r in out] == [None] * len(broken) + ["g1"] * len(sound)
+
+
+def test_bare_nan_is_no_text_and_far_times_are_null(spark):
+    fields = [("game_id", "string")]
+    row = spark.createDataFrame([('{"game_id":NaN}', 1_790_000_000_000_000_000)], "t string, ms bigint")
+    out = row.select(*typed_fields(parse_record(F.col("t"), fields), F.col("t"), fields), timestamp_of_millis(F.col("ms")).alias("time")).first()
+    assert out["game_id"] is None and out["time"] is None

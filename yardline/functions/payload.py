@@ -32,10 +32,22 @@ _JSON_SPACE = " \t\r\n"
 RESCUE_MAP_TYPE = "map<string,variant>"
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
 def looks_like_object(text: Column) -> Column:
-    """True when the text, without surrounding JSON white space, is braced."""
+    """True when the text, without surrounding JSON white space, is braced and holds one object only.
+
+    ``from_json`` stops reading at the end of the first object.  Text with another
+    closing brace before its last character may go on after that end, so it is
+    parsed once more as the only element of an array and as the only member of
+    an object; neither accepts anything behind it.
+    """
     bare = F.btrim(text, F.lit(_JSON_SPACE))
-    return bare.startswith("{") & bare.endswith("}")
+    element = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _STRICT)) == 1
+    member = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), "map<string,variant>", _STRICT).isNotNull()
+    single = F.when(F.instr(bare, "}") < F.length(bare), F.coalesce(element & member, F.lit(False))).otherwise(True)
+    return bare.startswith("{") & bare.endswith("}") & single
 
 
 def _quoted_value(text: Column, field: str) -> Column:
@@ -47,7 +59,7 @@ def _string_field(parsed: Column, text: Column, field: str) -> Column:
     value = parsed.getField(field)
     # Only values that read like a JSON number, literal, object or array can
     # come from a non-string token; those are checked against the raw text.
-    maybe_raw = value.rlike(r"^(-?[0-9]|true$|false$|\{|\[)")
+    maybe_raw = value.rlike(r'^(-?[0-9]|true$|false$|"?(NaN|[-+]?Infinity|[-+]?INF)"?$|\{|\[)')
     return (
         F.when(value.isNull() | ~maybe_raw, value)
         .when(F.instr(text, '"' + field + '":"') > 0, value)
@@ -63,7 +75,7 @@ def _double_field(parsed: Column, text: Column, field: str) -> Column:
 
 def parse_record(text: Column, fields: list[tuple[str, str]]) -> Column:
     """``from_json`` of the text into the given fields (lenient, see module doc)."""
-    return F.from_json(text, struct_of(fields))
+    return F.from_json(text, struct_of(fields), _STRICT)
 
 
 def typed_fields(parsed: Column, text: Column, fields: list[tuple[str, str]], braced: Column | None = None
@@ -102,7 +114,7 @@ def parse_members(text: Column) -> Column:
     Select it into its own column once and pass that column on: each
     reference to this expression would parse the text again.
     """
-    return F.from_json(text, RESCUE_MAP_TYPE)
+    return F.from_json(text, RESCUE_MAP_TYPE, _STRICT)
 
 
 def is_json_object(text: Column, members: Column | None = None) -> Column:

@@ -52,3 +52,8 @@ def exact_value(value: Column) -> Column:
 def mean_rounded(value: Column, places: int) -> Column:
     """Aggregate: the exact mean of the values, rounded half up, as a double."""
     return F.round(F.avg(exact_value(value)), places).cast("double")
+
+
+def timestamp_of_millis(millis: Column) -> Column:
+    """UTC timestamp of epoch milliseconds; null outside the years 1 to 9999 (a time in nanoseconds, say)."""
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))

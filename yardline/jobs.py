@@ -28,7 +28,7 @@ from .schemas import PAYLOAD_COLUMNS, SILVER_COLUMNS
 from .session import checkpoint_dir
 from .sources.landing import decode_lines
 from .sources.messages import decode_records
-from .sources.tables import read_table, spread_small_input
+from .sources.tables import read_table, spread_input
 from .streaming import incremental, ingest, monitors
 
 MESSAGES = "tracking_messages"
@@ -41,7 +41,7 @@ ROSTER = "player_roster"
 # -- inputs and layers ----------------------------------------------------------
 
 def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spread_small_input(read_table(spark, base, name))
+    return spread_input(read_table(spark, base, name))
 
 
 def bronze_messages(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from .dedup import copies_report, keep_first
 from .proximity import frame_pairs, nearest_in_frame, planar_distance
 from .quality import Rule, apply_drop_rules, failed_rules, rule_failures
-from .ranking import broadcast_if_small, top_k_per_group
+from .ranking import top_k_per_group
 
 __all__ = [
     "copies_report",
@@ -15,6 +15,5 @@ __all__ = [
     "apply_drop_rules",
     "failed_rules",
     "rule_failures",
-    "broadcast_if_small",
     "top_k_per_group",
 ]

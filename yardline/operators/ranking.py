@@ -1,4 +1,4 @@
-"""Ranking and size-checked broadcasts."""
+"""Ranking inside groups and over all rows."""
 
 from __future__ import annotations
 
@@ -19,17 +19,6 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The count stops reading after ``max_rows + 1`` rows, so the check is cheap
-    even on a large input; beyond the bound the join stays a shuffle join (and
-    adaptive execution may still convert it from measured sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def global_row_number(df: DataFrame, value_col: str, descending: bool, tie_cols: Sequence[str],
                       rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..n by ``value_col`` (nulls last), ties by ``tie_cols``.

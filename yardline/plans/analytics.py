@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from ..functions.text import exact_value, md5_key, mean_rounded
 from ..operators.proximity import planar_distance
-from ..operators.ranking import broadcast_if_small, top_k_per_group
+from ..operators.ranking import top_k_per_group
 from .dimensions import DIM_GAME_SQL, DIM_PLAY_SQL, DIM_PLAYER_SQL
 from .facts import FACT_CTE
 from .silver import SILVER_CTE, sql_exact_mean_rounded, sql_round_half_up
 
 LIVE = "ACTIVO"
 HUDDLE = "HUDDLE"
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
 
 def _avg2(c: str) -> Column:
     return F.round(F.avg(c), 2)
@@ -247,7 +245,7 @@ def frame_alignment(silver: DataFrame) -> DataFrame:
 # -- tracking against the dimensions ---------------------------------------------------
 
 def orphan_tracking_plays(silver: DataFrame, plays: DataFrame) -> DataFrame:
-    listed = broadcast_if_small(plays.select("game_id", "play_id").distinct(), DIMENSION_BROADCAST_ROWS)
+    listed = plays.select("game_id", "play_id").distinct()
     tracked = (
         silver.where(F.col("game_id").isNotNull() & F.col("play_id").isNotNull())
         .groupBy("game_id", "play_id")
@@ -257,7 +255,7 @@ def orphan_tracking_plays(silver: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def unknown_tracked_players(silver: DataFrame, players: DataFrame) -> DataFrame:
-    known = broadcast_if_small(players.select("player_sk").distinct(), DIMENSION_BROADCAST_ROWS)
+    known = players.select("player_sk").distinct()
     per_player = (
         silver.where(F.col("player_id").isNotNull())
         .groupBy("player_id")
@@ -287,10 +285,7 @@ def play_coverage_report(silver: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def game_summary(silver: DataFrame, games: DataFrame) -> DataFrame:
-    teams = broadcast_if_small(
-        games.groupBy("game_id").agg(F.min("home_team").alias("home_team"), F.min("away_team").alias("away_team")),
-        DIMENSION_BROADCAST_ROWS,
-    )
+    teams = games.groupBy("game_id").agg(F.min("home_team").alias("home_team"), F.min("away_team").alias("away_team"))
     per_game = (
         silver.where(F.col("game_id").isNotNull())
         .groupBy("game_id")
@@ -312,9 +307,7 @@ def game_conditions_speed(silver: DataFrame, games: DataFrame) -> DataFrame:
     Samples are first reduced to per-game sums (partial aggregation), then
     joined to the distinct condition pairs of each game.
     """
-    conditions = broadcast_if_small(
-        games.select("game_id", "turf_type", "weather_conditions").distinct(), DIMENSION_BROADCAST_ROWS
-    )
+    conditions = games.select("game_id", "turf_type", "weather_conditions").distinct()
     per_game = (
         silver.where((F.col("play_status") == LIVE) & F.col("game_id").isNotNull())
         .groupBy("game_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.payload import allow_repeated_keys, is_json_object, parse_record, typed_fields
+from ..functions.text import timestamp_of_millis
 from ..schemas import PAYLOAD_FIELDS
 
 
@@ -68,7 +69,7 @@ def late_arrivals(records: DataFrame, lag_seconds: int = 300) -> DataFrame:
     lag = F.unix_millis("broker_time") - F.col("timestamp")
     return decoded.where(F.col("timestamp").isNotNull() & (lag > lag_seconds * 1000)).select(
         "partition", "offset", "game_id", "player_id",
-        F.timestamp_millis("timestamp").alias("event_time"), "broker_time", lag.alias("lag_ms"),
+        timestamp_of_millis(F.col("timestamp")).alias("event_time"), "broker_time", lag.alias("lag_ms"),
     )
 
 

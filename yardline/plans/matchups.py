@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ranking import broadcast_if_small, global_row_number, top_k_per_group
+from ..operators.ranking import global_row_number, top_k_per_group
 from .dimensions import DIM_PLAY_SQL, DIM_PLAYER_SQL
 from .facts import FACT_CTE, FACT_SEPARATION_WHOLE_SECONDS_SQL
 from .silver import SILVER_CTE, sql_round_half_up
 
-# The player dimension holds one league roster (about 1,700 rows); the play
-# dimension grows with the season, so both go through the size check.
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
 
 def _avg2(c: str) -> F.Column:
     return F.round(F.avg(c), 2)
@@ -25,14 +21,14 @@ def joined_matchups(fact: DataFrame, players: DataFrame, plays: DataFrame, down:
 
     Repeated dimension rows repeat joined rows, as in a plain star join.
     """
-    dims = broadcast_if_small(players.select("player_sk", "full_name", "team"), DIMENSION_BROADCAST_ROWS)
+    dims = players.select("player_sk", "full_name", "team")
     receivers = dims.select(F.col("player_sk").alias("offensive_player_sk"),
                             F.col("full_name").alias("receiver"), "team")
     defenders = dims.select(F.col("player_sk").alias("defensive_player_sk"), F.col("full_name").alias("defender"))
     play_rows = plays.select("play_sk", "down")
     if down is not None:
         play_rows = play_rows.where(F.col("down") == down)
-    play_rows = broadcast_if_small(play_rows.select("play_sk"), DIMENSION_BROADCAST_ROWS)
+    play_rows = play_rows.select("play_sk")
     return (
         fact.select("play_sk", "offensive_player_sk", "defensive_player_sk", "separation_yards")
         .join(receivers, "offensive_player_sk")
@@ -78,7 +74,7 @@ def matchups_by_id(fact: DataFrame, plays: DataFrame) -> DataFrame:
     The play dimension only filters here (a semi join on distinct keys), so
     repeated play rows cannot multiply facts.
     """
-    known = broadcast_if_small(plays.select("play_sk").distinct(), DIMENSION_BROADCAST_ROWS)
+    known = plays.select("play_sk").distinct()
     groups = (
         fact.join(known, "play_sk", "left_semi")
         .groupBy("offensive_player_sk", "defensive_player_sk")
@@ -99,7 +95,7 @@ def separation_by_play_attribute(fact: DataFrame, plays: DataFrame, attribute, n
     plays without a dimension row are left out.
     """
     values = plays.select("play_sk", attribute.alias(name)).distinct()
-    values = broadcast_if_small(values, DIMENSION_BROADCAST_ROWS)
+    values = values
     return (
         fact.select("play_sk", "separation_yards")
         .join(values, "play_sk")

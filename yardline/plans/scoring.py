@@ -196,25 +196,29 @@ def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     )
 
 
-def play_clusters(play_features: DataFrame, k: int = 6, seed: int = 42, max_rounds: int = 100) -> DataFrame:
+def play_clusters(play_features: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
     """k-means on standardised features, iterated to a fixed point.
 
     Spark's KMeans gives the starting centres; Lloyd rounds then alternate
     assignment and centre means (a distributed aggregation with k result
     rows) until no centre moves, so every play is closest to its own centre
-    and each centre is its members' mean.
+    and each centre is its members' mean.  Every round that moves a play lowers
+    the sum of squared distances; one that doesn't lower it has met only ties and
+    rounding, which ends the iteration.
     """
     points = standardized(play_features).persist()
     try:
         n = points.count()
-        if n == 0:
+        if n <= 1:  # KMeans refuses a single cluster; one play is its own centre
             return points.select("game_id", "play_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
         assembled = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(points)
         model = KMeans(k=min(k, n), seed=seed, maxIter=100, tol=0.0).fit(assembled)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
-        for _ in range(max_rounds):
+        spread = float("inf")
+        while True:
             means = (
-                _assign(points, centres).groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURE_COLUMNS])
+                _assign(points, centres).groupBy("cluster")
+                .agg(F.sum(F.col("distance") ** 2).alias("_spread"), *[F.avg(c).alias(c) for c in FEATURE_COLUMNS])
                 .collect()  # at most k rows
             )
             moved = [list(c) for c in centres]
@@ -222,8 +226,10 @@ def play_clusters(play_features: DataFrame, k: int = 6, seed: int = 42, max_roun
                 moved[row["cluster"]] = [float(row[c]) for c in FEATURE_COLUMNS]
             shift = max(abs(a - b) for old, new in zip(centres, moved) for a, b in zip(old, new))
             centres = moved
-            if shift <= 1e-12:
+            now = sum(row["_spread"] for row in means)
+            if shift <= 1e-12 or now >= spread:
                 break
+            spread = now
         return _assign(points, centres).select("game_id", "play_id", "cluster", "distance")
     finally:
         points.unpersist()

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import timestamp_of_millis
 from ..operators.dedup import copies_report, keep_first
 from ..operators.quality import TRACKING_RULES, apply_drop_rules, failed_rules, rule_failures
 from ..schemas import PAYLOAD_COLUMNS, PAYLOAD_FIELDS, SAMPLE_KEY
@@ -29,7 +30,7 @@ def convert(samples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     cols = []
     for c in PAYLOAD_COLUMNS:
         if c == "timestamp":
-            cols.append(F.timestamp_millis("timestamp").alias("timestamp"))
+            cols.append(timestamp_of_millis(F.col("timestamp")).alias("timestamp"))
         elif c == "acceleration_m_s2":
             cols.append(F.round("acceleration_m_s2", 2).alias("acceleration_m_s2"))
         else:

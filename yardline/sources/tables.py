@@ -15,16 +15,15 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a raw feed over all cores when it arrives in fewer splits than that.
-
-    Decoding JSON is the costliest step before the first shuffle and runs in
-    the scan's tasks.  A feed stored as a few unsplittable files would decode
-    on a few cores; a round-robin repartition fixes that for the price of
-    moving the raw bytes once.  A large feed already has more splits than
-    cores and is left as it is (the check is made at planning time).
+INPUT_PARTITIONS = "yardline.input.partitions"
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Deal a raw feed to ``yardline.input.partitions`` tasks, if the session sets it.
+
+    Decoding JSON runs in the tasks that read it.  A feed stored as a few files
+    that cannot be split decodes on a few cores unless it is dealt out first.
+    Without the setting the feed stays as it is read, as a large one should.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
