@@ -9,7 +9,7 @@ from yardline.operators.dedup import keep_first
 from yardline.operators.quality import PLAY_RULES, TRACKING_RULES, apply_drop_rules, rule_failures
 from yardline.plans.dimensions import typed_plays
 from yardline.plans.facts import fact_separation, fact_separation_whole_seconds
-from yardline.plans.features import play_features
+from yardline.plans.features import with_play_features
 from yardline.plans.scoring import confidence_band
 
 SILVER_DDL = (
@@ -120,7 +120,7 @@ def test_array_features_ignore_nulls(spark):
         "game_id string, play_id string, telemetry_history_array array<struct<player_id:string,"
         "timestamp:timestamp,speed_mph:double,acceleration_m_s2:double>>",
     )
-    out = {r["play_id"]: r for r in play_features(traj).collect()}
+    out = {r["play_id"]: r for r in with_play_features(traj).collect()}
     assert out["p1"]["mean_vel"] == 2.0 and out["p1"]["max_acc"] == 3.0 and out["p1"]["min_vel"] == 1.0
     assert out["p2"]["mean_vel"] == 0.0 and out["p2"]["max_acc"] == 0.0
 

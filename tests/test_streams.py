@@ -1,13 +1,16 @@
 """Streams: restart from a checkpoint without losing or repeating input."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
 from yardline import jobs
+from yardline.schemas import PAYLOAD_FIELDS
 from yardline.sources.landing import decode_lines, read_landing_stream
 from yardline.sources.messages import decode_records
 from yardline.sources.tables import read_table
+from yardline.streaming import ingest
 from yardline.streaming.ingest import append_to_table
 from yardline.streaming.monitors import ingest_rate, player_load_windows
 
@@ -111,3 +114,26 @@ def test_closed_plays_carry_the_batch_trajectory(spark, small):
             [tuple(s) for s in batch[key]["telemetry_history_array"]]
         assert row["players_tracked"] == batch[key]["players_tracked"]
         assert all(abs(row[c] - features[key][c]) < 1e-9 for c in FEATURE_COLUMNS)
+
+
+def test_archived_payloads_keep_line_breaks_and_blanks(spark, scratch):
+    # Payloads made up for the test: one broken over two lines, one of spaces only.
+    rows = [(b'{"game_id":"g1",\n"play_id":"p1"}',), (b"  ",), (b'{"game_id":"g2"}',)]
+    spark.createDataFrame(rows, "value binary").write.parquet(scratch + "/in")
+    stream = spark.readStream.schema("value binary").parquet(scratch + "/in")
+    ingest.archive_payloads(stream, scratch + "/archive", scratch + "/checkpoint").awaitTermination()
+    back = decode_lines(ingest.read_archive(spark, scratch + "/archive"), keep_blank=True)
+    assert sorted((r["game_id"] or "", r["play_id"] or "") for r in back.collect()) == [("", ""), ("g1", "p1"), ("g2", "")]
+
+
+def test_published_table_decodes_as_it_is(spark, scratch):
+    when = datetime.datetime(2026, 1, 1)
+    names = [n for n, _ in PAYLOAD_FIELDS]
+    values = {"game_id": 'a "x_coord":"NaN" b', "player_id": "p", "x_coord": float("nan"), "y_coord": 1.5, "timestamp": when}
+    schema = ", ".join(f"`{n}` {'timestamp' if n == 'timestamp' else kind}" for n, kind in PAYLOAD_FIELDS)
+    silver = spark.createDataFrame([tuple(values.get(n) for n in names)] * 3, schema)
+    ingest.publish(ingest.to_wire_messages(silver), "clean", table_path=scratch + "/topic")
+    rows = decode_records(spark.read.parquet(scratch + "/topic")).collect()
+    assert len({(r["partition"], r["offset"]) for r in rows}) == 3
+    for r in rows:
+        assert (r["game_id"], r["y_coord"], str(r["x_coord"])) == (values["game_id"], 1.5, "nan")

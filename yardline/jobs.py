@@ -219,6 +219,14 @@ def player_speed_bands(spark: SparkSession, base: str) -> DataFrame:
     return analytics.player_speed_bands(silver_tracking(spark, base))
 
 
+def receiver_route_depth(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.receiver_route_depth(silver_tracking(spark, base))
+
+
+def defender_closing_speed(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.defender_closing_speed(fact_separation(spark, base))
+
+
 def play_duration_summary(spark: SparkSession, base: str) -> DataFrame:
     return analytics.play_duration_summary(silver_tracking(spark, base))
 
@@ -276,7 +284,7 @@ def play_trajectory_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def play_features(spark: SparkSession, base: str) -> DataFrame:
-    return features.play_features(play_trajectory(spark, base))
+    return features.play_features(silver_tracking(spark, base))
 
 
 # -- work folders ---------------------------------------------------------------------
@@ -326,8 +334,7 @@ def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
     records = read_table(spark, base, MESSAGES)
     listed = audits.malformed_messages(records)
     quarantine = _run_folder(spark, "quarantine_messages")
-    records.join(listed.select("partition", "offset"), ["partition", "offset"], "left_semi").write.mode(
-        "overwrite").parquet(quarantine)
+    records.where(audits.malformed_reason().isNotNull()).write.parquet(quarantine)
     return listed
 
 
@@ -371,7 +378,7 @@ def archive_replay(spark: SparkSession, base: str) -> DataFrame:
     run = _run_folder(spark, "archive")
     q = ingest.archive_payloads(_stream_of_table(spark, base, MESSAGES), run + "/archive", run + "/_checkpoint")
     q.awaitTermination()
-    return decode_lines(ingest.read_archive(spark, run + "/archive")).select(*PAYLOAD_COLUMNS)
+    return decode_lines(ingest.read_archive(spark, run + "/archive"), keep_blank=True).select(*PAYLOAD_COLUMNS)
 
 
 def publish_json(spark: SparkSession, base: str, topic: str = "tracking.clean") -> DataFrame:

@@ -455,6 +455,46 @@ def player_speed_bands(silver: DataFrame) -> DataFrame:
                     .alias(f"{name}_ms"))
     return steps.groupBy("player_id", "game_id").agg(F.count(F.lit(1)).alias("samples"), *aggs)
 
+
+def _finite(value: Column) -> Column:
+    return F.abs(value) < float("inf")  # NaN sorts above infinity
+
+
+def receiver_route_depth(silver: DataFrame) -> DataFrame:
+    """Greatest downfield and sideways travel of each receiver in a live play, from the player's first sample of it."""
+    live = silver.where(
+        (F.col("position") == "WR") & (F.col("play_status") == "ACTIVO") & F.col("timestamp").isNotNull()
+        & _finite(F.col("x_coord")) & _finite(F.col("y_coord"))
+    )
+    start = F.min(F.struct("timestamp", "x_coord", "y_coord"))
+    return live.groupBy("game_id", "play_id", "player_id").agg(
+        F.count(F.lit(1)).alias("samples"),
+        (F.max("x_coord") - start["x_coord"]).alias("depth_yards"),
+        F.greatest(F.max("y_coord") - start["y_coord"], start["y_coord"] - F.min("y_coord")).alias("lateral_yards"),
+    )
+
+
+def defender_closing_speed(fact: DataFrame) -> DataFrame:
+    """How fast the nearest defender closes in on each receiver in each play; negative while the gap grows.
+
+    Consecutive frames count when both have the same nearest defender.
+    """
+    w = Window.partitionBy("game_id", "play_id", "offensive_player_sk").orderBy("timestamp")
+    later = F.lead(F.struct("timestamp", "separation_yards", "defensive_player_sk")).over(w)
+    keys = ["game_id", "play_id", "offensive_player_sk", "defensive_player_sk"]
+    steps = fact.where(_finite(F.col("separation_yards"))).withColumn("later", later).where(
+        F.col("later").isNotNull() & F.col("later.defensive_player_sk").eqNullSafe(F.col("defensive_player_sk"))
+    ).select(
+        *keys, (F.col("separation_yards") - F.col("later.separation_yards")).alias("closed"),
+        ((_millis(F.col("later.timestamp")) - _millis(F.col("timestamp"))) / 1000.0).alias("seconds"),
+    )
+    return steps.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.round(F.sum("closed") / F.sum("seconds"), 2).alias("avg_closing_yards_per_s"),
+        F.round(F.max(F.col("closed") / F.col("seconds")), 2).alias("max_closing_yards_per_s"),
+    )
+
+
 FRAME_ALIGNMENT_SQL = (
     SILVER_CTE + ", per_ts AS (SELECT game_id, play_id, \"timestamp\", count(*) AS n, min(player_id) AS player_id "
     "FROM silver GROUP BY ALL), around AS (SELECT *, epoch_ms(\"timestamp\") - epoch_ms(lag(\"timestamp\") OVER w) "
@@ -476,3 +516,19 @@ PLAYER_SPEED_BANDS_SQL = (
     )
     + " FROM steps GROUP BY ALL"
 )
+RECEIVER_ROUTE_DEPTH_SQL = (
+    SILVER_CTE + ", live AS (SELECT *, first_value(x_coord) OVER w AS x0, first_value(y_coord) OVER w AS y0 FROM silver "
+    "WHERE position = 'WR' AND play_status = 'ACTIVO' AND \"timestamp\" IS NOT NULL AND isfinite(x_coord) AND isfinite(y_coord) "
+    "WINDOW w AS (PARTITION BY game_id, play_id, player_id ORDER BY \"timestamp\")) SELECT game_id, play_id, player_id, "
+    "count(*) AS samples, max(x_coord - x0) AS depth_yards, max(abs(y_coord - y0)) AS lateral_yards FROM live GROUP BY ALL"
+)
+DEFENDER_CLOSING_SPEED_SQL = (
+    SILVER_CTE + FACT_CTE + ", steps AS (SELECT *, lead(defensive_player_sk) OVER w AS next_defender, separation_yards - "
+    "lead(separation_yards) OVER w AS closed, (epoch_ms(lead(\"timestamp\") OVER w) - epoch_ms(\"timestamp\")) / 1000.0 AS seconds "
+    "FROM fact WHERE isfinite(separation_yards) WINDOW w AS (PARTITION BY game_id, play_id, offensive_player_sk ORDER BY "
+    "\"timestamp\")), speeds AS (SELECT game_id, play_id, offensive_player_sk, defensive_player_sk, count(*) AS pairs, "
+    "sum(closed) / sum(seconds) AS mean_speed, max(closed / seconds) AS top_speed FROM steps WHERE seconds IS NOT NULL AND "
+    "next_defender IS NOT DISTINCT FROM defensive_player_sk GROUP BY ALL) SELECT game_id, play_id, offensive_player_sk, "
+    "defensive_player_sk, pairs, " + sql_round_half_up("mean_speed", 2) + " AS avg_closing_yards_per_s, "
+    + sql_round_half_up("top_speed", 2) + " AS max_closing_yards_per_s FROM speeds"
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.payload import allow_repeated_keys, is_json_object, parse_record, typed_fields
@@ -10,17 +10,20 @@ from ..functions.text import timestamp_of_millis
 from ..schemas import PAYLOAD_FIELDS
 
 
-def malformed_messages(records: DataFrame) -> DataFrame:
-    """Records whose payload cannot be decoded: null, empty, or not one JSON object."""
-    allow_repeated_keys(records.sparkSession)
-    text = F.col("value").cast("string")
-    reason = (
+def malformed_reason() -> Column:
+    """Why the payload of a broker record cannot be decoded; null when it can."""
+    return (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(F.length("value") == 0, F.lit("empty"))
-        .when(~is_json_object(text), F.lit("not_json"))
+        .when(~is_json_object(F.col("value").cast("string")), F.lit("not_json"))
     )
+
+
+def malformed_messages(records: DataFrame) -> DataFrame:
+    """Records whose payload cannot be decoded: null, empty, or not one JSON object."""
+    allow_repeated_keys(records.sparkSession)
     return records.select(
-        "partition", "offset", reason.alias("reason"), F.col("timestamp").alias("broker_time"),
+        "partition", "offset", malformed_reason().alias("reason"), F.col("timestamp").alias("broker_time"),
         F.col("key").cast("string").alias("key_text"),
     ).where(F.col("reason").isNotNull())
 

@@ -21,10 +21,11 @@ FILE_FIELDS = PAYLOAD_FIELDS + FILE_EXTRA_FIELDS
 KNOWN_FIELDS = [n for n, _ in FILE_FIELDS]
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Bronze rows from landed lines (``source_file``, ``arrived_at``, ``line``).
 
-    One row per line, repeats included; blank lines give no row.  The line is
+    One row per line, repeats included; blank lines give no row unless
+    ``keep_blank`` is set (archived payloads may be blank).  The line is
     decoded into the 14 payload fields plus ``status`` and ``test`` against a
     pinned schema.  ``_rescued_data`` keeps, with their original JSON values,
     the fields outside the schema and those whose value did not fit its type.
@@ -34,7 +35,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line")
     # Two parses per line, each selected once: the typed record, and the map of
     # all members with their original JSON values (for rescue and validity).
-    staged = lines.where(F.btrim(text, F.lit(" \t\r\n")) != "").select(
+    wanted = lines if keep_blank else lines.where(F.btrim(text, F.lit(" \t\r\n")) != "")
+    staged = wanted.select(
         text.alias("_text"),
         parse_record(text, FILE_FIELDS).alias("_p"),
         parse_members(text).alias("_m"),
