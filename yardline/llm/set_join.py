@@ -153,7 +153,13 @@ def _grouped(documents: DataFrame, key: str, text: str, size: int, percent: int)
     known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = write_out(pairs.join(known, ["a", "b"], "left_anti"), "rest")
     more = _check(pairs, docs, text, size, percent)
-    roots = components(links.union(more))
+    # Components are already known but for these links, so the search goes on between their roots alone.
+    root_of = lambda end: roots.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
+    between = more.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left").select(
+        F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+    merged = components(between).select(F.col("id").alias("root"), F.col("root").alias("least"))
+    everyone = roots.union(merged.select("root", "root")).distinct()
+    roots = everyone.join(merged, "root", "left").select("id", F.coalesce("least", "root").alias("root"))
     of_class = classes.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
     full = docs.where("n > 0").select("row", "digest").join(of_class, "digest").select("row", "root")
     return docs, write_out(full.union(docs.where("n = 0").select("row", F.col("row").alias("root"))), "members")
