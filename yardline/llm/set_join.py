@@ -11,7 +11,7 @@ one, it takes over that set's answers: it belongs to the same component, and the
 list's other members of that component are skipped.  What remains are pairs from
 different components, and every one of those is checked.  So no link between
 components is lost, and a group of thousands of near copies costs about as many
-comparisons as it has members.
+comparisons as it has members, unless most of its members are just too different.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from .url_rules import BloomFilter
 # This decides how long the index lists are, never what is found.
 COMMON_SAMPLE = 4000
 COMMON_TEXTS = 3
+# Entries of a list with which each entry is compared before all remaining pairs are; this changes speed, not results.
+CHANCES = 16
 
 
 class Shingler:
@@ -123,6 +125,33 @@ def _check(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int
     return write_out(full.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "found")
 
 
+def _could_link(x: Column, y: Column, percent: int) -> Column:
+    """Whether the sets of two entries of a list could be similar enough, by their sizes and by what follows the entries' places."""
+    reach = F.least(x["n"] - x["at"], y["n"] - y["at"])
+    return (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"])) & ((100 + percent) * reach >= percent * (x["n"] + y["n"])) & (x["id"] != y["id"])
+
+
+def _distinct_pairs(entries: DataFrame) -> DataFrame:
+    return entries.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _open_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """Entries, with their ``root``, of the lists that hold more than one component."""
+    told = lists.select("gram", "id", "n", "at").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    several = told.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
+    return write_out(told.join(several, "gram"), "open")
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links; the search goes on between the known roots alone."""
+    root_of = lambda end: roots.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
+    between = links.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left").select(
+        F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+    merged = components(between).select(F.col("id").alias("root"), F.col("root").alias("least"))
+    everyone = roots.union(merged.select("root", "root")).distinct()
+    return write_out(everyone.join(merged, "root", "left").select("id", F.coalesce("least", "root").alias("root")), "roots")
+
+
 def _grouped(documents: DataFrame, key: str, text: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Two tables: every row as ``document``, with ``row`` (a number given here) and its ``n`` n-grams; and the ``root`` of each ``row``."""
     common = _common(documents, key, text, size)
@@ -130,36 +159,30 @@ def _grouped(documents: DataFrame, key: str, text: str, size: int, percent: int)
     docs = write_out(rows.select("row", _indexed(size, percent, common, F.col("document")[text]).alias("s"), "document").select("row", "s.*", "document"), "texts")
     classes = docs.where("n > 0").groupBy("digest").agg(F.min("row").alias("id"))
     named = docs.select("row", "n", "digest", "prefix").join(classes.select(F.col("id").alias("row")), "row")
-    # Entries that share their n-gram with another set, beside the first entry of their list in reach.
+    # Entries that share their n-gram with another set, beside the list's first entry and the one before.
     entries = named.select(F.col("row").alias("id"), "n", F.posexplode("prefix").alias("at", "gram"))
     by_size = Window.partitionBy("gram").orderBy("n", "id")
+    entry = F.struct("id", "n", "at")
     lists = write_out(
-        entries.select("*", F.lag("id").over(by_size).alias("before"), F.lead("id").over(by_size).alias("after"), F.first("id").over(by_size).alias("head"))
+        entries.select("*", F.lag(entry).over(by_size).alias("before"), F.lead("id").over(by_size).alias("after"), F.first(entry).over(by_size).alias("head"))
         .where("before IS NOT NULL OR after IS NOT NULL"), "lists")
-    heads = lists.where("before IS NOT NULL").select(F.explode(F.array("head", "before")).alias("a"), F.col("id").alias("b"))
-    first = write_out(heads.distinct(), "pairs")
-    links = _check(first, docs, text, size, percent)
-    roots = write_out(components(links), "roots")
-    # Pairs of one list that are still in different components, and could be similar by size and position.
-    told = lists.select("gram", "id", "n", "at").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    open_lists = told.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
-    told = write_out(told.join(open_lists, "gram"), "open")
-    x, y = told.alias("x"), told.alias("y")
-    reach = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    rest = x.join(y, F.col("x.gram") == F.col("y.gram")).where(
-        (F.col("x.root") < F.col("y.root")) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        & ((100 + percent) * reach >= percent * (F.col("x.n") + F.col("y.n"))))
-    pairs = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = write_out(pairs.join(known, ["a", "b"], "left_anti"), "rest")
-    more = _check(pairs, docs, text, size, percent)
-    # Components are already known but for these links, so the search goes on between their roots alone.
-    root_of = lambda end: roots.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
-    between = more.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left").select(
-        F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
-    merged = components(between).select(F.col("id").alias("root"), F.col("root").alias("least"))
-    everyone = roots.union(merged.select("root", "root")).distinct()
-    roots = everyone.join(merged, "root", "left").select("id", F.coalesce("least", "root").alias("root"))
+    heads = lists.where("before IS NOT NULL").select(entry.alias("x"), F.explode(F.array("head", "before")).alias("y"))
+    could = lambda x, y: _could_link(x, y, percent)
+    known = write_out(_distinct_pairs(heads.where(could(F.col("x"), F.col("y")))), "pairs")
+    roots = write_out(components(_check(known, docs, text, size, percent)), "roots")
+    # Chance neighbours in each list join most of what is left of a large group, so that few pairs remain for the last step.
+    told = _open_lists(lists, roots)
+    by_chance = Window.partitionBy("gram").orderBy(F.xxhash64("id", "gram"), "id").rowsBetween(-CHANCES, -1)
+    entry = F.struct("id", "n", "at", "root")
+    near = told.select(entry.alias("x"), F.collect_list(entry).over(by_chance).alias("near"))
+    open_pairs = F.filter("near", lambda y: (y["root"] != F.col("x.root")) & could(F.col("x"), y))
+    pairs = write_out(_distinct_pairs(near.select("x", F.explode(open_pairs).alias("y"))).join(known, ["a", "b"], "left_anti"), "chance")
+    roots = _merged(roots, _check(pairs, docs, text, size, percent))
+    # Every pair of one list that is still in different components, and could be similar by size and position.
+    told = _open_lists(lists, roots).select("gram", entry.alias("e"))
+    both = told.withColumnRenamed("e", "x").join(told.withColumnRenamed("e", "y"), "gram").where("x.root < y.root")
+    pairs = write_out(_distinct_pairs(both.where(could(F.col("x"), F.col("y")))).join(known.union(pairs), ["a", "b"], "left_anti"), "rest")
+    roots = _merged(roots, _check(pairs, docs, text, size, percent))
     of_class = classes.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
     full = docs.where("n > 0").select("row", "digest").join(of_class, "digest").select("row", "root")
     return docs, write_out(full.union(docs.where("n = 0").select("row", F.col("row").alias("root"))), "members")
