@@ -429,13 +429,13 @@ def silver_tracking_incremental(spark: SparkSession, base: str, batches: int = 4
 
 def player_features_incremental(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
     root = _run_folder(spark, "features_incremental")
-    incremental.run_backfill(spark, bronze_messages(spark, base), root, batches)
+    incremental.run_backfill(spark, bronze_messages(spark, base), root, batches, derived=("player_features",))
     return incremental.read_player_features(spark, root + "/player_features")
 
 
 def fact_separation_by_game_refresh(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
     root = _run_folder(spark, "fact_incremental")
-    incremental.run_backfill(spark, bronze_messages(spark, base), root, batches)
+    incremental.run_backfill(spark, bronze_messages(spark, base), root, batches, derived=("fact",))
     return incremental.read_fact_table(spark, root + "/fact")
 
 

@@ -100,8 +100,8 @@ def training_summary(training: DataFrame) -> DataFrame:
 
 
 def placeholder_labels(play_features: DataFrame, seed: int) -> DataFrame:
-    """Random 0/1 labels (seeded); a single play is used twice, once per label."""
-    labelled = play_features.withColumn("label", F.when(F.rand(seed) > 0.5, 1).otherwise(0))
+    """Random 0/1 labels, fixed by seed, game and play; a single play is used twice, once per label."""
+    labelled = play_features.withColumn("label", F.pmod(F.xxhash64(F.lit(seed), "game_id", "play_id"), F.lit(2)).cast("int"))
     if labelled.limit(2).count() == 1:
         return labelled.withColumn("label", F.lit(0)).unionByName(labelled.withColumn("label", F.lit(1)))
     return labelled
