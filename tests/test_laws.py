@@ -354,3 +354,12 @@ def test_evaluation_split_and_importances(spark, medium):
         assert 0.0 <= ev["test_auc"] <= 1.0
     weights = [r["importance"] for r in jobs.feature_importance(spark, medium).collect()]
     assert all(w >= 0 for w in weights) and (abs(sum(weights) - 1.0) < 1e-9 or sum(weights) == 0)
+
+
+def test_placeholder_labels_do_not_depend_on_partitioning(spark):
+    plays = spark.range(200).selectExpr("cast(id % 7 as string) AS game_id", "concat('play_', id) AS play_id")
+    labels = [
+        {(r["game_id"], r["play_id"]): r["label"] for r in scoring.placeholder_labels(plays.repartition(n), seed=3).collect()}
+        for n in (1, 5)
+    ]
+    assert labels[0] == labels[1] and 60 < sum(labels[0].values()) < 140
