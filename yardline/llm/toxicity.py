@@ -11,9 +11,8 @@ it imitates.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -52,25 +51,40 @@ class ToxicityModel:
         return score
 
 
+def _word_shares(texts: list[str], min_texts: int) -> tuple[list[str], SparsePairs]:
+    """Words found in at least ``min_texts`` texts, and the share of each text's words that each of them makes up."""
+    numbers: dict[str, int] = {}
+    words, parts, sizes = [], [], []
+    for text in texts:
+        word, times = np.unique(np.array([numbers.setdefault(w, len(numbers)) for w in _words(text.lower())], np.int32), return_counts=True)
+        words.append(word)
+        parts.append((times / max(1, times.sum())).astype(np.float32))
+        sizes.append(len(word))
+    word, part = np.concatenate(words), np.concatenate(parts)
+    often = np.bincount(word, minlength=len(numbers)) >= min_texts
+    inside, place = often[word], (np.cumsum(often) - 1).astype(np.int32)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[inside]
+    vocabulary = [w for w, kept in zip(numbers, often) if kept]
+    return vocabulary, SparsePairs(text, place[word[inside]], part[inside], (len(texts), len(vocabulary)))
+
+
 def fit(
-    texts: list[str], labels: list[int], *, buckets: int = 1 << 16, size: int = 4, rounds: int = 60,
+    texts: list[str], labels: list[int], *, buckets: int = 1 << 16, size: int = 4, settled: float = 0.001,
     min_texts: int = 4, seed: int = 7,
 ) -> ToxicityModel:
     """Train embeddings and softmax jointly by full-batch Adam; without both labels, score the label's share.
 
-    ``min_texts``: words found in fewer training texts are left out of training.
+    Training ends when ten steps lower the loss by less than the share ``settled``
+    of its first value.  ``min_texts``: words found in fewer training texts are left
+    out of training.
     """
     share = float(np.mean(labels)) if labels else 0.0
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(buckets), 6.0 if share else -6.0)
-    bags = [Counter(_words(t.lower())) for t in texts]
-    found = Counter(w for bag in bags for w in bag)
-    vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in found.items() if n >= min_texts))}
-    cells = [(i, vocabulary[w], n / max(1, sum(bag.values()))) for i, bag in enumerate(bags) for w, n in bag.items() if w in vocabulary]
-    if not cells:
+    vocabulary, words_of = _word_shares(texts, min_texts)
+    if not vocabulary:
         return ToxicityModel(np.zeros(buckets), float(np.log(share / (1 - share))))
-    words_of = SparsePairs(*map(list, zip(*cells)), (len(bags), len(vocabulary)))
-    row, col = subwords(list(vocabulary), buckets)
+    row, col = subwords(vocabulary, buckets)
     used, col = np.unique(col, return_inverse=True)
     subwords_of = SparsePairs(row, col, 1 / np.bincount(row)[row], (len(vocabulary), len(used)))
 
@@ -78,12 +92,15 @@ def fit(
     scale, rng, y = 100.0, np.random.default_rng(seed), np.eye(2)[np.asarray(labels)]
     params = [rng.normal(0, 0.01, (len(used), size)), rng.normal(0, 0.3, (size, 2)), np.log([1 - share, share])]
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
-    for step in range(1, rounds + 1):
+    losses: list[float] = []
+    while len(losses) <= 10 or losses[-11] - losses[-1] >= settled * losses[0]:
         vectors, softmax, bias = params
         hidden = scale * words_of.dot(subwords_of.dot(vectors))
         z = hidden @ softmax + bias
         p = np.exp(z - z.max(axis=1, keepdims=True))
-        error = (p / p.sum(axis=1, keepdims=True) - y) / len(y)
+        p /= p.sum(axis=1, keepdims=True)
+        losses.append(-float(np.log(np.maximum((p * y).sum(axis=1), 1e-300)).mean()))
+        error, step = (p - y) / len(y), len(losses)
         back = scale * subwords_of.t_dot(words_of.t_dot(error @ softmax.T))
         slopes = [back + 1e-7 * vectors, hidden.T @ error + 1e-4 * softmax, error.sum(axis=0)]
         for k, (g, (m, v)) in enumerate(zip(slopes, moments)):
@@ -98,21 +115,24 @@ def fit(
 
 def train(
     documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    folds: int = 5, held_out_fold: int = 0, sample: int = 4000, longest: int = 100_000,
+    folds: int = 5, held_out_fold: int = 0, most_toxic: int = 5000, most_clean: int = 10_000, longest: int = 100_000,
 ) -> ToxicityModel:
     """Fit on labelled rows outside the held-out fold.
 
-    ``sample`` bounds the labelled rows that are used (those with the smallest
-    hash of the key), ``longest`` the characters of a text that may train, so the
-    driver gets a bounded amount however large the tables are.  Null keys, labels
-    and texts do not train; a key labelled more than once counts as its largest label.
+    Toxic rows are rare, so all of them train, up to ``most_toxic``, beside up to
+    ``most_clean`` others (those with the smallest hashes of the key); the model's
+    bias is then moved back to the share of toxic rows among all labels.
+    ``longest`` bounds the characters of a text that may train, so the driver gets a
+    bounded amount however large the tables are.  Null keys, labels and texts do not
+    train; a key labelled more than once counts as its largest label.
     """
     fold = id_bucket(F.col(key), folds)
-    chosen = (
+    known = (
         labels.where(F.col(key).isNotNull() & F.col(label).isNotNull() & (fold != held_out_fold))
         .groupBy(F.col(key).alias("label_key")).agg(F.max(label).alias("label_value"))
-        .orderBy(F.xxhash64("label_key"), "label_key").limit(sample)
     )
+    is_toxic, by_hash = F.col("label_value") > 0, (F.xxhash64("label_key"), "label_key")
+    chosen = known.where(is_toxic).orderBy(*by_hash).limit(most_toxic).union(known.where(~is_toxic).orderBy(*by_hash).limit(most_clean))
     rows = (
         documents.select(F.col(key).alias("text_key"), F.col(text).alias("text_value"))
         .where(F.length("text_value") <= longest)
@@ -120,7 +140,12 @@ def train(
         .groupBy("text_key").agg(F.min("text_value").alias("text_value"), F.max("label_value").alias("label_value"))
         .orderBy("text_key").collect()
     )
-    return fit([r["text_value"] for r in rows], [int(r["label_value"] > 0) for r in rows])
+    drawn = [int(r["label_value"] > 0) for r in rows]
+    model, toxic = fit([r["text_value"] for r in rows], drawn), sum(drawn)
+    if not 0 < toxic < len(drawn):
+        return model
+    all_toxic, all_clean = known.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+    return replace(model, bias=model.bias + float(np.log(all_toxic / all_clean) - np.log(toxic / (len(drawn) - toxic))))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
