@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import Remembered, SparsePairs, id_bucket, subwords
@@ -151,18 +151,21 @@ def fit(texts: list[str], languages: list[str], *, length: int = 40, buckets: in
 
 def train(
     documents: DataFrame, *, key: str = "doc_id", text: str = "text", language: str = "lang",
-    folds: int = 3, held_out_fold: int = 1, sample: int = 500, longest: int = 20_000,
+    folds: int = 3, held_out_fold: int = 1, sample: int = 150, longest: int = 20_000,
 ) -> LanguageModel:
     """Fit on rows outside the held-out fold whose language is known.
 
-    ``sample`` bounds the training rows (those with the smallest hash of the key)
-    and ``longest`` their characters, so the driver gets a bounded amount.
+    Every language trains on up to ``sample`` keys, those with its smallest hashes,
+    so a rare language is learnt as well as a common one.  ``longest`` bounds the
+    characters of a text that may train.
     """
-    rows = (
-        documents.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(language).alias("l"))
-        .where(F.col("l").isNotNull() & F.col("t").isNotNull() & (F.length("t") <= longest) & (id_bucket(F.col("k"), folds) != held_out_fold))
-        .orderBy(F.xxhash64("k"), "k", "l", "t").limit(sample).collect()
+    known = (
+        documents.select(F.xxhash64(key).alias("h"), F.col(text).alias("t"), F.col(language).alias("l"))
+        .where(F.col("l").isNotNull() & F.col("t").isNotNull() & (F.length("t") <= longest) & (id_bucket(F.col(key), folds) != held_out_fold))
     )
+    first = F.row_number().over(Window.partitionBy("l").orderBy("h"))
+    chosen = known.select("l", "h").distinct().withColumn("n", first).where(F.col("n") <= sample).select("l", "h")
+    rows = known.join(F.broadcast(chosen), ["l", "h"]).groupBy("l", "h").agg(F.min("t").alias("t")).orderBy("h", "l").collect()
     return fit([r["t"] for r in rows], [r["l"] for r in rows])
 
 
