@@ -21,8 +21,13 @@ from pyspark.sql import functions as F
 from .common import find_words
 
 # (bytes up to which the limits hold, least ratio, greatest ratio)
+# Up to 120 bytes, prose and noise shrink alike.  From there to 500 bytes, random printable characters stay
+# below the least ratio and passages of ordinary prose above it.
 BANDS = (
-    (500, 0.0, 2.1),
+    (120, 0.0, 2.1),
+    (200, 1.05, 2.1),
+    (300, 1.1, 2.1),
+    (500, 1.2, 2.1),
     (1_000, 1.2, 2.3),
     (2_000, 1.3, 2.6),
     (8_000, 1.4, 3.0),
