@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, compression_bands, language_crf, mixture, nn_descent, set_join, suffix_tree, token_counts, toxicity, url_rules
+from . import (
+    byte_bpe, collocations, compression_bands, language_crf, mixture, nn_descent, packing, set_join, suffix_tree, token_counts, toxicity, url_rules, whitening,
+)
 from .common import id_bucket
 
 URL_RULES = [
@@ -89,3 +91,19 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nn_descent.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the first eight whitened components; ``deviation`` is null where it passes 64 bits."""
+    whitened = whitening.whiten(_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2,048."""
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json"))
