@@ -22,7 +22,10 @@ ODD_TEXTS = [
 ]
 
 
-def test_ids_equal_the_library(tokenizer_file):
+@pytest.mark.parametrize("most_parts", [50, 1_000_000])
+def test_ids_equal_the_library(tokenizer_file, monkeypatch, most_parts):
+    monkeypatch.setattr(packing, "BATCH_CHARS", 500)
+    monkeypatch.setattr(packing, "MOST_PARTS", most_parts)
     encoder = packing.UnitEncoder(tokenizer_file)
     rng = random.Random(3)
     pieces = ["the", "The", "ÉTÉ", "été", "'s", "'", ".", ",", "!?", " ", " ", " ", "\n", "\t", "12", "_", "ß", "é́", "<|endoftext|>", "　", "\x1f"]

@@ -27,7 +27,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import Remembered, write_out
+from .common import write_out
 
 Plan = list[tuple[dict[int, int], int]]  # configurations (pieces of each length) and how often each is used
 
@@ -152,14 +152,29 @@ class Places:
 _plain_word = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)").fullmatch
 _WORD_END = "</w>"
 _WORDS_AT_ONCE = 1000
+# Characters split at once, and the parts from which on a worker starts to learn them anew.
+BATCH_CHARS, MOST_PARTS = 1 << 22, 1_500_000
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
 
 
 class UnitEncoder:
-    """Token ids, as little-endian 32-bit numbers, of the parts of texts between spaces.
+    """Token ids of texts, from the ids of their parts between spaces.
 
     The tokenizer drops white space and joins nothing across it, so a text's ids are
-    those of its parts.  Plain words are encoded many at a time; their last token
-    carries the end mark of the word, which tells their ids apart.
+    those of its parts.  Parts are numbered and encoded once; texts then are gathered
+    from the ids of all parts.  Plain words are encoded many at a time; their last
+    token carries the end mark of the word, which tells their ids apart.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -170,33 +185,61 @@ class UnitEncoder:
         ends = [i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(_WORD_END)]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_word[ends] = True
-        self.known = Remembered(self._encode)
+        self.marks = dict(zip(".,;:!?", self._whole(list(".,;:!?")))) | {"": b""}
+        self.words: dict[str, bytes] = {}
+        self._forget_parts()
+
+    def _forget_parts(self) -> None:
+        self.numbers, self.flat, self.start = Numbers(), np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def _whole(self, units: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
-    def _words(self, words: list[str]) -> dict[str, bytes]:
-        ids = {}
+    def _learn_words(self, words: list[str]) -> None:
         for i in range(0, len(words), _WORDS_AT_ONCE):
             some = words[i : i + _WORDS_AT_ONCE]
-            found = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            found = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             cuts = (4 * np.flatnonzero(self.ends_word[found]) + 4).tolist()
-            data = found.tobytes()
-            ids.update(zip(some, map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
-        return ids
-
-    def _encode(self, units: list[str]) -> list[bytes]:
-        parts = [_plain_word(u) for u in units]
-        words = self._words(list({p[1].lower() for p in parts if p}))
-        marks = dict(zip(".,;:!?", self._whole(list(".,;:!?")))) | {"": b""}
+            self.words.update(zip(some, map(found.tobytes().__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
+
+    def _learn(self) -> None:
+        """Encode the parts that were numbered last."""
+        units, self.numbers.new = self.numbers.new, []
+        parts = [(p[1].lower(), p[2]) if p else None for p in map(_plain_word, units)]
+        self._learn_words([w for w in {p[0] for p in parts if p} if w not in self.words])
         others = iter(self._whole([u for u, p in zip(units, parts) if not p]))
-        return [words[p[1].lower()] + marks[p[2]] if p else next(others) for p in parts]
+        words, marks = self.words, self.marks
+        ids = [words[p[0]] + marks[p[1]] if p else next(others) for p in parts]
+        self.flat = np.concatenate([self.flat, np.frombuffer(b"".join(ids), "<u4")])
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4])
 
     def ids(self, texts) -> Iterator[bytes]:
-        units = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        of = self.known.lookup(units)
-        for found in units:
-            yield b"".join(map(of, found))
+        """Little-endian 32-bit ids of each text; null and empty texts have none."""
+        batch, size = [], 0
+        for text in texts:
+            batch.append(text or "")
+            size += len(batch[-1])
+            if size >= BATCH_CHARS:
+                yield from self._batch_ids(batch)
+                batch, size = [], 0
+        yield from self._batch_ids(batch)
+
+    def _batch_ids(self, texts: list[str]) -> Iterator[bytes]:
+        if len(self.words) > MOST_PARTS // 2:
+            self.words = {}
+        if len(self.numbers) > MOST_PARTS:
+            self._forget_parts()
+        number, found = self.numbers.__getitem__, []
+        for text in texts:
+            units = text.replace("\n", " ").split(" ")
+            found.append(np.fromiter(map(number, units), np.int64, len(units)))
+        if self.numbers.new:
+            self._learn()
+        for units in found:
+            first = self.start[units]
+            length = self.start[units + 1] - first
+            end = np.cumsum(length)
+            yield self.flat[np.arange(end[-1]) + np.repeat(first - end + length, length)].tobytes()
 
 
 @lru_cache(maxsize=1)
