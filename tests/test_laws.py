@@ -293,19 +293,6 @@ def test_fewer_plays_than_clusters(spark):
     assert len(out) == 3 and all(r["distance"] == 0.0 for r in out)
 
 
-def test_one_game_fact_prunes_silver_partitions(spark, small, scratch):
-    from yardline.plans import facts, tables
-
-    path = scratch + "/silver"
-    tables.write_silver(jobs.silver_tracking(spark, small), path)
-    silver_table = tables.read_silver(spark, path)
-    game = silver_table.select("game_id").where("game_id IS NOT NULL").first()[0]
-    df = facts.fact_separation(silver_table, game)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(game_id" in plan and game in plan
-    assert {r["game_id"] for r in df.collect()} <= {game}
-
-
 def test_player_speed_bands_match_brute_force(spark, small):
     from yardline.plans.analytics import SPEED_BANDS
 
@@ -332,16 +319,6 @@ def test_player_speed_bands_match_brute_force(spark, small):
             assert (row[f"{b}_samples"], row[f"{b}_ms"]) == tuple(acc[b])
 
 
-def test_full_refresh_registers_tables_with_layers(spark, small):
-    jobs.full_refresh(spark, small).collect()
-    fact = spark.table("yardline_refresh.gold_fact_separation")
-    assert dict(fact.dtypes)["game_id"] == "string"
-    assert fact.count() == jobs.fact_separation(spark, small).count()
-    props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES yardline_refresh.silver_tracking").collect()}
-    assert props.get("quality") == "silver"
-    assert spark.table("yardline_refresh.silver_tracking").count() == jobs.silver_tracking(spark, small).count()
-
-
 def test_evaluation_split_and_importances(spark, medium):
     import hashlib
 

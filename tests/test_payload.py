@@ -123,3 +123,16 @@ def test_bare_nan_is_no_text_and_far_times_are_null(spark):
     row = spark.createDataFrame([('{"game_id":NaN}', 1_790_000_000_000_000_000)], "t string, ms bigint")
     out = row.select(*typed_fields(parse_record(F.col("t"), fields), F.col("t"), fields), timestamp_of_millis(F.col("ms")).alias("time")).first()
     assert out["game_id"] is None and out["time"] is None
+
+
+def test_inner_objects_do_not_decide_a_fields_type(spark):
+    texts = [
+        '{"game_id":123,"x":{"game_id":"b"}}', '{"game_id":"123","x":{"game_id":5}}',
+        '{"x_coord":NaN,"x":{"x_coord":"a"}}', '{"x_coord":"NaN","x":{"x_coord":1}}',
+    ]
+    messages = _decode(spark, texts)
+    lines = spark.createDataFrame([(t, str(i)) for i, t in enumerate(texts)], "line string, source_file string")
+    files = {int(r["source_file"]): r for r in decode_lines(lines.withColumn("arrived_at", F.current_timestamp())).collect()}
+    for rows in (messages, files):
+        assert [rows[i]["game_id"] for i in range(2)] == [None, "123"]
+        assert str(rows[2]["x_coord"]) == "nan" and rows[3]["x_coord"] is None

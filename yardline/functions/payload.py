@@ -50,27 +50,33 @@ def looks_like_object(text: Column) -> Column:
     return bare.startswith("{") & bare.endswith("}") & single
 
 
-def _quoted_value(text: Column, field: str) -> Column:
-    """True when ``field`` appears in the text with a quoted (string) value."""
-    return text.rlike('"' + field + r'"\s*:\s*"')
+def _is_text(text: Column, field: str) -> Column:
+    """True when the object's own member ``field`` is a JSON string.
+
+    In an object without inner objects the member's name can't stand anywhere else,
+    so the raw text tells; otherwise the members are parsed.
+    """
+    flat = F.call_function("locate", F.lit("{"), text, F.instr(text, "{") + 1) == 0
+    parsed = F.schema_of_variant(parse_members(text).getItem(field)) == "STRING"
+    return (
+        F.when(flat & (F.instr(text, f'"{field}":"') > 0), True)
+        .when(flat, text.rlike(f'"{field}"\\s*:\\s*"'))
+        .otherwise(F.coalesce(parsed, F.lit(False)))
+    )
 
 
 def _string_field(parsed: Column, text: Column, field: str) -> Column:
     value = parsed.getField(field)
     # Only values that read like a JSON number, literal, object or array can
-    # come from a non-string token; those are checked against the raw text.
+    # come from a non-string token.
     maybe_raw = value.rlike(r'^(-?[0-9]|true$|false$|"?(NaN|[-+]?Infinity|[-+]?INF)"?$|\{|\[)')
-    return (
-        F.when(value.isNull() | ~maybe_raw, value)
-        .when(F.instr(text, '"' + field + '":"') > 0, value)
-        .when(_quoted_value(text, field), value)
-    )
+    return F.when(value.isNull() | ~maybe_raw, value).when(_is_text(text, field), value)
 
 
 def _double_field(parsed: Column, text: Column, field: str) -> Column:
     value = parsed.getField(field)
     special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(special & _quoted_value(text, field), F.lit(None).cast("double")).otherwise(value)
+    return F.when(special & _is_text(text, field), F.lit(None).cast("double")).otherwise(value)
 
 
 def parse_record(text: Column, fields: list[tuple[str, str]]) -> Column:
@@ -117,10 +123,9 @@ def parse_members(text: Column) -> Column:
     return F.from_json(text, RESCUE_MAP_TYPE, _STRICT)
 
 
-def is_json_object(text: Column, members: Column | None = None) -> Column:
+def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object (false for null text)."""
-    parsed = members if members is not None else parse_members(text)
-    return F.coalesce(looks_like_object(text) & parsed.isNotNull(), F.lit(False))
+    return F.coalesce(looks_like_object(text) & parse_members(text).isNotNull(), F.lit(False))
 
 
 def misfit_names(members: Column, typed: dict[str, Column], known: list[str]) -> Column:

@@ -3,39 +3,42 @@
 Each function takes a ``SparkSession`` and the folder holding the input tables
 (``tracking_messages``, ``landing_lines``, ``game_schedule``, ``play_calls``,
 ``player_roster``, one Parquet table each) and returns the product as a lazy
-DataFrame.  They compose the plan functions; nothing is computed until the
-caller acts on the result.  Products that are tables in the refresh (silver,
-features, dimensions, fact) are recomputed from the raw inputs here;
-``plans.tables.full_refresh`` writes them once and reads them back instead.
-Products whose job is to maintain a table (streams, incremental merges, the
-scored table, the file route's tables) write it under the shared
-``spark.checkpoint.dir`` and return what they wrote.
-
-Clock stamps (``feature_timestamp`` ...) are part of the written tables; the
-products returned here leave them out unless they are named columns.
+DataFrame.
+
+Silver, features, dimensions and the fact are tables with a lasting name, in one
+catalog database per input folder.  The job of such a table replaces it.  Reports read
+the stored tables, and have them made first where they are missing or older than the
+input files.  Files go under the shared ``spark.checkpoint.dir``; a session that names
+none stores nothing, and every report then starts from the raw input.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import analytics, audits, dimensions, facts, features, matchups, scoring, silver, tables
+from .plans.store import TableStore, mark_of_files
 from .schemas import PAYLOAD_COLUMNS, SILVER_COLUMNS
-from .session import checkpoint_dir
+from .session import checkpoint_dir, has_checkpoint_dir
 from .sources.landing import decode_lines
 from .sources.messages import decode_records
-from .sources.tables import read_table, spread_input
-from .streaming import incremental, ingest, monitors
+from .sources.tables import read_sheet_csv, read_table, spread_input, write_sheet_csv
+from .streaming import incremental, ingest, merging, monitors
 
 MESSAGES = "tracking_messages"
 LANDING = "landing_lines"
 GAMES = "game_schedule"
 PLAYS = "play_calls"
 ROSTER = "player_roster"
+SHEETS = {"game": GAMES, "play": PLAYS, "player": ROSTER}
+
+# Names the catalog database of the stored tables; without it, each input folder has one of its own.
+DATABASE_SETTING = "yardline.database"
 
 
 # -- inputs and layers ----------------------------------------------------------
@@ -52,41 +55,96 @@ def bronze_files(spark: SparkSession, base: str) -> DataFrame:
     return decode_lines(_feed(spark, base, LANDING))
 
 
+# -- stored tables --------------------------------------------------------------------
+
+def _store(spark: SparkSession, base: str) -> TableStore:
+    """The tables made from one input folder."""
+    database = spark.conf.get(DATABASE_SETTING, None) or f"yardline_{_input_tag(base)}"
+    return TableStore(spark, f"{checkpoint_dir(spark)}/yardline-tables/{database}", database)
+
+
+def _made_from(spark: SparkSession, base: str, inputs: tuple[str, ...]) -> str:
+    return mark_of_files(spark, [f"{base.rstrip('/')}/{name}.parquet" for name in inputs])
+
+
+def _replaced(spark: SparkSession, base: str, table: str, rows: DataFrame, inputs: tuple[str, ...] = (MESSAGES,)) -> DataFrame:
+    """Replace a stored table and return its rows; without a shared folder, just the rows."""
+    if not has_checkpoint_dir(spark):
+        return rows
+    return tables.store_table(_store(spark, base), table, rows, _made_from(spark, base, inputs))
+
+
+def _current(spark: SparkSession, base: str, table: str, make: Callable[[], DataFrame], inputs: tuple[str, ...] = (MESSAGES,),
+             game_id: str | None = None) -> DataFrame:
+    """The stored table, or one game of it; made first if it is missing or its input files have changed."""
+    if not has_checkpoint_dir(spark):
+        rows = make()
+        return rows if game_id is None else rows.where(F.col("game_id") == game_id)
+    store = _store(spark, base)
+    if store.notes(table).get("made_from") != _made_from(spark, base, inputs):
+        make()
+    return store.read(table, game_id)
+
+
+def _silver(spark: SparkSession, base: str, game_id: str | None = None) -> DataFrame:
+    return _current(spark, base, "silver_tracking", lambda: silver_tracking(spark, base), game_id=game_id)
+
+
+def _fact(spark: SparkSession, base: str) -> DataFrame:
+    return _current(spark, base, "gold_fact_separation", lambda: _new_fact(spark, base))
+
+
+def _files_silver(spark: SparkSession, base: str) -> DataFrame:
+    return _current(spark, base, "files_silver_tracking", lambda: silver_tracking_files(spark, base), (LANDING,))
+
+
+def _dimension(spark: SparkSession, base: str, entity: str) -> DataFrame:
+    return _current(spark, base, f"gold_dim_{entity}", lambda: _new_dimension(spark, base, entity), (SHEETS[entity],))
+
+
 def silver_tracking(spark: SparkSession, base: str) -> DataFrame:
-    return silver.silver_from_messages(bronze_messages(spark, base))
+    """Replace the stored silver tracking table with the samples of the broker records."""
+    return _replaced(spark, base, "silver_tracking", silver.silver_from_messages(bronze_messages(spark, base)))
 
 
 def silver_tracking_files(spark: SparkSession, base: str) -> DataFrame:
-    """The file route's silver table, written partitioned by game in its own folder."""
-    return _written(spark, "files_silver_tracking", silver.silver_from_files(bronze_files(spark, base)),
-                    ["game_id"], stamp="silver_processed_at")
+    """The file route's silver table, stored beside that of the messages."""
+    return _replaced(spark, base, "files_silver_tracking", silver.silver_from_files(bronze_files(spark, base)), (LANDING,))
 
 
 def silver_tracking_merged(spark: SparkSession, base: str) -> DataFrame:
-    """One silver table from both routes, written partitioned by game."""
+    """One silver table from both routes."""
     merged = silver.silver_merged(bronze_messages(spark, base), bronze_files(spark, base))
-    return _written(spark, "merged_silver_tracking", merged, ["game_id"], stamp="silver_processed_at")
+    return _replaced(spark, base, "merged_silver_tracking", merged, (MESSAGES, LANDING))
 
 
 def quarantine_tracking(spark: SparkSession, base: str) -> DataFrame:
-    """Samples removed by the drop rules, written as a table beside silver."""
-    return _written(spark, "quarantine_tracking", silver.quarantine(bronze_messages(spark, base)), ["game_id"])
+    """Samples removed by the drop rules, stored beside silver."""
+    return _replaced(spark, base, "quarantine_tracking", silver.quarantine(bronze_messages(spark, base)))
 
 
 def dedup_tracking(spark: SparkSession, base: str) -> DataFrame:
     return silver.duplicate_samples(bronze_messages(spark, base))
 
 
+def _new_dimension(spark: SparkSession, base: str, entity: str) -> DataFrame:
+    """Replace a sheet's text, typed and dimension tables."""
+    sheet = read_table(spark, base, SHEETS[entity])
+    if not has_checkpoint_dir(spark):
+        return tables.DIMENSIONS[entity][1](sheet)
+    return tables.store_dimension(_store(spark, base), entity, sheet, _made_from(spark, base, (SHEETS[entity],)))
+
+
 def dim_game(spark: SparkSession, base: str) -> DataFrame:
-    return dimensions.dim_game(read_table(spark, base, GAMES))
+    return _new_dimension(spark, base, "game")
 
 
 def dim_play(spark: SparkSession, base: str) -> DataFrame:
-    return dimensions.dim_play(read_table(spark, base, PLAYS))
+    return _new_dimension(spark, base, "play")
 
 
 def dim_player(spark: SparkSession, base: str) -> DataFrame:
-    return dimensions.dim_player(read_table(spark, base, ROSTER))
+    return _new_dimension(spark, base, "player")
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -105,186 +163,192 @@ def dimension_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 # -- separation fact and matchups ---------------------------------------------------
 
+def _new_fact(spark: SparkSession, base: str) -> DataFrame:
+    return _replaced(spark, base, "gold_fact_separation", facts.fact_separation(_silver(spark, base)))
+
+
 def fact_separation(spark: SparkSession, base: str) -> DataFrame:
-    """All games, unless the session setting ``yardline.game_id`` names one."""
-    return facts.fact_separation(silver_tracking(spark, base), spark.conf.get("yardline.game_id", None))
+    """Replace the stored fact; the session setting ``yardline.game_id`` may name the one game to return."""
+    return facts.restrict_to_game(_new_fact(spark, base), spark.conf.get("yardline.game_id", None))
 
 
 STUDY_GAME_SETTING = "yardline.study.game_id"
 
 
 def fact_separation_one_game(spark: SparkSession, base: str, game_id: str | None = None) -> DataFrame:
-    """One game's facts, to refresh or study a single game.
+    """One game's facts from its stored samples, to refresh or study a single game.
 
     The game comes from the argument, else from the session setting
     ``yardline.study.game_id``; ``'TODOS'`` (or neither) keeps all games.
     """
     chosen = game_id or spark.conf.get(STUDY_GAME_SETTING, facts.ALL_GAMES)
-    return facts.fact_separation(silver_tracking(spark, base), chosen)
+    return facts.fact_separation(_silver(spark, base, None if chosen == facts.ALL_GAMES else chosen))
 
 
 def fact_separation_whole_seconds(spark: SparkSession, base: str) -> DataFrame:
-    return facts.fact_separation_whole_seconds(silver_tracking(spark, base))
+    return facts.fact_separation_whole_seconds(_silver(spark, base))
 
 
 def frame_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return facts.receiver_defender_pairs(silver_tracking(spark, base))
+    return facts.receiver_defender_pairs(_silver(spark, base))
 
 
 def matchup_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return matchups.matchup_leaderboard(
-        facts.fact_separation(silver_tracking(spark, base)), dim_player(spark, base), dim_play(spark, base)
+        _fact(spark, base), _dimension(spark, base, "player"), _dimension(spark, base, "play")
     )
 
 
 def matchup_leaderboard_whole_seconds(spark: SparkSession, base: str) -> DataFrame:
     return matchups.matchup_leaderboard(
-        fact_separation_whole_seconds(spark, base), dim_player(spark, base), dim_play(spark, base)
+        fact_separation_whole_seconds(spark, base), _dimension(spark, base, "player"), _dimension(spark, base, "play")
     )
 
 
 def matchup_third_down(spark: SparkSession, base: str) -> DataFrame:
     return matchups.matchup_leaderboard(
-        facts.fact_separation(silver_tracking(spark, base)), dim_player(spark, base), dim_play(spark, base),
+        _fact(spark, base), _dimension(spark, base, "player"), _dimension(spark, base, "play"),
         down=3, min_plays=3,
     )
 
 
 def top_matchups_per_team(spark: SparkSession, base: str) -> DataFrame:
     return matchups.top_matchups_per_team(
-        facts.fact_separation(silver_tracking(spark, base)), dim_player(spark, base), dim_play(spark, base)
+        _fact(spark, base), _dimension(spark, base, "player"), _dimension(spark, base, "play")
     )
 
 
 def matchup_leaderboard_by_id(spark: SparkSession, base: str) -> DataFrame:
-    return matchups.matchups_by_id(facts.fact_separation(silver_tracking(spark, base)), dim_play(spark, base))
+    return matchups.matchups_by_id(_fact(spark, base), _dimension(spark, base, "play"))
 
 
 def separation_by_coverage(spark: SparkSession, base: str) -> DataFrame:
     coverage = F.lower(F.trim(F.col("expected_coverage")))
     return matchups.separation_by_play_attribute(
-        facts.fact_separation(silver_tracking(spark, base)), dim_play(spark, base), coverage, "coverage"
+        _fact(spark, base), _dimension(spark, base, "play"), coverage, "coverage"
     )
 
 
 def separation_by_down(spark: SparkSession, base: str) -> DataFrame:
     return matchups.separation_by_play_attribute(
-        facts.fact_separation(silver_tracking(spark, base)), dim_play(spark, base), F.col("down"), "down"
+        _fact(spark, base), _dimension(spark, base, "play"), F.col("down"), "down"
     )
 
 
 def receiver_separation_profile(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.receiver_separation_profile(facts.fact_separation(silver_tracking(spark, base)))
+    return analytics.receiver_separation_profile(_fact(spark, base))
 
 
 def defender_coverage_profile(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.defender_coverage_profile(facts.fact_separation(silver_tracking(spark, base)))
+    return analytics.defender_coverage_profile(_fact(spark, base))
 
 
 def closest_approach_per_play(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.closest_approach_per_play(facts.fact_separation(silver_tracking(spark, base)))
+    return analytics.closest_approach_per_play(_fact(spark, base))
 
 
 def approx_separation_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.approx_separation_quantiles(facts.fact_separation(silver_tracking(spark, base)))
+    return analytics.approx_separation_quantiles(_fact(spark, base))
 
 
 # -- tracking reports ---------------------------------------------------------------
 
 def top_speed_leaderboard(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.top_speed_leaderboard(silver_tracking(spark, base))
+    return analytics.top_speed_leaderboard(_silver(spark, base))
 
 
 def team_speed_profile(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.team_speed_profile(silver_tracking(spark, base))
+    return analytics.team_speed_profile(_silver(spark, base))
 
 
 def live_vs_huddle_workload(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.live_vs_huddle_workload(silver_tracking(spark, base))
+    return analytics.live_vs_huddle_workload(_silver(spark, base))
 
 
 def approx_speed_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.approx_speed_quantiles(silver_tracking(spark, base))
+    return analytics.approx_speed_quantiles(_silver(spark, base))
 
 
 def approx_distinct_players(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.approx_distinct_players(silver_tracking(spark, base))
+    return analytics.approx_distinct_players(_silver(spark, base))
 
 
 def player_distance_covered(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.player_distance_covered(silver_tracking(spark, base))
+    return analytics.player_distance_covered(_silver(spark, base))
 
 
 def player_speed_bands(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.player_speed_bands(silver_tracking(spark, base))
+    return analytics.player_speed_bands(_silver(spark, base))
 
 
 def receiver_route_depth(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.receiver_route_depth(silver_tracking(spark, base))
+    return analytics.receiver_route_depth(_silver(spark, base))
 
 
 def defender_closing_speed(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.defender_closing_speed(fact_separation(spark, base))
+    return analytics.defender_closing_speed(_fact(spark, base))
 
 
 def play_duration_summary(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.play_duration_summary(silver_tracking(spark, base))
+    return analytics.play_duration_summary(_silver(spark, base))
 
 
 def frame_player_counts(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.frame_player_counts(silver_tracking(spark, base))
+    return analytics.frame_player_counts(_silver(spark, base))
 
 
 def sensor_gaps(spark: SparkSession, base: str, max_gap_ms: int = 1500) -> DataFrame:
-    return analytics.sensor_gaps(silver_tracking(spark, base), max_gap_ms)
+    return analytics.sensor_gaps(_silver(spark, base), max_gap_ms)
 
 
 def frame_alignment(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.frame_alignment(silver_tracking(spark, base))
+    return analytics.frame_alignment(_silver(spark, base))
 
 
 def orphan_tracking_plays(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.orphan_tracking_plays(silver_tracking(spark, base), dim_play(spark, base))
+    return analytics.orphan_tracking_plays(_silver(spark, base), _dimension(spark, base, "play"))
 
 
 def unknown_tracked_players(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.unknown_tracked_players(silver_tracking(spark, base), dim_player(spark, base))
+    return analytics.unknown_tracked_players(_silver(spark, base), _dimension(spark, base, "player"))
 
 
 def play_coverage_report(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.play_coverage_report(silver_tracking(spark, base), dim_play(spark, base))
+    return analytics.play_coverage_report(_silver(spark, base), _dimension(spark, base, "play"))
 
 
 def game_summary(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.game_summary(silver_tracking(spark, base), dim_game(spark, base))
+    return analytics.game_summary(_silver(spark, base), _dimension(spark, base, "game"))
 
 
 def game_conditions_speed(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.game_conditions_speed(silver_tracking(spark, base), dim_game(spark, base))
+    return analytics.game_conditions_speed(_silver(spark, base), _dimension(spark, base, "game"))
 
 
 # -- features ---------------------------------------------------------------------
 
 def player_features(spark: SparkSession, base: str) -> DataFrame:
-    return features.player_features(silver_tracking(spark, base))
+    """Replace the stored player features."""
+    return _replaced(spark, base, "gold_player_features", features.player_features(_silver(spark, base)))
 
 
 def play_trajectory(spark: SparkSession, base: str) -> DataFrame:
-    return features.play_trajectory(silver_tracking(spark, base))
+    """Replace the stored play trajectories."""
+    return _replaced(spark, base, "gold_play_trajectory", features.play_trajectory(_silver(spark, base)))
 
 
 def player_features_files(spark: SparkSession, base: str) -> DataFrame:
-    """Player features of the file route, written to that route's own gold folder."""
-    return _written(spark, "files_gold_player_features", features.player_features(silver_tracking_files(spark, base)))
+    """Player features of the file route, in a table of their own."""
+    return _replaced(spark, base, "files_gold_player_features", features.player_features(_files_silver(spark, base)), (LANDING,))
 
 
 def play_trajectory_files(spark: SparkSession, base: str) -> DataFrame:
-    """Play trajectories of the file route, written to that route's own gold folder."""
-    return _written(spark, "files_gold_play_trajectory", features.play_trajectory(silver_tracking_files(spark, base)))
+    """Play trajectories of the file route, in a table of their own."""
+    return _replaced(spark, base, "files_gold_play_trajectory", features.play_trajectory(_files_silver(spark, base)), (LANDING,))
 
 
 def play_features(spark: SparkSession, base: str) -> DataFrame:
-    return features.play_features(silver_tracking(spark, base))
+    return features.play_features(_silver(spark, base))
 
 
 # -- work folders ---------------------------------------------------------------------
@@ -294,22 +358,6 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/yardline-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _written(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None,
-             stamp: str | None = None) -> DataFrame:
-    """Write a product as a table under the shared folder and return it read back.
-
-    ``stamp`` names an audit column stamped with the write time; it is kept in
-    the table and left out of the returned rows.  The read uses the written
-    schema, so partition folders keep their text values.
-    """
-    path = _run_folder(spark, name)
-    out = df.withColumn(stamp, F.current_timestamp()) if stamp else df
-    if partition_by:
-        out = out.repartition(*partition_by, *[c for c in ("play_id",) if c in df.columns and c not in partition_by])
-    tables.write_table(out, path, partition_by or ())
-    return spark.read.schema(out.schema).parquet(path).select(*df.columns)
-
-
 def _input_tag(base: str) -> str:
     return hashlib.md5(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
@@ -369,8 +417,35 @@ def bronze_from_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bronze_from_files(spark: SparkSession, base: str) -> DataFrame:
-    """Decode landed lines into bronze (the file stream reader serves live landing folders)."""
-    return bronze_files(spark, base)
+    """Stream landed lines into the file route's bronze table (checkpointed append) and return its rows."""
+    run = _run_folder(spark, "bronze_files")
+    q = ingest.append_to_table(decode_lines(_stream_of_table(spark, base, LANDING)), run + "/table", run + "/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(run + "/table").drop("ingested_at")
+
+
+def bronze_from_sheets(spark: SparkSession, base: str) -> DataFrame:
+    """Export the sheets as CSV, load the files into the sheets' bronze tables and return all rows as text cells."""
+    run, rows = _run_folder(spark, "sheets"), []
+    for entity, name in SHEETS.items():
+        sheet = read_table(spark, base, name)
+        write_sheet_csv(sheet, f"{run}/{name}")
+        loaded = tables.store_table(_store(spark, base), f"bronze_dim_{entity}", read_sheet_csv(spark, f"{run}/{name}", sheet.columns))
+        rows.append(loaded.select(F.lit(name).alias("sheet"), F.array(*sheet.columns).alias("cells")))
+    return rows[0].union(rows[1]).union(rows[2])
+
+
+def archive_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Fill gaps of the message route from landed files and return the fact of all games.
+
+    The tables stay for as long as the messages do: a later run reads new files only.
+    """
+    store = _store(spark, base)
+    root = f"{store.root}/backfill/{_input_tag(_made_from(spark, base, (MESSAGES,)))}"
+    merging.backfill_from_files(_stream_of_table(spark, base, LANDING), bronze_messages(spark, base), root).awaitTermination()
+    store.point("backfilled_tracking", root + "/tracking", layer="silver", comment="Message samples, with gaps filled from files")
+    store.point("backfilled_fact_separation", root + "/fact", layer="gold", comment="Separation fact of the backfilled samples")
+    return merging.read_backfilled_fact(spark, root)
 
 
 def archive_replay(spark: SparkSession, base: str) -> DataFrame:
@@ -383,7 +458,7 @@ def archive_replay(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_json(spark: SparkSession, base: str, topic: str = "tracking.clean") -> DataFrame:
     """Encode silver samples as wire messages and write them in the broker layout."""
-    messages = ingest.to_wire_messages(silver_tracking(spark, base))
+    messages = ingest.to_wire_messages(_silver(spark, base))
     run = _run_folder(spark, "publish")
     ingest.publish(messages, topic, table_path=run + "/outbox")
     return spark.read.parquet(run + "/outbox").select(
@@ -394,28 +469,22 @@ def publish_json(spark: SparkSession, base: str, topic: str = "tracking.clean")
 # -- refresh and maintenance ----------------------------------------------------------------
 
 def full_refresh(spark: SparkSession, base: str) -> DataFrame:
-    layout = tables.TableLayout(_run_folder(spark, "refresh"), database="yardline_refresh")
-    return tables.full_refresh(
-        spark, read_table(spark, base, MESSAGES), read_table(spark, base, GAMES), read_table(spark, base, PLAYS),
-        read_table(spark, base, ROSTER), layout,
-    )
+    """Replace every stored table, from the broker records and sheets to the leaderboard."""
+    return tables.full_refresh(_store(spark, base), *(read_table(spark, base, name) for name in (MESSAGES, GAMES, PLAYS, ROSTER)))
 
 
 def clustered_rewrite(spark: SparkSession, base: str) -> DataFrame:
     """Silver rewritten clustered by player (the player dimension likewise, by player_sk)."""
     run = _run_folder(spark, "clustered")
-    tables.write_silver(silver_tracking(spark, base), run + "/silver")
-    silver_rows = spark.read.schema(tables.SILVER_SCHEMA).parquet(run + "/silver")
-    tables.clustered_rewrite(dim_player(spark, base), run + "/dim_player_by_player", "player_sk")
-    rewritten = tables.clustered_rewrite(silver_rows, run + "/silver_by_player", "player_id", ["game_id", "timestamp"])
-    return rewritten.select(*SILVER_COLUMNS)
+    tables.clustered_rewrite(_dimension(spark, base, "player"), run + "/dim_player_by_player", "player_sk")
+    return tables.clustered_rewrite(_silver(spark, base), run + "/silver_by_player", "player_id", ["game_id", "timestamp"])
 
 
 def table_statistics(spark: SparkSession, base: str) -> DataFrame:
-    run = _run_folder(spark, "stats")
-    tables.write_table(silver_tracking(spark, base), run + "/silver_tracking")
-    return tables.analyze_table(spark, run + "/silver_tracking", "silver_tracking",
-                         database="yardline_" + _input_tag(run))
+    """Row count and size of stored silver, computed on a catalog table of its own."""
+    store, run = _store(spark, base), _run_folder(spark, "stats")
+    _silver(spark, base).write.parquet(run + "/silver_tracking")
+    return tables.analyze_table(spark, run + "/silver_tracking", "silver_tracking", database=store.database + "_statistics")
 
 
 # -- incremental ------------------------------------------------------------------------------
@@ -448,15 +517,27 @@ def stream_ingest_rate(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(run + "/out")
 
 
+def _silver_stream(spark: SparkSession, base: str, run: str) -> DataFrame:
+    """Silver samples as a stream of files."""
+    rows = _silver(spark, base)
+    rows.write.parquet(run + "/silver")
+    return spark.readStream.schema(rows.schema).parquet(run + "/silver")
+
+
 def stream_player_load_windows(spark: SparkSession, base: str) -> DataFrame:
-    """Silver is written partitioned by game, then read back as a stream of files."""
     run = _run_folder(spark, "load_windows")
-    tables.write_silver(silver_tracking(spark, base), run + "/silver")
-    stream = spark.readStream.schema(tables.SILVER_SCHEMA).parquet(run + "/silver")
+    stream = _silver_stream(spark, base, run)
     monitors.publish_complete(monitors.player_load_windows(stream), run + "/out", run + "/_checkpoint").awaitTermination()
     return spark.read.parquet(run + "/out")
 
 
+def live_player_board(spark: SparkSession, base: str) -> DataFrame:
+    """Every player's latest sample per game, kept current from the stream of records."""
+    run = _run_folder(spark, "player_board")
+    merging.keep_player_board(_stream_of_table(spark, base, MESSAGES), run).awaitTermination()
+    return merging.read_player_board(spark, run)
+
+
 def stream_live_separation(spark: SparkSession, base: str) -> DataFrame:
     run = _run_folder(spark, "live_separation")
     q = ingest.append_to_table(monitors.live_separation(_stream_of_table(spark, base, MESSAGES)), run + "/out", run + "/_checkpoint")
@@ -466,8 +547,7 @@ def stream_live_separation(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_play_close_features(spark: SparkSession, base: str) -> DataFrame:
     run = _run_folder(spark, "play_close")
-    tables.write_silver(silver_tracking(spark, base), run + "/silver")
-    stream = spark.readStream.schema(tables.SILVER_SCHEMA).parquet(run + "/silver")
+    stream = _silver_stream(spark, base, run)
     q = ingest.append_to_table(monitors.play_close_features(stream), run + "/out", run + "/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(run + "/out").drop("ingested_at")
@@ -497,7 +577,7 @@ def _model(spark: SparkSession, base: str, seed: int):
 
 def play_scores(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Scores from the saved model (trained first if none is saved), written as the scored table."""
-    return _written(spark, "play_scores", scoring.score(_model(spark, base, seed), play_features(spark, base)))
+    return _replaced(spark, base, "gold_play_scores", scoring.score(_model(spark, base, seed), play_features(spark, base)), (MESSAGES, PLAYS))
 
 
 def play_scores_preview(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:

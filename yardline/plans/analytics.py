@@ -86,6 +86,16 @@ def approx_separation_quantiles(fact: DataFrame, accuracy: int = 10_000) -> Data
 
 # -- speed and workload ----------------------------------------------------------
 
+BOARD_COLUMNS = ["game_id", "player_id", "timestamp", "play_id", "play_status", "team", "position", "x_coord", "y_coord",
+                 "speed_mph", "heart_rate_bpm", "stamina_pct"]
+
+
+def player_board(silver_rows: DataFrame) -> DataFrame:
+    """Each player's latest sample in each game; of samples at one time, that of the greatest play id."""
+    latest = F.max(F.struct(*BOARD_COLUMNS[2:])).alias("latest")
+    return silver_rows.where(F.col("timestamp").isNotNull()).groupBy("game_id", "player_id").agg(latest).select("game_id", "player_id", "latest.*")
+
+
 def top_speed_leaderboard(silver: DataFrame, k: int = 10) -> DataFrame:
     per_player = (
         silver.where((F.col("play_status") == LIVE) & F.col("player_id").isNotNull())
@@ -532,3 +542,8 @@ DEFENDER_CLOSING_SPEED_SQL = (
     "defensive_player_sk, pairs, " + sql_round_half_up("mean_speed", 2) + " AS avg_closing_yards_per_s, "
     + sql_round_half_up("top_speed", 2) + " AS max_closing_yards_per_s FROM speeds"
 )
+
+PLAYER_BOARD_SQL = (
+    SILVER_CTE + " SELECT " + ", ".join(f'"{c}"' for c in BOARD_COLUMNS) + " FROM (SELECT *, row_number() OVER (PARTITION BY game_id, player_id "
+    "ORDER BY \"timestamp\" DESC, play_id DESC NULLS LAST) AS place FROM silver WHERE \"timestamp\" IS NOT NULL) WHERE place = 1"
+)

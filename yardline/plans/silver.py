@@ -53,35 +53,41 @@ def silver_from_files(bronze_files: DataFrame) -> DataFrame:
     return apply_drop_rules(deduplicated(bronze_files, FILE_ORDER, keep=["source_file"]), TRACKING_RULES)
 
 
+# Copies of one sample from both routes, best first: messages before files, then by each route's own order.
+COPY_ORDER = ["route_rank", "came_at", "partition", "offset", "source_file", *FILE_ORDER[2:]]
+
+
+def message_copies(bronze: DataFrame) -> DataFrame:
+    """Bronze rows of the broker route in the layout that ``COPY_ORDER`` ranks."""
+    return bronze.select(
+        *PAYLOAD_COLUMNS, F.lit("messages").alias("route"), F.lit(0).alias("route_rank"), F.col("kafka_timestamp").alias("came_at"),
+        "partition", "offset", F.lit(None).cast("string").alias("source_file"))
+
+
+def file_copies(bronze_files: DataFrame) -> DataFrame:
+    """Bronze rows of the file route in the layout that ``COPY_ORDER`` ranks."""
+    return bronze_files.select(
+        *PAYLOAD_COLUMNS, F.lit("files").alias("route"), F.lit(1).alias("route_rank"), F.col("arrived_at").alias("came_at"),
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"), "source_file")
+
+
+def first_copies(copies: DataFrame) -> DataFrame:
+    """The best copy of every sample.  Applying it to parts first changes nothing, so copies can be merged as they come."""
+    return keep_first(copies, SAMPLE_KEY, COPY_ORDER)
+
+
+def silver_from_copies(chosen: DataFrame) -> DataFrame:
+    """Silver samples, with their ``route``, from the best copy of each."""
+    return apply_drop_rules(convert(chosen, keep=["route"]), TRACKING_RULES)
+
+
 def silver_merged(bronze: DataFrame, bronze_files: DataFrame) -> DataFrame:
     """One silver table from both routes; a sample is never counted twice.
 
     The survivor of a key is a broker row when the key has one (chosen as in
-    the broker route), otherwise the file row chosen as in the file route.  A
-    single window over the union orders rows by route first, then by each
-    route's own ordering columns.
+    the broker route), otherwise the file row chosen as in the file route.
     """
-    msgs = bronze.select(
-        *PAYLOAD_COLUMNS,
-        F.lit(0).alias("_route_rank"),
-        F.col("kafka_timestamp").alias("_t"),
-        F.col("partition").alias("_p"),
-        F.col("offset").alias("_o"),
-        F.lit(None).cast("string").alias("_f"),
-        F.lit("messages").alias("route"),
-    )
-    files = bronze_files.select(
-        *PAYLOAD_COLUMNS,
-        F.lit(1).alias("_route_rank"),
-        F.col("arrived_at").alias("_t"),
-        F.lit(None).cast("int").alias("_p"),
-        F.lit(None).cast("bigint").alias("_o"),
-        F.col("source_file").alias("_f"),
-        F.lit("files").alias("route"),
-    )
-    union = msgs.unionByName(files)
-    chosen = keep_first(union, SAMPLE_KEY, ["_route_rank", "_t", "_p", "_o", "_f", *FILE_ORDER[2:]])
-    return apply_drop_rules(convert(chosen, keep=["route"]), TRACKING_RULES)
+    return silver_from_copies(first_copies(message_copies(bronze).unionByName(file_copies(bronze_files))))
 
 
 def quarantine(bronze: DataFrame) -> DataFrame:

@@ -1,228 +1,90 @@
-"""Writing tables, full refresh, clustered rewrites and catalog statistics.
+"""The tables of a refresh, clustered rewrites and catalog statistics.
 
-Tables are Parquet folders under a root the caller chooses (normally inside
-the shared ``spark.checkpoint.dir``).  A refresh overwrites, never appends, so
-rerunning it on the same input writes the same rows.  Each stage reads back
-what the previous stage wrote, which also cuts the lineage between layers: a
-lost executor recomputes from the last written table, not from the raw feed.
+Each stage of a refresh reads back what the stage before it wrote, which also cuts
+the lineage between layers: a lost executor recomputes from the last written table,
+not from the raw feed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from . import dimensions, facts, features, matchups, silver
+from .store import TableStore
 from ..sources.messages import decode_records
 
-TABLE_NAMES = {
-    "bronze": "bronze_tracking",
-    "silver": "silver_tracking",
-    "player_features": "gold_player_features",
-    "play_trajectory": "gold_play_trajectory",
-    "dim_game": "gold_dim_game",
-    "dim_play": "gold_dim_play",
-    "dim_player": "gold_dim_player",
-    "fact": "gold_fact_separation",
-    "quality": "quality_rule_failures",
-    "quarantine": "quarantine_tracking",
-    "silver_dim_game": "silver_dim_game",
-    "silver_dim_play": "silver_dim_play",
-    "silver_dim_player": "silver_dim_player",
-    "bronze_dim_game": "bronze_dim_game",
-    "bronze_dim_play": "bronze_dim_play",
-    "bronze_dim_player": "bronze_dim_player",
+# How each table is stored: its layer and description, whether it is partitioned by game, and its clock columns.
+TABLES = {
+    "bronze_tracking": dict(layer="bronze", comment="Decoded broker records with broker lineage", stamps=["ingested_at"]),
+    "silver_tracking": dict(layer="silver", comment="Tracking samples: deduplicated, typed, rounded and validated", by_game=True, stamps=["ingested_at", "silver_processed_at"]),
+    "quarantine_tracking": dict(layer="silver", comment="Deduplicated samples removed by the drop rules, with the rules they failed", by_game=True),
+    "gold_player_features": dict(layer="gold", comment="Per player and game workload features"),
+    "gold_play_trajectory": dict(layer="gold", comment="Per play ordered trajectory, top speed and players tracked"),
+    "gold_fact_separation": dict(layer="gold", comment="Nearest cornerback and separation per receiver and frame", by_game=True),
+    "quality_rule_failures": dict(layer="silver", comment="Failures per data-quality rule"),
+    "files_silver_tracking": dict(layer="silver", comment="Tracking samples of the file route", by_game=True, stamps=["silver_processed_at"]),
+    "files_gold_player_features": dict(layer="gold", comment="Per player and game workload features of the file route"),
+    "files_gold_play_trajectory": dict(layer="gold", comment="Per play ordered trajectory of the file route"),
+    "merged_silver_tracking": dict(layer="silver", comment="Tracking samples of both routes, none counted twice", by_game=True, stamps=["silver_processed_at"]),
+    "gold_play_scores": dict(layer="gold", comment="Success probability and confidence band of every play"),
+} | {
+    f"{layer}_dim_{entity}": dict(layer=layer, comment=f"{entity.capitalize()} {what}", stamps=["ingestion_timestamp"] if layer == "silver" else [])
+    for entity in ("game", "play", "player") for layer, what in (("bronze", "sheet as landed text"), ("silver", "sheet with typed cells"), ("gold", "dimension"))
 }
-
-
-# Layer tag and description of each refreshed table, stored with the table
-# when the refresh registers it in the catalog.
-TABLE_NOTES = {
-    "bronze": ("bronze", "Decoded broker records with broker lineage"),
-    "silver": ("silver", "Tracking samples: deduplicated, typed, rounded and validated"),
-    "quarantine": ("silver", "Deduplicated samples removed by the drop rules, with the rules they failed"),
-    "player_features": ("gold", "Per player and game workload features"),
-    "play_trajectory": ("gold", "Per play ordered trajectory, top speed and players tracked"),
-    "dim_game": ("gold", "Game dimension"),
-    "dim_play": ("gold", "Play dimension"),
-    "dim_player": ("gold", "Player dimension"),
-    "fact": ("gold", "Nearest cornerback and separation per receiver and frame"),
-    "quality": ("silver", "Failures per data-quality rule"),
-    "silver_dim_game": ("silver", "Typed game sheet"),
-    "silver_dim_play": ("silver", "Typed play sheet"),
-    "silver_dim_player": ("silver", "Typed player sheet"),
-    "bronze_dim_game": ("bronze", "Game sheet as landed text"),
-    "bronze_dim_play": ("bronze", "Play sheet as landed text"),
-    "bronze_dim_player": ("bronze", "Player sheet as landed text"),
+DIMENSIONS = {
+    "game": (dimensions.typed_games, dimensions.dim_game),
+    "play": (dimensions.typed_plays, dimensions.dim_play),
+    "player": (dimensions.typed_players, dimensions.dim_player),
 }
 
 
-@dataclass
-class TableLayout:
-    """Where a refresh writes: a root folder, a table name per product and, optionally, a catalog database.
-
-    With a database, every written table is also registered there as an
-    external table carrying its description and layer tag.
-    """
-
-    root: str
-    names: dict[str, str] = field(default_factory=lambda: dict(TABLE_NAMES))
-    database: str | None = None
-
-    def path(self, key: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.names[key]}"
-
-
-def register_table(spark: SparkSession, database: str, name: str, path: str, schema, partition_by: Sequence[str] = (),
-                   comment: str = "", layer: str = "") -> None:
-    """Register a written Parquet folder as an external catalog table (replacing an earlier entry).
-
-    The schema is given explicitly so partition columns keep their types.
-    Dropping the earlier entry leaves the files alone: the table is external.
-    """
-    plain = [f for f in schema.fields if f.name not in partition_by]
-    parts = [f for f in schema.fields if f.name in partition_by]
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain + parts)
-    qualified = f"`{database}`.`{name}`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    partitioned = f" PARTITIONED BY ({', '.join('`%s`' % p for p in partition_by)})" if partition_by else ""
-    text = comment.replace("'", "")
-    spark.sql(
-        f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{path}' "
-        f"COMMENT '{text}' TBLPROPERTIES ('quality' = '{layer}')"
-    )
-    if partition_by:
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-
-
-def _register_all(spark: SparkSession, layout: TableLayout, partitioned: dict[str, list[str]]) -> None:
-    if not layout.database:
-        return
-    for key, (layer, comment) in TABLE_NOTES.items():
-        path = layout.path(key)
-        parts = partitioned.get(key, [])
-        written = spark.read.parquet(path) if not parts else None
-        schema = written.schema if written is not None else _partitioned_schema(spark, key, path)
-        register_table(spark, layout.database, layout.names[key], path, schema, parts, comment, layer)
-
-
-def _partitioned_schema(spark: SparkSession, key: str, path: str):
-    """Schema of a game-partitioned table: the files' columns plus ``game_id`` as text."""
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    files = spark.read.option("basePath", path).parquet(path).schema
-    fields = [f for f in files.fields if f.name != "game_id"]
-    return StructType(fields + [StructField("game_id", StringType(), True)])
-
-
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_silver(silver_rows: DataFrame, path: str) -> None:
-    """Silver tracking partitioned by game, so one game's refresh or study prunes the rest.
-
-    Rows are hashed on (game, play) before writing: each task writes into few
-    game folders, and a game holding a large share of the samples still
-    spreads over many tasks (and files) instead of one.
-    """
-    stamped = silver_rows.withColumn("silver_processed_at", F.current_timestamp())
-    write_table(stamped.repartition("game_id", "play_id"), path, ["game_id"])
-
-
-# Read-back schemas of the partitioned tables: partition folder names are
-# text, and type inference would turn game ids into numbers.
-SILVER_SCHEMA = (
-    "game_id string, play_id string, play_status string, player_id string, player_name string, "
-    "position string, team string, x_coord double, y_coord double, speed_mph double, "
-    "acceleration_m_s2 double, heart_rate_bpm int, stamina_pct double, timestamp timestamp"
-)
-FACT_SCHEMA = (
-    "game_id string, play_id string, timestamp timestamp, separation_yards double, game_sk string, "
-    "play_sk string, offensive_player_sk string, defensive_player_sk string"
-)
-
-
-def _names(ddl: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in ddl.split(",")]
-
-
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*_names(SILVER_SCHEMA))
+def store_table(store: TableStore, table: str, rows: DataFrame, made_from: str = "") -> DataFrame:
+    """Replace one of the ``TABLES`` and return its stored rows."""
+    return store.replace(table, rows, made_from=made_from, **TABLES[table])
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*_names(FACT_SCHEMA))
+def store_dimension(store: TableStore, entity: str, sheet: DataFrame, made_from: str = "") -> DataFrame:
+    """Replace a sheet's three tables (text, typed, dimension) and return the dimension."""
+    typed, dimension = DIMENSIONS[entity]
+    landed = store_table(store, f"bronze_dim_{entity}", sheet, made_from)
+    store_table(store, f"silver_dim_{entity}", typed(landed), made_from)
+    return store_table(store, f"gold_dim_{entity}", dimension(landed), made_from)
 
 
-def full_refresh(spark: SparkSession, records: DataFrame, games: DataFrame, plays: DataFrame,
-                 roster: DataFrame, layout: TableLayout) -> DataFrame:
+def full_refresh(store: TableStore, records: DataFrame, games: DataFrame, plays: DataFrame, roster: DataFrame) -> DataFrame:
     """Run the chain from broker records and sheets to the matchup leaderboard.
 
-    Writes bronze, silver, the two feature tables, the sheets (bronze text,
-    silver typed, gold dimension), the fact and the rule failure counts; returns
-    the leaderboard computed from the written tables.
+    Replaces bronze, silver, quarantine, the two feature tables, the sheets' tables, the
+    fact and the rule failure counts; returns the leaderboard of the stored tables.
     """
-    now = F.current_timestamp()
-    write_table(decode_records(records).withColumn("ingested_at", now), layout.path("bronze"))
-    bronze = spark.read.parquet(layout.path("bronze")).drop("ingested_at")
-
-    write_silver(silver.silver_from_messages(bronze).withColumn("ingested_at", now), layout.path("silver"))
-    write_table(silver.quarantine(bronze).repartition("game_id", "play_id"), layout.path("quarantine"), ["game_id"])
-    silver_rows = read_silver(spark, layout.path("silver"))
-
-    write_table(features.player_features(silver_rows), layout.path("player_features"))
-    write_table(features.play_trajectory(silver_rows), layout.path("play_trajectory"))
-
-    for key, sheet, typed, gold in (
-        ("dim_game", games, dimensions.typed_games, dimensions.dim_game),
-        ("dim_play", plays, dimensions.typed_plays, dimensions.dim_play),
-        ("dim_player", roster, dimensions.typed_players, dimensions.dim_player),
-    ):
-        write_table(sheet, layout.path("bronze_" + key))
-        landed = spark.read.parquet(layout.path("bronze_" + key))
-        write_table(typed(landed).withColumn("ingestion_timestamp", now), layout.path("silver_" + key))
-        write_table(gold(landed), layout.path(key))
-
-    write_table(
-        silver.tracking_rule_failures(bronze).unionByName(dimensions.sheet_rule_failures(
-            spark.read.parquet(layout.path("bronze_dim_game")),
-            spark.read.parquet(layout.path("bronze_dim_play")),
-            spark.read.parquet(layout.path("bronze_dim_player")),
-        )),
-        layout.path("quality"),
-    )
-
-    write_table(facts.fact_separation(silver_rows), layout.path("fact"), ["game_id"])
-    _register_all(spark, layout, {"silver": ["game_id"], "quarantine": ["game_id"], "fact": ["game_id"]})
-    fact = read_fact(spark, layout.path("fact"))
-    return matchups.matchup_leaderboard(
-        fact, spark.read.parquet(layout.path("dim_player")), spark.read.parquet(layout.path("dim_play"))
-    )
-
-
-def clustered_rewrite(df: DataFrame, path: str, cluster_by: str, then_by: Sequence[str] = (),
-                      files_hint: int | None = None) -> DataFrame:
+    bronze = store_table(store, "bronze_tracking", decode_records(records))
+    samples = store_table(store, "silver_tracking", silver.silver_from_messages(bronze))
+    store_table(store, "quarantine_tracking", silver.quarantine(bronze))
+    store_table(store, "gold_player_features", features.player_features(samples))
+    store_table(store, "gold_play_trajectory", features.play_trajectory(samples))
+    for entity, sheet in (("game", games), ("play", plays), ("player", roster)):
+        store_dimension(store, entity, sheet)
+    sheets = (store.read(f"bronze_dim_{entity}") for entity in DIMENSIONS)
+    store_table(store, "quality_rule_failures", silver.tracking_rule_failures(bronze).unionByName(dimensions.sheet_rule_failures(*sheets)))
+    fact = store_table(store, "gold_fact_separation", facts.fact_separation(samples))
+    return matchups.matchup_leaderboard(fact, store.read("gold_dim_player"), store.read("gold_dim_play"))
+
+
+def clustered_rewrite(df: DataFrame, path: str, cluster_by: str, then_by: Sequence[str] = ()) -> DataFrame:
     """Rewrite rows to ``path`` range-partitioned and sorted by ``cluster_by``.
 
     Each output file then covers a narrow key range, so Parquet min/max
     statistics let a filter or join on that column skip most files.  The
     ``then_by`` columns extend the range key so that one very frequent value
-    is split over several files instead of one task.  The original table is
-    left untouched; returns the rewritten rows.
+    is split over several files instead of one task.  Adaptive execution chooses
+    the number of files.  The original table is left untouched; returns the
+    rewritten rows.
     """
-    spark = df.sparkSession
-    n = files_hint or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [cluster_by, *then_by]
-    write_table(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys), path)
-    return spark.read.parquet(path)
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def analyze_table(spark: SparkSession, path: str, table_name: str, database: str = "yardline") -> DataFrame:

@@ -24,18 +24,27 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        value = jdir.get() if jdir.isDefined() else None
+    return value or None
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder."""
+    return _shared_folder(spark) is not None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Stream checkpoints, model files and written tables of a run go below it, so
-    every executor (and a restarted driver) sees them.  Raises if the session
-    names none: a machine-local fallback would not survive a lost executor.
+    Stream checkpoints, model files and stored tables go below it, so every
+    executor (and a restarted driver) sees them.  Raises if the session names
+    none: a machine-local fallback would not survive a lost executor.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            value = jdir.get()
+    value = _shared_folder(spark)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return value.rstrip("/")

@@ -2,7 +2,7 @@
 
 from .landing import decode_lines, read_landing_stream
 from .messages import decode_records, read_kafka_stream
-from .tables import read_sheet_csv, read_table
+from .tables import read_sheet_csv, read_table, write_sheet_csv
 
 __all__ = [
     "decode_lines",
@@ -11,4 +11,5 @@ __all__ = [
     "read_kafka_stream",
     "read_sheet_csv",
     "read_table",
+    "write_sheet_csv",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import (
     allow_repeated_keys,
-    is_json_object,
+    looks_like_object,
     misfit_names,
     parse_members,
     parse_record,
@@ -40,12 +40,13 @@ def decode_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
         text.alias("_text"),
         parse_record(text, FILE_FIELDS).alias("_p"),
         parse_members(text).alias("_m"),
+        looks_like_object(text).alias("_braced"),
         "source_file",
         "arrived_at",
     )
     decoded = staged.select(
-        "_text", "_m", is_json_object(F.col("_text"), F.col("_m")).alias("_ok"), "source_file", "arrived_at",
-        *typed_fields(F.col("_p"), F.col("_text"), FILE_FIELDS),
+        "_text", "_m", F.coalesce(F.col("_braced") & F.col("_m").isNotNull(), F.lit(False)).alias("_ok"), "source_file", "arrived_at",
+        *typed_fields(F.col("_p"), F.col("_text"), FILE_FIELDS, F.col("_braced")),
     )
     typed = {n: F.col(n) for n in KNOWN_FIELDS}
     # Each step is its own projection so no parsed value is recomputed per use.

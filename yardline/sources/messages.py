@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.payload import looks_like_object, parse_record, typed_fields
+from ..functions.payload import allow_repeated_keys, looks_like_object, parse_record, typed_fields
 from ..schemas import PAYLOAD_FIELDS
 
 BRONZE_LINEAGE = ["kafka_timestamp", "topic", "partition", "offset"]
@@ -18,6 +18,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     decoded from ``value`` as UTF-8 JSON, plus the broker lineage.  The key
     bytes and the raw value are not kept.
     """
+    allow_repeated_keys(records.sparkSession)
     text = F.col("value").cast("string")
     staged = records.select(
         text.alias("_text"),
