@@ -91,11 +91,9 @@ def subwords(words: list[str], buckets: int, sizes: tuple[int, ...] = (3, 4, 5))
     """(word number, bucket) of each word with end marks and of each of its character n-grams.
 
     All words are hashed at once: every n-gram is a window over their joined code
-    points.  Words of more than 40 characters keep both ends only, so that one
-    endless "word" costs no more than any other.
+    points.
     """
-    marked = [f"<{w}>" if len(w) <= 40 else f"<{w[:20]} {w[-20:]}>" for w in words]
-    points, length, start = _joined(marked)
+    points, length, start = _joined([f"<{w}>" for w in words])
     owner = np.repeat(np.arange(len(words)), length)
     place = np.arange(len(points)) - start[owner]
     hashes, owners = [np.add.reduceat(points * _POWERS[place], start)], [np.arange(len(words))]
@@ -108,11 +106,16 @@ def subwords(words: list[str], buckets: int, sizes: tuple[int, ...] = (3, 4, 5))
     return np.concatenate(owners), ((mixed >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
 
 
+# Runs of letters, digits and underscores.  A longer run is read in parts of 40 characters, so all of an endless
+# "word", or of a script without spaces, counts as much as ordinary words do.
+word_parts = re.compile(r"\w{1,40}").findall
+
+
 class SparsePairs:
     """A sparse matrix as (row, column, value) with products against narrow dense matrices."""
 
     def __init__(self, row, col, value, shape):
-        self.row, self.col, self.value, self.shape = np.asarray(row), np.asarray(col), np.asarray(value, float), shape
+        self.row, self.col, self.value, self.shape = np.asarray(row), np.asarray(col), np.asarray(value), shape
 
     def dot(self, dense: np.ndarray) -> np.ndarray:
         return np.stack([np.bincount(self.row, self.value * x[self.col], self.shape[0]) for x in dense.T], axis=1)

@@ -18,13 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import Remembered, SparsePairs, id_bucket, subwords
+from .common import Remembered, SparsePairs, id_bucket, subwords, word_parts
 
 UNKNOWN = "und"
 SIZES = (2, 3, 4)
 
-_words = re.compile(r"\w+").findall
-
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, count_pairs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of each word and, if asked for, expected label pairs summed over all places.
@@ -83,7 +81,7 @@ class LanguageModel:
         known = Remembered(self._packed)
 
         def predict(texts) -> list[tuple[str, float]]:
-            found = [_words((t or "").lower()) for t in texts]
+            found = [word_parts((t or "").lower()) for t in texts]
             value = known.lookup(found)
             out = [(UNKNOWN, 0.0)] * len(found)
             order = sorted((i for i, w in enumerate(found) if w), key=lambda i: len(found[i]))
@@ -111,7 +109,7 @@ def fit(texts: list[str], languages: list[str], *, length: int = 40, buckets: in
         return LanguageModel((), np.zeros((buckets, 0)), np.zeros((0, 0)))
     rng, stretches = np.random.default_rng(seed), []
     for text, language in zip(texts, languages):
-        words, at = _words(text.lower()), 0
+        words, at = word_parts(text.lower()), 0
         while at < len(words):
             size = int(rng.integers(4, 36))
             stretches.append([(w, labels.index(language)) for w in words[at : at + size]])

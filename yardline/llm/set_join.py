@@ -56,12 +56,13 @@ class Shingler:
 
 
 def _common(documents: DataFrame, key: str, text: str, size: int) -> np.ndarray:
-    """N-grams that many texts of a bounded sample share."""
-    picked = documents.select(id_bucket(F.col(key), 1 << 30).alias("h"), F.col(text).alias("t")).where(F.length("t") < 20_000)
-    rows = picked.orderBy("h").limit(COMMON_SAMPLE).collect()
-    every = [s for s in Shingler(size).sets({r["t"] for r in rows})]
-    values, counts = np.unique(np.concatenate(every or [np.zeros(0, np.int64)]), return_counts=True)
-    return values[counts >= COMMON_TEXTS]
+    """N-grams that many texts of a bounded sample share, counted on the executors."""
+    drawn = documents.select(id_bucket(F.col(key), 1 << 30).alias("h"), F.col(text).alias("t")).where(F.length("t") < 20_000)
+    last = drawn.select("h").orderBy("h").limit(COMMON_SAMPLE).agg(F.max("h")).first()[0]
+    if last is None:
+        return np.zeros(0, np.int64)
+    grams = drawn.where(F.col("h") <= last).select("t").distinct().select(F.explode(_full_sets(size, F.col("t"))).alias("gram"))
+    return np.sort(grams.groupBy("gram").count().where(F.col("count") >= COMMON_TEXTS).select("gram").toArrow()["gram"].to_numpy())
 
 
 def _indexed(size: int, percent: int, common: np.ndarray, text: Column) -> Column:

@@ -10,18 +10,17 @@ it imitates.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import Remembered, SparsePairs, id_bucket, subwords
-
-_words = re.compile(r"\w+").findall
+from .common import Remembered, SparsePairs, id_bucket, subwords, word_parts, write_out
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,7 @@ class ToxicityModel:
         known = Remembered(self.word_logits)
 
         def score(texts) -> np.ndarray:
-            bags = [_words((t or "").lower()) for t in texts]
+            bags = [word_parts((t or "").lower()) for t in texts]
             logit = known.lookup(bags)
             z = np.array([sum(map(logit, w)) / len(w) if w else 0.0 for w in bags]) + self.bias
             return 1 / (1 + np.exp(-np.clip(z, -60, 60)))
@@ -51,68 +50,93 @@ class ToxicityModel:
         return score
 
 
-def _word_shares(texts: list[str], min_texts: int) -> tuple[list[str], SparsePairs]:
-    """Words found in at least ``min_texts`` texts, and the share of each text's words that each of them makes up."""
-    numbers: dict[str, int] = {}
-    words, parts, sizes = [], [], []
-    for text in texts:
-        word, times = np.unique(np.array([numbers.setdefault(w, len(numbers)) for w in _words(text.lower())], np.int32), return_counts=True)
-        words.append(word)
-        parts.append((times / max(1, times.sum())).astype(np.float32))
-        sizes.append(len(word))
-    word, part = np.concatenate(words), np.concatenate(parts)
-    often = np.bincount(word, minlength=len(numbers)) >= min_texts
-    inside, place = often[word], (np.cumsum(often) - 1).astype(np.int32)
-    text = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[inside]
-    vocabulary = [w for w, kept in zip(numbers, often) if kept]
-    return vocabulary, SparsePairs(text, place[word[inside]], part[inside], (len(texts), len(vocabulary)))
-
-
-def fit(
-    texts: list[str], labels: list[int], *, buckets: int = 1 << 16, size: int = 4, settled: float = 0.001,
-    min_texts: int = 4, seed: int = 7,
+def fit_shares(
+    vocabulary: list[str], shares: SparsePairs, labels: np.ndarray, *, buckets: int = 1 << 16, size: int = 4, patience: int = 30, decay: float = 1e-4, seed: int = 7,
 ) -> ToxicityModel:
-    """Train embeddings and softmax jointly by full-batch Adam; without both labels, score the label's share.
+    """Train embeddings and softmax jointly by full-batch Adam, from the share of each text's words that each word makes up.
 
-    Training ends when ten steps lower the loss by less than the share ``settled``
-    of its first value.  ``min_texts``: words found in fewer training texts are left
-    out of training.
+    Every fifth text only validates.  Training goes on until its loss there has not
+    improved for ``patience`` steps, and keeps the parameters of the best step; no
+    step counts before the training loss has fallen below its first value.
     """
-    share = float(np.mean(labels)) if labels else 0.0
-    if len(set(labels)) < 2:
-        return ToxicityModel(np.zeros(buckets), 6.0 if share else -6.0)
-    vocabulary, words_of = _word_shares(texts, min_texts)
-    if not vocabulary:
-        return ToxicityModel(np.zeros(buckets), float(np.log(share / (1 - share))))
     row, col = subwords(vocabulary, buckets)
     used, col = np.unique(col, return_inverse=True)
-    subwords_of = SparsePairs(row, col, 1 / np.bincount(row)[row], (len(vocabulary), len(used)))
+    subwords_of = SparsePairs(row, col, (1 / np.bincount(row))[row].astype(np.float32), (len(vocabulary), len(used)))
 
     # A mean over hundreds of words hardly moves for one of them, so the text vector is scaled up.
-    scale, rng, y = 100.0, np.random.default_rng(seed), np.eye(2)[np.asarray(labels)]
-    params = [rng.normal(0, 0.01, (len(used), size)), rng.normal(0, 0.3, (size, 2)), np.log([1 - share, share])]
+    scale, rng, y = 100.0, np.random.default_rng(seed), np.eye(2)[labels]
+    learns = np.arange(len(labels)) % 5 > 0
+    if len(set(labels[learns])) < 2 or learns.all():
+        learns = np.ones(len(labels), bool)
+    checks = ~learns if not learns.all() else learns
+    params = [rng.normal(0, 0.01, (len(used), size)), rng.normal(0, 0.3, (size, 2)), np.log(y[learns].mean(axis=0))]
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
-    losses: list[float] = []
-    while len(losses) <= 10 or losses[-11] - losses[-1] >= settled * losses[0]:
+    first, best, kept, step, since = np.inf, np.inf, params, 0, 0
+    while since < patience:
         vectors, softmax, bias = params
-        hidden = scale * words_of.dot(subwords_of.dot(vectors))
+        hidden = scale * shares.dot(subwords_of.dot(vectors))
         z = hidden @ softmax + bias
         p = np.exp(z - z.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
-        losses.append(-float(np.log(np.maximum((p * y).sum(axis=1), 1e-300)).mean()))
-        error, step = (p - y) / len(y), len(losses)
-        back = scale * subwords_of.t_dot(words_of.t_dot(error @ softmax.T))
-        slopes = [back + 1e-7 * vectors, hidden.T @ error + 1e-4 * softmax, error.sum(axis=0)]
+        loss = -np.log(np.maximum((p * y).sum(axis=1), 1e-300))
+        step, since = step + 1, since + 1
+        if step == 1:
+            first = loss[learns].mean()
+        elif loss[learns].mean() >= first and step < 1000:
+            since = 0
+        elif loss[checks].mean() < best - 1e-5:
+            best, kept, since = loss[checks].mean(), params, 0
+        error = (p - y) * learns[:, None] / learns.sum()
+        back = scale * subwords_of.t_dot(shares.t_dot(error @ softmax.T))
+        slopes = [back + decay * vectors, hidden.T @ error + 1e-4 * softmax, error.sum(axis=0)]
+        params = list(params)
         for k, (g, (m, v)) in enumerate(zip(slopes, moments)):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
-            params[k] = params[k] - 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-    vectors, softmax, bias = params
+            params[k] = params[k] - 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
+    vectors, softmax, bias = kept
     weights = np.zeros(buckets)
     weights[used] = scale * vectors @ (softmax[:, 1] - softmax[:, 0])
     return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
+def constant_model(share: float, buckets: int = 1 << 16) -> ToxicityModel:
+    """A model that gives every text the same score."""
+    return ToxicityModel(np.zeros(buckets), float(np.clip(np.log(max(share, 1e-9) / max(1 - share, 1e-9)), -6, 6)))
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each text, and the share of its words that each makes up."""
+    for batch in batches:
+        keys, words, shares = [], [], []
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            bag = Counter(word_parts(text.lower()))
+            total = bag.total()
+            keys.extend([key] * len(bag))
+            words.extend(bag)
+            shares.extend(n / total for n in bag.values())
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(words, pa.string()), pa.array(shares, pa.float32())], ["number", "word", "share"])
+
+
+def fit(texts: DataFrame, labels: np.ndarray, *, min_texts: int = 4) -> ToxicityModel:
+    """Fit on texts with a ``number`` that is their place in ``labels``.
+
+    Words are counted on the executors.  The driver gets those found in at least
+    ``min_texts`` texts, and their shares as packed numbers.
+    """
+    if len(set(labels.tolist())) < 2:
+        return constant_model(float(labels.mean()) if len(labels) else 0.0)
+    bags = write_out(texts.select("number", "text").mapInArrow(_bags, "number int, word string, share float"), "bags")
+    words = bags.groupBy("word").count().where(F.col("count") >= min_texts).select("word").orderBy("word").toArrow()["word"].to_pylist()
+    if not words:
+        return constant_model(float(labels.mean()))
+    column = texts.sparkSession.createDataFrame(pa.table({"word": pa.array(words, pa.string()), "column": pa.array(range(len(words)), pa.int32())}))
+    cells = bags.join(F.broadcast(column), "word").select("number", "column", "share").toArrow()
+    row, col, share = (cells[c].to_numpy() for c in ("number", "column", "share"))
+    order = np.lexsort((col, row))  # sums then don't depend on the order in which tasks end
+    return fit_shares(words, SparsePairs(row[order], col[order], share[order], (len(labels), len(words))), labels)
+
+
 def train(
     documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic",
     folds: int = 5, held_out_fold: int = 0, most_toxic: int = 5000, most_clean: int = 10_000, longest: int = 100_000,
@@ -123,8 +147,8 @@ def train(
     ``most_clean`` others (those with the smallest hashes of the key); the model's
     bias is then moved back to the share of toxic rows among all labels.
     ``longest`` bounds the characters of a text that may train, so the driver gets a
-    bounded amount however large the tables are.  Null keys, labels and texts do not
-    train; a key labelled more than once counts as its largest label.
+    bounded number of words however large the tables are.  Null keys, labels and texts do
+    not train; a key labelled more than once counts as its largest label.
     """
     fold = id_bucket(F.col(key), folds)
     known = (
@@ -133,15 +157,16 @@ def train(
     )
     is_toxic, by_hash = F.col("label_value") > 0, (F.xxhash64("label_key"), "label_key")
     chosen = known.where(is_toxic).orderBy(*by_hash).limit(most_toxic).union(known.where(~is_toxic).orderBy(*by_hash).limit(most_clean))
-    rows = (
+    rows = write_out(
         documents.select(F.col(key).alias("text_key"), F.col(text).alias("text_value"))
         .where(F.length("text_value") <= longest)
         .join(F.broadcast(chosen), F.col("text_key") == F.col("label_key"))
-        .groupBy("text_key").agg(F.min("text_value").alias("text_value"), F.max("label_value").alias("label_value"))
-        .orderBy("text_key").collect()
-    )
-    drawn = [int(r["label_value"] > 0) for r in rows]
-    model, toxic = fit([r["text_value"] for r in rows], drawn), sum(drawn)
+        .groupBy("text_key").agg(F.min("text_value").alias("text"), F.max("label_value").alias("label_value")), "training")
+    # At most most_toxic + most_clean rows, so one task may number them.
+    order = Window.orderBy(F.xxhash64("text_key"), "text_key")
+    numbers = write_out(rows.select("text_key", is_toxic.cast("int").alias("y"), (F.row_number().over(order) - 1).alias("number")), "numbers")
+    drawn = np.array([r["y"] for r in numbers.orderBy("number").select("y").collect()], np.int64)
+    model, toxic = fit(rows.join(F.broadcast(numbers.select("text_key", "number")), "text_key"), drawn), int(drawn.sum())
     if not 0 < toxic < len(drawn):
         return model
     all_toxic, all_clean = known.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
