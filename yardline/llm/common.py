@@ -111,14 +111,26 @@ def subwords(words: list[str], buckets: int, sizes: tuple[int, ...] = (3, 4, 5))
 word_parts = re.compile(r"\w{1,40}").findall
 
 
+SLICE = 1 << 19
+
+
 class SparsePairs:
     """A sparse matrix as (row, column, value) with products against narrow dense matrices."""
 
     def __init__(self, row, col, value, shape):
         self.row, self.col, self.value, self.shape = np.asarray(row), np.asarray(col), np.asarray(value), shape
 
+    def _sums(self, to: np.ndarray, of: np.ndarray, dense: np.ndarray, length: int) -> np.ndarray:
+        """Products in slices, so that their temporary arrays stay small."""
+        out = np.zeros((length, dense.shape[1]))
+        for i in range(0, len(self.value), SLICE):
+            into, values = to[i : i + SLICE].astype(np.intp), self.value[i : i + SLICE]
+            for k, x in enumerate(dense.T):
+                out[:, k] += np.bincount(into, values * x[of[i : i + SLICE]], length)
+        return out
+
     def dot(self, dense: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(self.row, self.value * x[self.col], self.shape[0]) for x in dense.T], axis=1)
+        return self._sums(self.row, self.col, dense, self.shape[0])
 
     def t_dot(self, dense: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(self.col, self.value * x[self.row], self.shape[1]) for x in dense.T], axis=1)
+        return self._sums(self.col, self.row, dense, self.shape[1])

@@ -59,8 +59,12 @@ def fit_shares(
     improved for ``patience`` steps, and keeps the parameters of the best step; no
     step counts before the training loss has fallen below its first value.
     """
-    row, col = subwords(vocabulary, buckets)
-    used, col = np.unique(col, return_inverse=True)
+    parts = [subwords(vocabulary[i : i + 10_000], buckets) for i in range(0, len(vocabulary), 10_000)]
+    row = np.concatenate([(word + 10_000 * i).astype(np.int32) for i, (word, _) in enumerate(parts)])
+    col = np.concatenate([bucket.astype(np.int32) for _, bucket in parts])
+    found = np.bincount(col, minlength=buckets) > 0
+    used, col = np.flatnonzero(found), (np.cumsum(found, dtype=np.int32) - 1)[col]
+    del parts
     subwords_of = SparsePairs(row, col, (1 / np.bincount(row))[row].astype(np.float32), (len(vocabulary), len(used)))
 
     # A mean over hundreds of words hardly moves for one of them, so the text vector is scaled up.
@@ -133,8 +137,11 @@ def fit(texts: DataFrame, labels: np.ndarray, *, min_texts: int = 4) -> Toxicity
     column = texts.sparkSession.createDataFrame(pa.table({"word": pa.array(words, pa.string()), "column": pa.array(range(len(words)), pa.int32())}))
     cells = bags.join(F.broadcast(column), "word").select("number", "column", "share").toArrow()
     row, col, share = (cells[c].to_numpy() for c in ("number", "column", "share"))
-    order = np.lexsort((col, row))  # sums then don't depend on the order in which tasks end
-    return fit_shares(words, SparsePairs(row[order], col[order], share[order], (len(labels), len(words))), labels)
+    del cells
+    order = np.argsort(row.astype(np.int64) * len(words) + col)  # sums then don't depend on the order in which tasks end
+    shares = SparsePairs(row[order], col[order], share[order], (len(labels), len(words)))
+    del row, col, share, order
+    return fit_shares(words, shares, labels)
 
 
 def train(
