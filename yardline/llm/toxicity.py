@@ -51,7 +51,7 @@ class ToxicityModel:
 
 
 def fit_shares(
-    vocabulary: list[str], shares: SparsePairs, labels: np.ndarray, *, buckets: int = 1 << 16, size: int = 4, patience: int = 30, decay: float = 1e-4, seed: int = 7,
+    vocabulary: list[str], shares: SparsePairs, labels: np.ndarray, *, buckets: int = 1 << 16, size: int = 4, patience: int = 10, rate: float = 0.05, decay: float = 1e-4, seed: int = 7,
 ) -> ToxicityModel:
     """Train embeddings and softmax jointly by full-batch Adam, from the share of each text's words that each word makes up.
 
@@ -97,7 +97,7 @@ def fit_shares(
         for k, (g, (m, v)) in enumerate(zip(slopes, moments)):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
-            params[k] = params[k] - 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
+            params[k] = params[k] - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
     vectors, softmax, bias = kept
     weights = np.zeros(buckets)
     weights[used] = scale * vectors @ (softmax[:, 1] - softmax[:, 0])
