@@ -12,7 +12,7 @@ from yardline.sources.messages import decode_records
 from yardline.sources.tables import read_table
 from yardline.streaming import ingest
 from yardline.streaming.ingest import append_to_table
-from yardline.streaming.monitors import ingest_rate, player_load_windows
+from yardline.streaming.monitors import append_parts, ingest_rate, player_load_parts, player_load_windows, read_parts, total_ingest_rate
 
 
 def test_message_stream_restart_neither_loses_nor_repeats(spark, small, scratch):
@@ -63,12 +63,28 @@ def test_streaming_monitors_equal_batch(spark, small):
     batch = sorted(map(tuple, ingest_rate(records).collect()))
     assert sorted(map(tuple, jobs.stream_ingest_rate(spark, small).select(
         "partition", "minute", "records", "decodable").collect())) == batch
-    windows = sorted(map(tuple, player_load_windows(jobs.silver_tracking(spark, small)).collect()), key=repr)
+    windows = sorted(map(tuple, player_load_windows(player_load_parts(jobs.silver_tracking(spark, small))).collect()), key=repr)
     streamed = sorted(map(tuple, jobs.stream_player_load_windows(spark, small).collect()), key=repr)
     assert streamed == windows
     assert sum(r[2] for r in batch) == records.count()
 
 
+def test_batches_append_their_counts_once(spark, small, scratch):
+    records = read_table(spark, small, "tracking_messages")
+    for part in (0, 1):
+        records.where(f"offset % 2 = {part}").write.mode("append").parquet(scratch + "/feed")
+        stream = spark.readStream.schema(records.schema).parquet(scratch + "/feed")
+        append_parts(stream, ingest_rate, scratch + "/parts", scratch + "/checkpoint").awaitTermination()
+    expected = sorted(map(tuple, ingest_rate(records).collect()))
+    parts = spark.read.parquet(scratch + "/parts")
+    assert parts.select("batch_id").distinct().count() == 2
+    assert sorted(map(tuple, total_ingest_rate(read_parts(spark, scratch + "/parts")).collect())) == expected
+    # A batch that is written again, as after a crash before its checkpoint, counts once.
+    again = spark.createDataFrame(parts.where("batch_id = 1").collect(), parts.schema)
+    again.write.mode("append").parquet(scratch + "/parts")
+    assert sorted(map(tuple, total_ingest_rate(read_parts(spark, scratch + "/parts")).collect())) == expected
+
+
 def test_live_separation_matches_fact_for_closed_frames(spark, small):
     live = {tuple(r) for r in jobs.stream_live_separation(spark, small).collect()}
     fact = {tuple(r) for r in jobs.fact_separation(spark, small).collect()}

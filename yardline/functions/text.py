@@ -17,6 +17,20 @@ def strict_int(text: Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
+# What sheet cells may be padded with.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def trimmed(text: Column) -> Column:
+    """Text without white space at its ends; tabs and line breaks count as white space."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def folded(text: Column) -> Column:
+    """Trimmed, lower-case text, under which ``'Cover 2'`` and ``' COVER 2'`` agree."""
+    return F.lower(trimmed(text))
+
+
 def md5_key(*parts: Column, sep: str = "||") -> Column:
     """Lowercase hex MD5 of the UTF-8 text of the parts joined by ``sep``.
 

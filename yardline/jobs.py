@@ -21,7 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, audits, dimensions, facts, features, matchups, scoring, silver, tables
+from .functions.text import folded
+from .plans import analytics, audits, dimensions, facts, features, matchups, modelling, scoring, scouting, silver, tables
 from .plans.store import TableStore, mark_of_files
 from .schemas import PAYLOAD_COLUMNS, SILVER_COLUMNS
 from .session import checkpoint_dir, has_checkpoint_dir
@@ -223,12 +224,15 @@ def matchup_leaderboard_by_id(spark: SparkSession, base: str) -> DataFrame:
 
 
 def separation_by_coverage(spark: SparkSession, base: str) -> DataFrame:
-    coverage = F.lower(F.trim(F.col("expected_coverage")))
     return matchups.separation_by_play_attribute(
-        _fact(spark, base), _dimension(spark, base, "play"), coverage, "coverage"
+        _fact(spark, base), _dimension(spark, base, "play"), folded(F.col("expected_coverage")), "coverage"
     )
 
 
+def coverage_tendencies(spark: SparkSession, base: str) -> DataFrame:
+    return scouting.coverage_tendencies(_silver(spark, base), _dimension(spark, base, "play"))
+
+
 def separation_by_down(spark: SparkSession, base: str) -> DataFrame:
     return matchups.separation_by_play_attribute(
         _fact(spark, base), _dimension(spark, base, "play"), F.col("down"), "down"
@@ -402,6 +406,11 @@ def landing_file_audit(spark: SparkSession, base: str) -> DataFrame:
     return audits.landing_file_audit(read_table(spark, base, LANDING))
 
 
+def route_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Live messages against their file archive, play by play."""
+    return audits.route_reconciliation(bronze_messages(spark, base), bronze_files(spark, base))
+
+
 def rescued_fields(spark: SparkSession, base: str) -> DataFrame:
     return audits.rescued_field_counts(bronze_files(spark, base))
 
@@ -511,10 +520,11 @@ def fact_separation_by_game_refresh(spark: SparkSession, base: str, batches: int
 # -- streaming monitors -------------------------------------------------------------------------
 
 def stream_ingest_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest rates, added up from what each micro-batch of the topic appended."""
     run = _run_folder(spark, "ingest_rate")
-    monitors.publish_complete(monitors.ingest_rate(_stream_of_table(spark, base, MESSAGES)), run + "/out",
-                     run + "/_checkpoint").awaitTermination()
-    return spark.read.parquet(run + "/out")
+    stream = _stream_of_table(spark, base, MESSAGES)
+    monitors.append_parts(stream, monitors.ingest_rate, run + "/parts", run + "/_checkpoint").awaitTermination()
+    return monitors.total_ingest_rate(monitors.read_parts(spark, run + "/parts"))
 
 
 def _silver_stream(spark: SparkSession, base: str, run: str) -> DataFrame:
@@ -527,8 +537,8 @@ def _silver_stream(spark: SparkSession, base: str, run: str) -> DataFrame:
 def stream_player_load_windows(spark: SparkSession, base: str) -> DataFrame:
     run = _run_folder(spark, "load_windows")
     stream = _silver_stream(spark, base, run)
-    monitors.publish_complete(monitors.player_load_windows(stream), run + "/out", run + "/_checkpoint").awaitTermination()
-    return spark.read.parquet(run + "/out")
+    monitors.append_parts(stream, monitors.player_load_parts, run + "/parts", run + "/_checkpoint").awaitTermination()
+    return monitors.player_load_windows(monitors.read_parts(spark, run + "/parts"))
 
 
 def live_player_board(spark: SparkSession, base: str) -> DataFrame:
@@ -559,20 +569,38 @@ def _training_rows(spark: SparkSession, base: str) -> DataFrame:
     return scoring.labelled_features(play_features(spark, base), scoring.play_labels(read_table(spark, base, PLAYS)))
 
 
-def _model_path(spark: SparkSession, base: str, seed: int) -> str:
-    return f"{checkpoint_dir(spark)}/yardline-models/play_success-{_input_tag(base)}-{seed}"
-
-
 def play_model_training(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Train the forest on labelled plays, save it, and report the training set size."""
     training = _training_rows(spark, base)
-    model = scoring.train(training, seed)
-    model.write().overwrite().save(_model_path(spark, base, seed))
+    scoring.save_model(_store(spark, base), f"play_success_{seed}", scoring.train(training, seed))
     return scoring.training_summary(training)
 
 
 def _model(spark: SparkSession, base: str, seed: int):
-    return scoring.load_or_train(_model_path(spark, base, seed), _training_rows(spark, base), seed)
+    """The saved model, trained first if none is saved."""
+    if not _store(spark, base).notes(f"play_success_{seed}"):
+        play_model_training(spark, base, seed)
+    return scoring.saved_model(_store(spark, base), f"play_success_{seed}")
+
+
+def play_wide_table(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the stored wide table of plays, made from stored silver, fact and dimensions."""
+    sources = [_silver(spark, base), _fact(spark, base), _dimension(spark, base, "play"), _dimension(spark, base, "game")]
+    if not has_checkpoint_dir(spark):
+        return modelling.play_wide_table(features.play_features(sources[0]), *sources[1:])
+    return modelling.refresh_play_wide_table(_store(spark, base), made_from=_made_from(spark, base, (MESSAGES, PLAYS, GAMES)))
+
+
+def play_model_tuning(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Cross-validate the model's inputs and depth, save the best model as ``play_success_tuned`` and report all candidates."""
+    wide = _current(spark, base, "gold_play_wide", lambda: play_wide_table(spark, base), (MESSAGES, PLAYS, GAMES))
+    candidates, plays, model = modelling.tune_play_model(wide, seed)
+    if model is not None:
+        scoring.save_model(_store(spark, base), "play_success_tuned", model)
+    report = spark.createDataFrame(
+        [(c.feature_set, c.max_depth, plays, c.mean_auc, c is candidates[0]) for c in candidates],
+        "feature_set string, max_depth int, plays bigint, mean_auc double, chosen boolean")
+    return _replaced(spark, base, "gold_play_model_tuning", report, (MESSAGES, PLAYS, GAMES))
 
 
 def play_scores(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import allow_repeated_keys, is_json_object, parse_record, typed_fields
 from ..functions.text import timestamp_of_millis
-from ..schemas import PAYLOAD_FIELDS
+from ..schemas import PAYLOAD_COLUMNS, PAYLOAD_FIELDS, SAMPLE_KEY
+from .silver import FILES_BRONZE_CTE, SILVER_CTE
 
 
 def malformed_reason() -> Column:
@@ -157,6 +158,38 @@ def rescued_field_counts(bronze_files: DataFrame) -> DataFrame:
     )
 
 
+def route_reconciliation(bronze_messages: DataFrame, bronze_files: DataFrame) -> DataFrame:
+    """Per play, the samples that only one route has, that both have, and on which the two disagree.
+
+    Copies are first counted down to distinct versions of a sample, each marked with the
+    routes that hold it; the routes agree if any version is marked with both.  Resends
+    meet in the partial aggregation, so not even a sample sent millions of times
+    gathers in one task.
+    """
+    keyed = " AND ".join(f"{c} IS NOT NULL" for c in SAMPLE_KEY)
+    routes = [rows.where(keyed).select(*PAYLOAD_COLUMNS, F.lit(live).alias("live"), F.lit(not live).alias("filed"))
+              for rows, live in ((bronze_messages, True), (bronze_files, False))]
+    marks = [F.max("live").alias("live"), F.max("filed").alias("filed")]
+    versions = routes[0].union(routes[1]).groupBy(*PAYLOAD_COLUMNS).agg(*marks)
+    samples = versions.groupBy(*SAMPLE_KEY).agg(*marks, F.max(F.col("live") & F.col("filed")).alias("agreed"))
+    both = F.col("live") & F.col("filed")
+    return samples.groupBy("game_id", "play_id").agg(
+        F.count_if(~F.col("filed")).alias("only_messages"), F.count_if(~F.col("live")).alias("only_files"),
+        F.count_if(both).alias("in_both"), F.count_if(both & ~F.col("agreed")).alias("conflicting"))
+
+
+# Equivalent SQL (DuckDB).  Samples of both routes are compared copy by copy.
+_VERSIONS_SQL = "SELECT DISTINCT " + ", ".join(PAYLOAD_COLUMNS) + " FROM {} WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in SAMPLE_KEY)
+_SAMPLES_SQL = "SELECT DISTINCT " + ", ".join(SAMPLE_KEY) + " FROM {}"
+ROUTE_RECONCILIATION_SQL = (
+    SILVER_CTE + ", " + FILES_BRONZE_CTE + ", live AS (" + _VERSIONS_SQL.format("bronze") + "), filed AS (" + _VERSIONS_SQL.format("bronze_files") + "), "
+    "equal AS (" + _SAMPLES_SQL.format("(SELECT * FROM live INTERSECT SELECT * FROM filed)") + "), l AS (" + _SAMPLES_SQL.format("live") + "), f AS ("
+    + _SAMPLES_SQL.format("filed") + "), marked AS (SELECT game_id, play_id, l.player_id IS NOT NULL AS in_l, f.player_id IS NOT NULL AS in_f, "
+    "e.player_id IS NOT NULL AS same FROM l FULL JOIN f USING (game_id, play_id, player_id, \"timestamp\") LEFT JOIN equal e USING (game_id, play_id, "
+    "player_id, \"timestamp\")) SELECT game_id, play_id, count(*) FILTER (WHERE NOT in_f) AS only_messages, count(*) FILTER (WHERE NOT in_l) AS "
+    "only_files, count(*) FILTER (WHERE in_l AND in_f) AS in_both, count(*) FILTER (WHERE in_l AND in_f AND NOT same) AS conflicting FROM marked GROUP BY ALL"
+)
+
 # Equivalent SQL (DuckDB) for the broker audits.
 KAFKA_OFFSET_AUDIT_SQL = (
     "SELECT topic, \"partition\", count(*) AS records, min(\"offset\") AS min_offset, max(\"offset\") AS "

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import md5_key
-from ..operators.proximity import frame_pairs, nearest_in_frame
+from ..operators.proximity import frame_pairs, nearest_in_frame, planar_distance
 from .silver import SILVER_CTE
 
 RECEIVER = "WR"
@@ -59,34 +59,31 @@ def fact_separation(silver: DataFrame, game_id: str | None = None) -> DataFrame:
     )
 
 
-def fact_separation_whole_seconds(silver: DataFrame) -> DataFrame:
+def fact_separation_whole_seconds(silver: DataFrame, splits: int = 4) -> DataFrame:
     """The fact as first published: whole-second frames, games not separated.
 
     Samples pair when play id and time truncated to the second agree, whatever
     their games.  For each receiver (game, play, second, player) the closest
     pair over all its samples in that second wins; ties go to the smaller
     defender id, then the smaller defender game.
+
+    All games that are played at the same time share such a frame, so it has no
+    greatest size.  Its receivers are therefore dealt to ``splits`` parts, each joined
+    with a copy of the defenders; the best pair is then found where the part lies.
     """
-    second = F.date_trunc("second", F.col("timestamp")).alias("timestamp")
-    nearest = nearest_in_frame(
-        silver, ["play_id", "timestamp"], "position", RECEIVER, DEFENDER,
-        seeker_fields=["game_id", "player_id"], target_tie_fields=["player_id", "game_id"],
-        frame_cols=[F.col("play_id"), second],
-    )
-    # A receiver has up to one sample per frame tick inside the second; keep the
-    # best over them.  The rows are already partitioned by (play, second), so
-    # this aggregation adds no shuffle.
-    best = nearest.groupBy(
-        F.col("seeker.game_id").alias("game_id"), "play_id", "timestamp",
-        F.col("seeker.player_id").alias("off_id"),
-    ).agg(F.min("nearest").alias("nearest"))
-    return with_surrogate_keys(
-        best.select(
-            "game_id", "play_id", "timestamp", "off_id",
-            F.col("nearest.distance").alias("separation_yards"),
-            F.col("nearest.player_id").alias("def_id"),
-        )
-    )
+    frame = ["play_id", "timestamp", "part"]
+    samples = silver.where(F.col("play_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn("timestamp", F.date_trunc("second", "timestamp"))
+    receivers = samples.where(F.col("position") == RECEIVER).select(
+        "play_id", "timestamp", F.pmod(F.hash("game_id", "player_id"), F.lit(splits)).alias("part"),
+        "game_id", F.col("player_id").alias("off_id"), "x_coord", "y_coord")
+    defenders = samples.where(F.col("position") == DEFENDER).select(
+        "play_id", "timestamp", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("part"),
+        F.col("game_id").alias("def_game"), F.col("player_id").alias("def_id"), F.col("x_coord").alias("def_x"), F.col("y_coord").alias("def_y"))
+    distance = planar_distance(F.col("x_coord"), F.col("y_coord"), F.col("def_x"), F.col("def_y"))
+    pair = F.struct(distance.isNull().alias("far"), distance.alias("distance"), "def_id", "def_game")
+    best = receivers.join(defenders, frame).groupBy(*frame, "game_id", "off_id").agg(F.min(pair).alias("nearest"))
+    return with_surrogate_keys(best.select(
+        "game_id", "play_id", "timestamp", "off_id", F.col("nearest.distance").alias("separation_yards"), F.col("nearest.def_id").alias("def_id")))
 
 
 def receiver_defender_pairs(silver: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ranking import global_row_number, top_k_per_group
+from ..functions.text import WHITE_SPACE
 from .dimensions import DIM_PLAY_SQL, DIM_PLAYER_SQL
 from .facts import FACT_CTE, FACT_SEPARATION_WHOLE_SECONDS_SQL
 from .silver import SILVER_CTE, sql_round_half_up
@@ -157,6 +158,6 @@ SEPARATION_BY_DOWN_SQL = (
 SEPARATION_BY_COVERAGE_SQL = (
     SILVER_CTE + FACT_CTE + ", dim_play AS (" + DIM_PLAY_SQL + ") SELECT d.coverage, count(*) AS frames, "
     "count(DISTINCT f.play_sk) AS plays, " + sql_round_half_up("avg(f.separation_yards)", 2)
-    + " AS avg_separation_yards FROM fact f JOIN (SELECT DISTINCT play_sk, lower(trim(expected_coverage)) AS "
+    + " AS avg_separation_yards FROM fact f JOIN (SELECT DISTINCT play_sk, lower(trim(expected_coverage, '" + WHITE_SPACE + "')) AS "
     "coverage FROM dim_play) d ON f.play_sk = d.play_sk GROUP BY d.coverage"
 )

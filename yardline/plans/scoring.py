@@ -8,6 +8,8 @@ runs.  Everything stays in Spark ML; no data is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -17,7 +19,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import folded, trimmed
 from .features import FEATURE_COLUMNS
+from .store import TableStore
 
 SUCCESS_RESULTS = ["complete", "touchdown", "first_down"]
 NUM_TREES = 100
@@ -30,10 +34,10 @@ def play_labels(play_calls: DataFrame) -> DataFrame:
     1 when any row's result, trimmed and lower-cased, is a success result;
     0 when the play has rows but none of these.
     """
-    result = F.lower(F.trim(F.col("play_result")))
+    result = folded(F.col("play_result"))
     return (
         play_calls.select(
-            F.trim("game_id").alias("game_id"), F.trim("play_id").alias("play_id"),
+            trimmed(F.col("game_id")).alias("game_id"), trimmed(F.col("play_id")).alias("play_id"),
             result.isin(*SUCCESS_RESULTS).cast("int").alias("_win"),
         )
         .where(F.col("game_id").isNotNull() & F.col("play_id").isNotNull())
@@ -66,14 +70,16 @@ def train(training: DataFrame, seed: int = 42) -> PipelineModel:
         frame.unpersist()
 
 
-def load_or_train(model_path: str, training: DataFrame, seed: int = 42) -> PipelineModel:
-    """The saved model at ``model_path``, or a newly trained one saved there."""
-    try:
-        return PipelineModel.load(model_path)
-    except Exception:  # no model saved yet
-        model = train(training, seed)
-        model.write().overwrite().save(model_path)
-        return model
+def save_model(store: TableStore, name: str, model: PipelineModel) -> None:
+    """Save a fitted model in a folder of its own and let ``name`` stand for it from now on."""
+    folder = f"{store.root}/{name}-model/{uuid.uuid4().hex[:12]}"
+    model.write().save(folder)
+    store.replace(name, store.spark.createDataFrame([(folder,)], "model_folder string"), layer="gold", comment="Folder of a fitted play success model")
+
+
+def saved_model(store: TableStore, name: str) -> PipelineModel | None:
+    """The model last saved under ``name``; ``None`` if there is none.  A model that can't be read is an error."""
+    return PipelineModel.load(store.read(name).first()["model_folder"]) if store.notes(name) else None
 
 
 def confidence_band(pct: F.Column) -> F.Column:

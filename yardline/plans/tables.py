@@ -28,6 +28,7 @@ TABLES = {
     "files_gold_player_features": dict(layer="gold", comment="Per player and game workload features of the file route"),
     "files_gold_play_trajectory": dict(layer="gold", comment="Per play ordered trajectory of the file route"),
     "merged_silver_tracking": dict(layer="silver", comment="Tracking samples of both routes, none counted twice", by_game=True, stamps=["silver_processed_at"]),
+    "gold_play_model_tuning": dict(layer="gold", comment="Cross-validated candidates of the play success model"),
     "gold_play_scores": dict(layer="gold", comment="Success probability and confidence band of every play"),
 } | {
     f"{layer}_dim_{entity}": dict(layer=layer, comment=f"{entity.capitalize()} {what}", stamps=["ingestion_timestamp"] if layer == "silver" else [])
