@@ -15,12 +15,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +104,17 @@ def _scan(functions: np.ndarray, width: int = 64) -> np.ndarray:
 
 @cache
 def _classes() -> np.ndarray:
-    """Class of every code point: LETTER, NUMBER, MARK or SPACES, by Unicode category."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    out = np.array([kinds.get(unicodedata.category(chr(i))[0], MARK) for i in range(0x110000)], np.uint8)
-    # White_Space: the controls 9 to 13 and 0x85, and all separators.
-    out[[i for i in range(0x3001) if unicodedata.category(chr(i))[0] == "Z" or 9 <= i <= 13 or i == 0x85]] = SPACES
+    """Class of every code point: LETTER, NUMBER, MARK or SPACES.
+
+    Python and tiktoken follow different Unicode versions, so tiktoken is asked: with
+    a pattern of one class, it encodes the characters of that class and skips all others.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([i]): i for i in range(256)}
+    out = np.full(0x110000, MARK, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACES, r"\s+")):
+        members = bytes(tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}).encode_ordinary(everything))
+        out[np.frombuffer(members.decode("utf-8").encode("utf-32-le"), np.uint32)] = kind
     return out
 
 

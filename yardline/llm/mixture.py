@@ -99,8 +99,10 @@ def draw(sources: DataFrame, seed: int = 1) -> DataFrame:
     counted = sources.where("slots > 0")
     before = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     counted = counted.withColumn("all_slots", F.sum("slots").over(Window.partitionBy())).withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0)))
-    # Runs of slots first, so that many tasks make the slots of a large source.
-    runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SHARD_SLOTS)))).repartition("source", "run")
+    # Runs of slots first, so that many tasks make the slots of a large source.  They are few and small until then, so
+    # the number of tasks is set: Spark would put all runs into one.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SHARD_SLOTS)))).repartition(tasks, "source", "run")
     slots = runs.withColumn("n", F.explode(F.sequence(F.col("run") * SHARD_SLOTS, F.least(F.col("slots"), (F.col("run") + 1) * SHARD_SLOTS) - 1)))
     return slots.select(
         F.floor(permuted(F.col("first") + F.col("n"), F.col("all_slots"), seed) / SHARD_SLOTS).alias("shard"), "source",
@@ -131,7 +133,8 @@ def pieces(sized: DataFrame, wanted: DataFrame, seed: int) -> DataFrame:
     parts = laid.select("row", "source", "start", "stop", "length", F.explode(F.sequence(F.floor(F.col("start") / F.col("length")), F.floor((F.col("stop") - 1) / F.col("length")))).alias("at"))
     drawn = draw(wanted, seed).select(F.col("source").alias("s"), "shard", "block", "turn")
     low, high = F.greatest("start", F.col("at") * F.col("length")), F.least("stop", (F.col("at") + 1) * F.col("length"))
-    joined = parts.join(drawn, F.col("source").eqNullSafe(F.col("s")) & (F.col("at") == F.col("block")))
+    # The slots grow with the corpus, which Spark can't tell from the sources they are made of: never broadcast them.
+    joined = parts.join(drawn.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("at") == F.col("block")))
     return joined.select("row", "shard", "turn", (low - F.col("start")).alias("from_word"), (high - low).alias("words"))
 
 
