@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,22 @@ def lower_ascii_column(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
+SLICE_CHARS = 1 << 20
+
+
+def text_slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Texts, null as empty, in lists of about ``SLICE_CHARS`` characters: a batch's words, taken at once, need ten times its size."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text or "")
+        size += len(held[-1])
+        if size >= SLICE_CHARS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def id_bucket(key: Column, buckets: int) -> Column:
     """Stable bucket of a row: CRC-32 of its key's text, modulo ``buckets``; a null key counts as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % buckets

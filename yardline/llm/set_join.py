@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from .common import Remembered, find_words, id_bucket, lower_ascii, text_hashes, write_out
+from .common import Remembered, find_words, id_bucket, lower_ascii, text_hashes, text_slices, write_out
 from .components import components
 from .url_rules import BloomFilter
 
@@ -44,7 +44,11 @@ class Shingler:
         self.known = Remembered(lambda words: [h.tobytes() for h in text_hashes(words)])
 
     def sets(self, texts) -> Iterator[np.ndarray]:
-        found = [find_words(lower_ascii(t or "")) for t in texts]
+        for part in text_slices(texts):
+            yield from self._sets(part)
+
+    def _sets(self, texts: list[str]) -> Iterator[np.ndarray]:
+        found = [find_words(lower_ascii(t)) for t in texts]
         value = self.known.lookup(found)
         for words in found:
             h = np.frombuffer(b"".join(map(value, words)), np.uint64)
