@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 import tiktoken
@@ -49,6 +50,13 @@ def test_byte_bpe_columns_keep_odd_rows(spark):
     assert all(r["t"]["exact"] and r["back"] == (r["text"] or "") for r in out)
 
 
+def test_byte_bpe_rows_of_a_large_batch_come_in_parts():
+    texts = pd.Series(["one two " * 40_000] * 12 + [None, ""])
+    parts = list(byte_bpe.ByteBpe(_rank_file()).encoded_rows([texts]))
+    assert max(map(len, parts)) <= 6 and sum(map(len, parts)) == len(texts)
+    assert all(part["exact"].all() for part in parts)
+
+
 def test_token_counts_equal_whole_text_encoding(monkeypatch):
     monkeypatch.setattr(token_counts.segments, "__defaults__", (16,))  # so that short texts are cut too
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -168,6 +176,14 @@ def test_toxicity_trains_on_every_toxic_row_and_keeps_their_share(spark, monkeyp
     assert model.scorer()(["same words"])[0] == pytest.approx(0.01, abs=0.005)
 
 
+def test_toxicity_splits_a_large_batch_into_words_by_parts(monkeypatch):
+    looked_up, lookup = [], toxicity.Remembered.lookup
+    monkeypatch.setattr(toxicity.Remembered, "lookup", lambda self, bags: looked_up.append(sum(map(len, bags))) or lookup(self, bags))
+    scores = toxicity.constant_model(0.2).scorer()(["one two " * 40_000] * 12 + [None, ""])
+    assert scores == pytest.approx([0.2] * 14)
+    assert sum(looked_up) == 12 * 80_000 and max(looked_up) <= 4 * 80_000
+
+
 def test_a_rare_language_is_learnt_too(spark):
     # Made up for the test: six rows of a third language beside 900 others.
     english, german, swahili = "the water and the house with a friend", "das wasser und ein haus mit der freundin", "maji na nyumba pamoja na rafiki wa mji huu"
