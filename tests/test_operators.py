@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from yardline.functions.text import md5_key, strict_int
 from yardline.operators.dedup import keep_first
 from yardline.operators.quality import PLAY_RULES, TRACKING_RULES, apply_drop_rules, rule_failures
+from yardline.plans.analytics import play_duration_summary
 from yardline.plans.dimensions import typed_plays
 from yardline.plans.facts import fact_separation, fact_separation_whole_seconds
 from yardline.plans.features import with_play_features
@@ -128,3 +129,16 @@ def test_array_features_ignore_nulls(spark):
 def test_confidence_band_edges(spark):
     df = spark.createDataFrame([(v,) for v in (39.99, 40.0, 64.99, 65.0)], "p double")
     assert [r[0] for r in df.select(confidence_band(F.col("p"))).collect()] == ["low", "uncertain", "uncertain", "high"]
+
+
+def test_play_duration_counts_null_keys_without_multiplying_samples(spark):
+    first, second = datetime(2026, 9, 13, 17, 0, 0), datetime(2026, 9, 13, 17, 0, 1)
+    rows = [
+        ("g", "1", "a", "ACTIVO", first), ("g", "1", "b", None, first), ("g", "1", None, "ACTIVO", second), ("g", "1", "a", "ACTIVO", second),
+        ("g", None, "a", "ACTIVO", first), ("g", None, "a", "HUDDLE", None), (None, None, None, None, None),
+    ]
+    silver = spark.createDataFrame(rows, "game_id string, play_id string, player_id string, play_status string, timestamp timestamp")
+    summary = play_duration_summary(silver)
+    found = {(r["game_id"], r["play_id"]): (r["play_status"], r["duration_ms"], r["frames"], r["samples"], r["players"]) for r in summary.collect()}
+    assert found == {("g", "1"): ("ACTIVO", 1000, 2, 4, 2), ("g", None): (None, 0, 1, 2, 1), (None, None): (None, None, 0, 1, 0)}
+    assert "Expand" not in summary._jdf.queryExecution().executedPlan().toString()

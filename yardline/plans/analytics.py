@@ -189,16 +189,27 @@ def _agreed_status(col: str = "play_status", nulls_disagree: bool = False) -> Co
 
 
 def play_duration_summary(silver: DataFrame) -> DataFrame:
-    d = silver.groupBy("game_id", "play_id").agg(
-        _agreed_status().alias("play_status"),
+    """Start, end, frames, samples and players of each play.
+
+    Times are counted per frame first, and players and statuses as distinct rows, a
+    few dozen a play.  Counting both in one aggregation would sort every sample three
+    times over, in memory that grows with the samples of a task.
+    """
+    play = ["game_id", "play_id"]
+    timing = silver.groupBy(*play, "timestamp").agg(F.count(F.lit(1)).alias("n")).groupBy(*play).agg(
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
-        F.count_distinct("timestamp").alias("frames"),
-        F.count(F.lit(1)).alias("samples"),
+        F.count("timestamp").alias("frames"),
+        F.sum("n").alias("samples"),
+    )
+    tracked = silver.select(*play, "player_id", "play_status").distinct().groupBy(*play).agg(
+        _agreed_status().alias("play_status"),
         F.count_distinct("player_id").alias("players"),
     )
-    return d.select(
-        "game_id", "play_id", "play_status", "first_time", "last_time",
+    t, p = timing.alias("t"), tracked.alias("p")
+    same_play = F.col("t.game_id").eqNullSafe(F.col("p.game_id")) & F.col("t.play_id").eqNullSafe(F.col("p.play_id"))
+    return t.join(p, same_play).select(
+        "t.game_id", "t.play_id", "play_status", "first_time", "last_time",
         (_millis(F.col("last_time")) - _millis(F.col("first_time"))).alias("duration_ms"),
         "frames", "samples", "players",
     )
