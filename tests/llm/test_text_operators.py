@@ -167,6 +167,19 @@ def test_suffix_tree_keeps_contexts_of_rare_words_in_a_large_corpus(spark):
     assert tree[" zy"] > 0.9 and tree[" zyxw"] > 0.9
 
 
+def test_suffix_tree_contexts_reach_across_words(spark, monkeypatch):
+    spoken = ["north of snow", "south of sand"] * 60
+    asked = ["north of snow", "north of sand", "south of snow", "south of sand"]
+    docs = spark.createDataFrame([*enumerate(spoken), *enumerate(asked, 1000)], "doc_id int, text string").repartition(3)
+    score = lambda: [r["score"] for r in suffix_tree.score_texts(docs, F.col("doc_id") < 1000).orderBy("doc_id").collect()[-4:]]
+    right, wrong, wrong_too, right_too = first = score()
+    # The first word is an eighth of all tokens; the rest follows from it.
+    assert right == pytest.approx(np.log10(1 / 8), abs=0.3) and right_too == pytest.approx(right, abs=0.05)
+    assert max(wrong, wrong_too) < right - 1
+    monkeypatch.setattr(suffix_tree, "HELD", 3)
+    assert score() == pytest.approx(first)
+
+
 def test_toxicity_trains_on_every_toxic_row_and_keeps_their_share(spark, monkeypatch):
     drawn, fit = [], toxicity.fit
     monkeypatch.setattr(toxicity, "fit", lambda texts, labels: drawn.extend(labels.tolist()) or fit(texts, labels))
