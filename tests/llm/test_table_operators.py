@@ -66,6 +66,28 @@ def test_jaccard_components_equal_comparing_all_pairs(spark):
     assert kept.count() == len(set(_brute_components(texts, 5, 80)))
 
 
+def test_copies_that_changed_too_much_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, compared, check = random.Random(12), [], set_join._check
+    monkeypatch.setattr(set_join, "_check", lambda pairs, *more: compared.append(pairs.count()) or check(pairs, *more))
+    base, texts = [f"w{i}" for i in range(150)], []
+    for i in range(240):
+        copy = list(base)
+        for j in range(8 if i % 40 else 1):
+            copy[rng.randrange(len(copy))] = f"new{i}x{j}"
+        texts.append(copy)
+        if i % 12 == 5:  # a copy of the copy, linked with it alone
+            texts.append([*copy[:-1], f"last{i}"])
+    texts = [" ".join(t) for t in texts]
+    found = set_join.similar_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    groups, expected = {}, {}
+    for r in found:
+        groups.setdefault(r["root"], set()).add(r["doc_id"])
+    for i, root in enumerate(_brute_components(texts, 4, 85)):
+        expected.setdefault(root, set()).add(i)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
+    assert len(expected) > 150 and compared[-1] < len(texts)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(3)
     rows = [(i, "w " * rng.choice([0, 3, 80, 700]), rng.choice(["a", "a", "b", "c", None])) for i in range(300)]
