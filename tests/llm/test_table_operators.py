@@ -72,7 +72,7 @@ def test_copies_that_changed_too_much_are_not_compared_in_pairs(spark, monkeypat
     base, texts = [f"w{i}" for i in range(150)], []
     for i in range(240):
         copy = list(base)
-        for j in range(8 if i % 40 else 1):
+        for j in range(3 if i % 40 else 1):
             copy[rng.randrange(len(copy))] = f"new{i}x{j}"
         texts.append(copy)
         if i % 12 == 5:  # a copy of the copy, linked with it alone
@@ -85,7 +85,7 @@ def test_copies_that_changed_too_much_are_not_compared_in_pairs(spark, monkeypat
     for i, root in enumerate(_brute_components(texts, 4, 85)):
         expected.setdefault(root, set()).add(i)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
-    assert len(expected) > 150 and compared[-1] < len(texts)
+    assert len(expected) > 150 and sum(compared[1:]) < len(texts)
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):

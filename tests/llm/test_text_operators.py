@@ -183,12 +183,12 @@ def test_suffix_tree_contexts_reach_across_words(spark, monkeypatch):
 def test_suffix_tree_ends_where_longer_contexts_tell_no_more(spark, monkeypatch):
     written, write_out = [], suffix_tree.write_out
     monkeypatch.setattr(suffix_tree, "write_out", lambda rows, label: written.append(label) or write_out(rows, label))
-    passage = "one two three four five six"
-    texts = [f"{passage} {'snow' if i % 2 else f'rare{i}'}" for i in range(800)]
+    passage = "one two three four"
+    texts = [f"{passage} {'snow' if i % 2 else f'rare{i}'}" for i in range(6000)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
     score = suffix_tree.score_texts(docs, F.lit(True)).where("doc_id = 1").first()["score"]
-    # The first word is an eighth of all tokens, half of the passages end in snow, and the rest follows.
-    assert score == pytest.approx(np.log10(1 / 16), abs=0.1)
+    # The first word is a sixth of all tokens, half of the passages end in snow, and the rest follows.
+    assert score == pytest.approx(np.log10(1 / 12), abs=0.1)
     assert written.count("contexts") == 2
 
 
